@@ -47,7 +47,7 @@ def allowed_error(exact_count: Column) -> Column:
 def is_iso_date(column: str | Column = "wthr_date") -> Column:
     """True when the value is a ``yyyy-MM-dd`` string of digits (NULL stays NULL)."""
     c = F.col(column) if isinstance(column, str) else column
-    return c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 
 def partition_day_key() -> Column:

@@ -1,0 +1,29 @@
+"""Every batch job with reference SQL gives the same rows as DuckDB running it."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from hotelpulse.plans import batch
+from hotelpulse.plans.sql import available, reference_sql
+from tests.compare import assert_same_rows
+
+TABLES = ("hotel_weather", "hotel_weather_drift", "landing_files")
+
+
+def _tables(folder: str) -> dict[str, str]:
+    return {t: f"{folder}/{t}.parquet" for t in TABLES}
+
+
+@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    folder = f"{data_root}/{scale}"
+    if scale == "odd":
+        folder = os.path.join(os.path.dirname(data_root), "odd") if not os.path.isdir(folder) else folder
+        if not os.path.isdir(folder):
+            pytest.skip("no odd-rows table folder next to the scale folders")
+    result = getattr(batch, name)(spark, folder)
+    assert_same_rows(result, reference_sql(name), _tables(folder))
