@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.functions.measures import is_iso_date, is_late, partition_day_key
 from hotelpulse.schema import OBSERVATION_COLUMNS, PARTITION_COLUMNS
+from hotelpulse.session import checkpoint_root
 
 # A Fahrenheit value further than this from 1.8 * C + 32 does not match.
 UNIT_TOLERANCE_F = 0.11
@@ -98,6 +99,7 @@ def write_validated(classified: DataFrame, clean_path: str, quarantine_path: str
     The classified rows are checkpointed first so both writes see one
     evaluation of the input.
     """
+    checkpoint_root(classified.sparkSession)
     fixed = classified.checkpoint(eager=True)
     fixed.filter(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(clean_path)
     fixed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)

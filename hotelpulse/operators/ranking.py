@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotelpulse.session import checkpoint_root
+
 
 def hotels_first_order(keys: Sequence[str]) -> list[Column]:
     """Largest hotel count first, then the keys ascending with NULLs last.
@@ -54,6 +56,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     broadcast. Requires a checkpoint directory on the session.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *order)

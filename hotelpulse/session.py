@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,13 @@ def build_session(app_name: str = "hotelpulse", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+        # Streaming state lives in RocksDB (off-heap, spills to local disk) and
+        # checkpoints only the changes of each micro-batch.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master:
         builder = builder.master(master)
@@ -33,17 +41,20 @@ def build_session(app_name: str = "hotelpulse", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the deployment names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Jobs that must cut lineage or keep streaming state put their files below it,
-    never in a machine-local temporary folder.
+    Read from the context's checkpoint directory or ``spark.checkpoint.dir``.
+    Jobs that must cut lineage or keep streaming state put their files below it.
+    Only a local-mode session without one gets a fresh folder of its own; on a
+    cluster the setting is required, since a machine-local folder would not be
+    visible to the other executors.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        root = tempfile.mkdtemp(prefix="hotelpulse-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
