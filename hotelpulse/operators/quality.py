@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hotelpulse.functions.measures import is_iso_date, is_late, partition_day_key
 from hotelpulse.schema import OBSERVATION_COLUMNS, PARTITION_COLUMNS
-from hotelpulse.session import checkpoint_root
 
 # A Fahrenheit value further than this from 1.8 * C + 32 does not match.
 UNIT_TOLERANCE_F = 0.11
@@ -96,13 +95,15 @@ def classify_observations(observations: DataFrame) -> DataFrame:
 def write_validated(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write valid rows to the clean table and the rest, with reasons, to quarantine.
 
-    The classified rows are checkpointed first so both writes see one
-    evaluation of the input.
+    The reason is a deterministic function of the row, so the two writes scan
+    the input independently (each a single pass with no shuffle) and together
+    hold every row exactly once; materialising the classified rows first would
+    cost a full extra write and read.
     """
-    checkpoint_root(classified.sparkSession)
-    fixed = classified.checkpoint(eager=True)
-    fixed.filter(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    fixed.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    classified.filter(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).write.mode("overwrite").parquet(
+        clean_path
+    )
+    classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
 def temperature_unit_check(observations: DataFrame) -> DataFrame:
