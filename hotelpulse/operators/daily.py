@@ -141,3 +141,29 @@ def weekly_hotel_counts_approx(observations: DataFrame, lg_config_k: int = 12) -
             F.col("rows").cast("bigint").alias("rows"),
         )
     )
+
+
+def country_daily_summary(observations: DataFrame) -> DataFrame:
+    """Per (wthr_date, country): cities, hotels, rows and temperature measures.
+
+    A regional grain that does not depend on how city names are spelled; NULL
+    countries and dates form their own groups.
+    """
+    return observations.groupBy("wthr_date", "country").agg(
+        F.count_distinct("city").alias("cities"),
+        hotel_count(exact=True),
+        F.count(F.lit(1)).alias("rows"),
+        *temperature_measures(),
+    )
+
+
+def geohash_daily_temperatures(observations: DataFrame) -> DataFrame:
+    """Per (wthr_date, geoHash cell): hotels, rows and temperature measures.
+
+    Rows without a cell (no coordinates) are left out: they cannot be placed.
+    """
+    return (
+        observations.filter(F.col("geoHash").isNotNull())
+        .groupBy("wthr_date", "geoHash")
+        .agg(hotel_count(exact=True), F.count(F.lit(1)).alias("rows"), *temperature_measures())
+    )

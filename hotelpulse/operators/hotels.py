@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +108,20 @@ def hotel_attribute_conflicts(observations: DataFrame) -> DataFrame:
         )
         .filter((F.size("names") >= 2) | (F.size("cities") >= 2) | (F.size("countries") >= 2))
     )
+
+
+def hotel_rename_history(observations: DataFrame) -> DataFrame:
+    """For hotels seen under two or more names: each name with its first and last day.
+
+    Rows are reduced to one per (id, name) before the per-hotel count of names,
+    so the window over a hotel holds one row per name.
+    """
+    iso_day = F.when(is_iso_date("wthr_date"), F.col("wthr_date"))
+    named = (
+        observations.filter(F.col("id").isNotNull() & (F.col("id") != "") & F.col("name").isNotNull())
+        .groupBy("id", "name")
+        .agg(F.min(iso_day).alias("first_date"), F.max(iso_day).alias("last_date"),
+             F.count(F.lit(1)).alias("rows"))
+    )
+    names_per_hotel = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    return named.withColumn("_names", names_per_hotel).filter(F.col("_names") >= 2).drop("_names")

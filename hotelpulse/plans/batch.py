@@ -255,3 +255,17 @@ def late_rows_by_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_revised_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_revised_groups(observations(spark, tables_dir))
+
+
+# Regional and spatial grains, hotel history ---------------------------------
+
+def country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.country_daily_summary(observations(spark, tables_dir))
+
+
+def geohash_daily_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.geohash_daily_temperatures(observations(spark, tables_dir))
+
+
+def hotel_rename_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotels.hotel_rename_history(observations(spark, tables_dir))

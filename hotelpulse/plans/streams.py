@@ -125,3 +125,10 @@ def live_snapshot(spark: SparkSession, landing: str, work: str, k: int = 10,
                   partitions: int | None = None) -> DataFrame:
     """Exact top cities published per micro-batch; the newest complete snapshot."""
     return stream_top_cities(spark, landing, work, k=k, exact=True, partitions=partitions)
+
+
+def stream_late_rows_by_drop(spark: SparkSession, landing: str, work: str,
+                             partitions: int | None = None) -> DataFrame:
+    """Running rows and late rows per arriving day, to see a producer falling behind."""
+    result = agg.running_late_rows_by_drop(read_landing_stream(spark, landing))
+    return _publish(spark, result, work, partitions=partitions)

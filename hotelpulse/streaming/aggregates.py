@@ -118,3 +118,12 @@ def running_top_cities(stream: DataFrame, k: int = 10, exact: bool = False, rsd:
 def running_rollup(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Per (wthr_date, city) and per city over all days, from one streaming query."""
     return running_grains(stream, [DAY_GRAIN, CITY_GRAIN], exact, rsd)
+
+
+def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
+    """Rows and late rows per arriving partition day, kept current."""
+    from hotelpulse.functions.measures import is_late, partition_day_key
+
+    return stream.groupBy(partition_day_key().alias("drop_key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(is_late(), F.lit(1))).alias("late_rows")
+    )
