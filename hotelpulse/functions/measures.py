@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the hotel-count estimate; Spark's default.
-DEFAULT_RSD = 0.05
+# Relative standard deviation asked of the hotel-count estimate. Estimates must
+# stay within max(2, ceil(0.15 n)) of the exact count in every group. Spark's
+# default of 0.05 (512 registers, about 4.6% standard error) puts that bound at
+# about 3 standard errors, which some of several hundred large groups would
+# miss; 0.03 (2048 registers, about 2.3%) puts it beyond 6, at 1.5 KB of state
+# per group.
+DEFAULT_RSD = 0.03
 
 
 def hotel_count(exact: bool = False, rsd: float = DEFAULT_RSD, column: str = "id") -> Column:
