@@ -220,17 +220,22 @@ def append_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_by_day(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
     """Replay every archive day into a new landing table; rows with their cycle."""
-    landing = new_work_dir(spark, "replay_by_day")
-    cycles = landing_src.replay(spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds)
+    work = new_work_dir(spark, "replay_by_day")
+    landing = f"{work}/landing"
+    cycles = landing_src.replay(
+        spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds, staging=f"{work}/archive"
+    )
     return landing_src.with_cycles(spark, landing_src.read_landing(spark, landing), cycles)
 
 
 def replay_day_range(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
     """Replay the archive days 2024-08-01..2024-08-07 into a new landing table."""
-    landing = new_work_dir(spark, "replay_day_range")
+    work = new_work_dir(spark, "replay_day_range")
+    landing = f"{work}/landing"
     start, end = REPLAY_RANGE
     cycles = landing_src.replay(
-        spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds, start=start, end=end
+        spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds, start=start, end=end,
+        staging=f"{work}/archive",
     )
     return landing_src.with_cycles(spark, landing_src.read_landing(spark, landing), cycles)
 

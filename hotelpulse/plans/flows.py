@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hotelpulse.operators.ranking import hotels_first_order
 from hotelpulse.schema import CITY_KEYS
 from hotelpulse.sources import fs
-from hotelpulse.sources.archive import partition_days, read_archive, select_day
+from hotelpulse.sources.archive import day_partitioned_archive, day_partitioned_path, partition_days, select_day
 from hotelpulse.sources.landing import append_landing, replay
 from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.runner import rows_read, run_available, start_foreach, state_partitions
@@ -40,7 +40,7 @@ def replay_and_stream_top_cities(spark: SparkSession, archive_path: str, work: s
     with state_partitions(spark, partitions):
         query = start_foreach(result, publisher, f"{work}/checkpoint", processing_time=trigger)
     try:
-        replay(spark, archive_path, landing, delay_seconds)
+        replay(spark, archive_path, landing, delay_seconds, staging=f"{work}/archive")
         query.processAllAvailable()
     finally:
         query.stop()
@@ -60,7 +60,7 @@ def running_snapshots(spark: SparkSession, archive_path: str, work: str, partiti
     fs.mkdirs(spark, landing)
     snaps = LabelledSnapshots(f"{work}/snapshots", label_column="drop_key")
     result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True).drop("grain")
-    archive = read_archive(spark, archive_path)
+    archive = day_partitioned_archive(spark, archive_path, f"{work}/archive")
     with state_partitions(spark, partitions):
         for day in partition_days(archive):
             append_landing(select_day(archive, *day), landing)
@@ -100,6 +100,7 @@ def idle_and_resume(spark: SparkSession, archive_path: str, work: str, pause_aft
             raise RuntimeError(f"daily-temperature stream failed: {query.exception()}")
         return rows_read(query)
 
+    archive_path = day_partitioned_path(spark, archive_path, f"{work}/archive")
     with state_partitions(spark, partitions):
         replay(spark, archive_path, landing, 0, end=pause_after)
         run_once()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotelpulse.schema import DECLARED_SCHEMA, PARTITION_COLUMNS
+from hotelpulse.sources import fs
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -37,12 +38,7 @@ def partition_days(archive: DataFrame, start: str | None = None, end: str | None
     ``start`` and ``end`` are ``yyyy-MM-dd``. The list has one entry per archive
     day, so it stays small however large the archive grows.
     """
-    days = archive.select(*PARTITION_COLUMNS).distinct()
-    key = F.concat_ws("-", *PARTITION_COLUMNS)
-    if start is not None:
-        days = days.filter(key >= start)
-    if end is not None:
-        days = days.filter(key <= end)
+    days = within_days(archive.select(*PARTITION_COLUMNS), start, end).distinct()
     rows = days.orderBy(*PARTITION_COLUMNS).collect()
     return [(r["year"], r["month"], r["day"]) for r in rows]
 
@@ -59,3 +55,39 @@ def write_archive(observations: DataFrame, path: str) -> None:
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+
+
+def is_day_partitioned(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a ``year=...`` directory tree (only its top level is listed)."""
+    return fs.has_child_dir(spark, path, "year=")
+
+
+def within_days(archive: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Rows whose partition day lies in [start, end] (``yyyy-MM-dd``, inclusive)."""
+    key = F.concat_ws("-", *PARTITION_COLUMNS)
+    if start is not None:
+        archive = archive.filter(key >= start)
+    if end is not None:
+        archive = archive.filter(key <= end)
+    return archive
+
+
+def day_partitioned_path(spark: SparkSession, path: str, staging: str | None,
+                         start: str | None = None, end: str | None = None) -> str:
+    """A path to the archive (or its days in [start, end]) where one day is cheap to read.
+
+    A ``year=/month=/day=`` tree is used as it is: selecting a day prunes to its
+    files. A flat dataset would be scanned in full for every selected day, so
+    when ``staging`` is given its selected days are first rewritten there once as
+    a day tree (one distributed pass) and that copy is used.
+    """
+    if staging is None or is_day_partitioned(spark, path):
+        return path
+    write_archive(within_days(read_archive(spark, path), start, end), staging)
+    return staging
+
+
+def day_partitioned_archive(spark: SparkSession, path: str, staging: str | None,
+                            start: str | None = None, end: str | None = None) -> DataFrame:
+    """The archive read from :func:`day_partitioned_path`."""
+    return read_archive(spark, day_partitioned_path(spark, path, staging, start, end))

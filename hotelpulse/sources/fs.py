@@ -43,3 +43,11 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created itself earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def has_child_dir(spark: SparkSession, path: str, prefix: str) -> bool:
+    """True when ``path`` is a directory with a sub-directory named ``prefix...``."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(p))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hotelpulse.schema import DECLARED_SCHEMA, OBSERVATION_COLUMNS, PARTITION_COLUMNS
 from hotelpulse.sources import fs
-from hotelpulse.sources.archive import partition_days, read_archive, select_day
+from hotelpulse.sources.archive import day_partitioned_path, partition_days, read_archive, select_day
 
 Day = tuple[str, str, str]
 
@@ -60,6 +60,7 @@ def replay(
     end: str | None = None,
     skip_landed: bool = True,
     on_cycle: Callable[[int, Day], None] | None = None,
+    staging: str | None = None,
 ) -> list[tuple[int, Day]]:
     """Copy the archive into the landing table, one partition day per cycle.
 
@@ -70,9 +71,12 @@ def replay(
     whose landed row count equals the archive's and stops with
     :class:`ReplayMismatch` on a partial or doubled day, since appending again
     would count its rows twice. ``on_cycle(cycle, day)`` runs after each append,
-    e.g. to let a stream take the new files. Returns the (cycle, day) pairs copied.
+    e.g. to let a stream take the new files. A flat (not day-partitioned) archive
+    is first rewritten as a day tree under ``staging`` when one is given, so each
+    cycle reads one day instead of the whole archive. Returns the (cycle, day)
+    pairs copied.
     """
-    archive = read_archive(spark, archive_path)
+    archive = read_archive(spark, day_partitioned_path(spark, archive_path, staging, start, end))
     days = partition_days(archive, start, end)
     landed: dict[Day, int] = {}
     archive_counts: dict[Day, int] = {}

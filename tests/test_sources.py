@@ -86,3 +86,16 @@ def test_stream_takes_each_file_once(spark, scratch):
     append_landing(edge_observations(spark, (2, 3)), landing)
     assert stream_ingest(spark, landing, out, max_files_per_trigger=1).count() == 10
     assert read_landing_stream(spark, landing).isStreaming
+
+
+def test_flat_archive_is_staged_as_a_day_tree_once(spark, scratch):
+    from hotelpulse.sources.archive import is_day_partitioned
+
+    flat, landing, staging = f"{scratch}/flat", f"{scratch}/landing", f"{scratch}/staged"
+    edge_observations(spark).write.parquet(flat)
+    assert not is_day_partitioned(spark, flat)
+    copied = replay(spark, flat, landing, 0, start="2024-01-02", staging=staging)
+    assert [d for _, d in copied] == [("2024", "01", "02"), ("2024", "01", "03")]
+    assert is_day_partitioned(spark, staging)
+    assert read_archive(spark, staging).count() == 6
+    assert read_landing(spark, landing).count() == 6
