@@ -63,7 +63,8 @@ def landing_reconcile(archive: DataFrame, listing: DataFrame) -> DataFrame:
         F.max("modified_at").alias("last_written"),
     )
     per_day = archive_day_rows(archive).select(_day_key().alias("day_key"), "archive_rows")
-    joined = cycles.join(per_day, "day_key", "left")
+    # One row per archive day: bounded by the time span, not by the data volume.
+    joined = cycles.join(F.broadcast(per_day), "day_key", "left")
     archive_rows = F.coalesce(F.col("archive_rows"), F.lit(0)).cast("bigint")
     return joined.select(
         "cycle",
@@ -88,7 +89,8 @@ def landing_cleanup_list(listing: DataFrame) -> DataFrame:
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.min("cycle").alias("_kept_cycle"))
     )
-    marked = listing.join(first, PARTITION_COLUMNS, "left")
+    # One row per landed day: bounded by the time span, however many files a day has.
+    marked = listing.join(F.broadcast(first), PARTITION_COLUMNS, "left")
     reason = (
         F.when(~F.col("committed"), F.lit("uncommitted"))
         .when(F.col("cycle") > F.col("_kept_cycle"), F.lit("repeated_day"))
