@@ -114,3 +114,8 @@ def city_extreme_days(observations: DataFrame) -> DataFrame:
         F.col("c.d").alias("coldest_date"),
         F.col("c.v").alias("coldest_average"),
     )
+
+
+def city_row_counts(observations: DataFrame) -> DataFrame:
+    """Rows delivered per city over all days: the all-time grouping itself."""
+    return observations.groupBy(*CITY_KEYS).agg(F.count(F.lit(1)).alias("rows"))

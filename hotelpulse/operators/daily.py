@@ -167,3 +167,21 @@ def geohash_daily_temperatures(observations: DataFrame) -> DataFrame:
         .groupBy("wthr_date", "geoHash")
         .agg(hotel_count(exact=True), F.count(F.lit(1)).alias("rows"), *temperature_measures())
     )
+
+
+def daily_row_counts(observations: DataFrame) -> DataFrame:
+    """Rows delivered per (wthr_date, city), repeats included: the daily grouping itself."""
+    return observations.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def daily_measure(observations: DataFrame, measure: str) -> DataFrame:
+    """One temperature measure per (wthr_date, city): 'average', 'max' or 'min'."""
+    names = ["average", "max", "min"]
+    return observations.groupBy(*DAY_KEYS).agg(temperature_measures()[names.index(measure)])
+
+
+def busiest_city_days(observations: DataFrame, k: int = 10) -> DataFrame:
+    """The k city-days with the most delivered rows, ranked 1..k (ties by keys)."""
+    rows = daily_row_counts(observations)
+    order = [F.col("rows").desc(), F.col("wthr_date").asc_nulls_last(), F.col("city").asc_nulls_last()]
+    return top_k(rows, order, k, "rank")

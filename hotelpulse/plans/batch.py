@@ -274,3 +274,39 @@ def geohash_daily_temperatures(spark: SparkSession, tables_dir: str) -> DataFram
 
 def hotel_rename_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.hotel_rename_history(observations(spark, tables_dir))
+
+
+# Building blocks of the city and day results --------------------------------
+
+def daily_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_row_counts(observations(spark, tables_dir))
+
+
+def city_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city.city_row_counts(observations(spark, tables_dir))
+
+
+def daily_average_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_measure(observations(spark, tables_dir), "average")
+
+
+def daily_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_measure(observations(spark, tables_dir), "max")
+
+
+def daily_min_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_measure(observations(spark, tables_dir), "min")
+
+
+def daily_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact hotels, rows and the three temperature measures per city-day, named."""
+    return daily.daily_results(observations(spark, tables_dir), exact=True)
+
+
+def busiest_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.busiest_city_days(observations(spark, tables_dir), k=10)
+
+
+def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The second producer's files alone under the declared schema."""
+    return drift_observations(spark, tables_dir)

@@ -132,3 +132,9 @@ def stream_late_rows_by_drop(spark: SparkSession, landing: str, work: str,
     """Running rows and late rows per arriving day, to see a producer falling behind."""
     result = agg.running_late_rows_by_drop(read_landing_stream(spark, landing))
     return _publish(spark, result, work, partitions=partitions)
+
+
+def stream_daily_results(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
+    """Running exact hotels, rows and temperature measures per city and day."""
+    result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True, with_rows=True)
+    return _publish(spark, result, work, partitions=partitions).drop("grain")
