@@ -1,4 +1,4 @@
-"""Every batch job with reference SQL gives the same rows as DuckDB running it."""
+"""Every batch job with result SQL gives the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hotelpulse.plans import batch
-from hotelpulse.plans.sql import available, reference_sql
+from hotelpulse.plans.sql import available, result_sql
 from tests.compare import assert_same_rows
 
 TABLES = ("hotel_weather", "hotel_weather_drift", "landing_files")
@@ -19,11 +19,11 @@ def _tables(folder: str) -> dict[str, str]:
 
 @pytest.mark.parametrize("name", [n for n in available() if hasattr(batch, n)])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_result_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     if scale == "odd":
         folder = os.path.join(os.path.dirname(data_root), "odd") if not os.path.isdir(folder) else folder
         if not os.path.isdir(folder):
             pytest.skip("no odd-rows table folder next to the scale folders")
     result = getattr(batch, name)(spark, folder)
-    assert_same_rows(result, reference_sql(name), _tables(folder))
+    assert_same_rows(result, result_sql(name), _tables(folder))
