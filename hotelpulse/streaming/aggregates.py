@@ -69,9 +69,12 @@ def running_grains(stream: DataFrame, grains: Sequence[tuple[str, list[str]]], e
         date = F.col("wthr_date") if "wthr_date" in keys else F.lit(None).cast("string")
         return df.withColumn("grain", F.lit(grain)).withColumn("wthr_date", date)
 
-    grain_names = F.array(*[F.lit(g) for g, _ in grains])
     day_grains = [g for g, keys in grains if "wthr_date" in keys]
-    obs = stream.select("wthr_date", "city", "id", "avg_tmpr_c").withColumn("grain", F.explode(grain_names))
+    if len(grains) == 1:
+        grain_column = F.lit(grains[0][0])
+    else:
+        grain_column = F.explode(F.array(*[F.lit(g) for g, _ in grains]))
+    obs = stream.select("wthr_date", "city", "id", "avg_tmpr_c").withColumn("grain", grain_column)
     obs = obs.withColumn(
         "wthr_date", F.when(F.col("grain").isin(day_grains), F.col("wthr_date")) if day_grains
         else F.lit(None).cast("string")
