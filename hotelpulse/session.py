@@ -30,6 +30,9 @@ def build_session(app_name: str = "hotelpulse", master: str | None = None,
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # Checkpointed DataFrames (used to fix a plan before numbering rows) are
+        # removed by Spark once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
