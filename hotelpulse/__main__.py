@@ -1,7 +1,7 @@
 """Command line: replay an archive into landing, or run the standing queries.
 
     python -m hotelpulse replay --archive PATH --landing PATH [--delay 30] [--start D] [--end D]
-    python -m hotelpulse stream --landing PATH --work PATH [--trigger "30 seconds"] [--exact]
+    python -m hotelpulse stream --landing PATH --work PATH [--trigger "30 seconds"] [--exact] [--max-files 1000]
 
 ``stream`` starts the daily hotel counts, the daily temperatures and the top
 cities over one landing directory, each with its own checkpoint and snapshots
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--trigger", default="30 seconds")
     st.add_argument("--exact", action="store_true", help="exact distinct hotel counts")
     st.add_argument("--k", type=int, default=10)
+    st.add_argument("--max-files", type=int, default=1000, help="files per micro-batch at most")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -40,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
         for cycle, day in replay(spark, args.archive, args.landing, args.delay, args.start, args.end):
             print(f"cycle {cycle}: {'-'.join(day)}", flush=True)
         return
-    queries = start_standing_queries(spark, args.landing, args.work, args.trigger, k=args.k, exact=args.exact)
+    queries = start_standing_queries(spark, args.landing, args.work, args.trigger, k=args.k, exact=args.exact,
+                                     max_files_per_trigger=args.max_files)
     for query in queries.values():
         query.awaitTermination()
 

@@ -119,15 +119,19 @@ STANDING_QUERIES = ("daily_hotel_counts", "daily_temperatures", "top_cities")
 
 
 def start_standing_queries(spark: SparkSession, landing: str, work: str, trigger: str | None = "30 seconds",
-                           k: int = 10, exact: bool = False, partitions: int | None = None) -> dict:
+                           k: int = 10, exact: bool = False, partitions: int | None = None,
+                           max_files_per_trigger: int | None = 1000) -> dict:
     """Start the three standing queries over one landing directory.
 
     Each query has its own checkpoint (``work/<name>/checkpoint``) and snapshots
     (``work/<name>/snapshots``). With ``trigger`` None the queries process what is
     available now and stop; otherwise they poll at that interval and wait for new
-    files when input runs out. Returns the started queries by name.
+    files when input runs out. A micro-batch takes at most
+    ``max_files_per_trigger`` files, so a backlog (a first start on a full
+    landing directory, or a restart after an outage) is drained in bounded
+    steps. Returns the started queries by name.
     """
-    stream = read_landing_stream(spark, landing)
+    stream = read_landing_stream(spark, landing, max_files_per_trigger)
     results = {
         "daily_hotel_counts": agg.running_daily_hotel_counts(stream, exact=exact),
         "daily_temperatures": agg.running_daily_temperatures(stream),
