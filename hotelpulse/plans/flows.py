@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hotelpulse.operators.ranking import hotels_first_order
 from hotelpulse.schema import CITY_KEYS
 from hotelpulse.sources import fs
-from hotelpulse.sources.archive import day_partitioned_archive, day_partitioned_path, partition_days, select_day
+from hotelpulse.sources.archive import archive_days, day_partitioned_path, read_archive, select_day
 from hotelpulse.sources.landing import append_landing, replay
 from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.runner import rows_read, run_available, start_foreach, state_partitions
@@ -60,9 +60,10 @@ def running_snapshots(spark: SparkSession, archive_path: str, work: str, partiti
     fs.mkdirs(spark, landing)
     snaps = LabelledSnapshots(f"{work}/snapshots", label_column="drop_key")
     result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True).drop("grain")
-    archive = day_partitioned_archive(spark, archive_path, f"{work}/archive")
+    source = day_partitioned_path(spark, archive_path, f"{work}/archive")
+    archive = read_archive(spark, source)
     with state_partitions(spark, partitions):
-        for day in partition_days(archive):
+        for day in archive_days(spark, source):
             append_landing(select_day(archive, *day), landing)
             snaps.label = "-".join(day)
             run_available(result, snaps, f"{work}/checkpoint")

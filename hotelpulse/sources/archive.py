@@ -43,6 +43,29 @@ def partition_days(archive: DataFrame, start: str | None = None, end: str | None
     return [(r["year"], r["month"], r["day"]) for r in rows]
 
 
+def listed_days(spark: SparkSession, path: str, start: str | None = None,
+                end: str | None = None) -> list[tuple[str, str, str]]:
+    """Partition days of a ``year=/month=/day=`` tree from its directory names.
+
+    Listing three directory levels costs one entry per day, whereas a distinct
+    over the partition columns would open every data file's footer.
+    """
+    days = set()
+    for found in fs.glob_dirs(spark, f"{path.rstrip('/')}/year=*/month=*/day=*"):
+        parts = dict(seg.split("=", 1) for seg in found.rstrip("/").split("/")[-3:])
+        days.add((parts["year"], parts["month"], parts["day"]))
+    keep = [d for d in days if (start is None or "-".join(d) >= start) and (end is None or "-".join(d) <= end)]
+    return sorted(keep)
+
+
+def archive_days(spark: SparkSession, path: str, start: str | None = None,
+                 end: str | None = None) -> list[tuple[str, str, str]]:
+    """Partition days of the archive at ``path``: listed for a day tree, else queried."""
+    if is_day_partitioned(spark, path):
+        return listed_days(spark, path, start, end)
+    return partition_days(read_archive(spark, path), start, end)
+
+
 def write_archive(observations: DataFrame, path: str) -> None:
     """Write observations as a ``year=/month=/day=`` archive.
 

@@ -51,3 +51,12 @@ def has_child_dir(spark: SparkSession, path: str, prefix: str) -> bool:
     if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
         return False
     return any(st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(p))
+
+
+def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the directories matching a Hadoop glob pattern."""
+    fs, p = _fs_and_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return [st.getPath().toString() for st in found if st.isDirectory()]

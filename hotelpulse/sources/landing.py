@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hotelpulse.schema import DECLARED_SCHEMA, OBSERVATION_COLUMNS, PARTITION_COLUMNS
 from hotelpulse.sources import fs
-from hotelpulse.sources.archive import day_partitioned_path, partition_days, read_archive, select_day
+from hotelpulse.sources.archive import archive_days, day_partitioned_path, read_archive, select_day
 
 Day = tuple[str, str, str]
 
@@ -76,8 +76,9 @@ def replay(
     cycle reads one day instead of the whole archive. Returns the (cycle, day)
     pairs copied.
     """
-    archive = read_archive(spark, day_partitioned_path(spark, archive_path, staging, start, end))
-    days = partition_days(archive, start, end)
+    source = day_partitioned_path(spark, archive_path, staging, start, end)
+    archive = read_archive(spark, source)
+    days = archive_days(spark, source, start, end)
     landed: dict[Day, int] = {}
     archive_counts: dict[Day, int] = {}
     if skip_landed:

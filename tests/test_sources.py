@@ -99,3 +99,12 @@ def test_flat_archive_is_staged_as_a_day_tree_once(spark, scratch):
     assert is_day_partitioned(spark, staging)
     assert read_archive(spark, staging).count() == 6
     assert read_landing(spark, landing).count() == 6
+
+
+def test_listed_days_match_the_partition_columns(spark, scratch):
+    from hotelpulse.sources.archive import listed_days
+
+    archive = f"{scratch}/archive"
+    write_archive(edge_observations(spark), archive)
+    assert listed_days(spark, archive) == partition_days(read_archive(spark, archive))
+    assert listed_days(spark, archive, start="2024-01-02", end="2024-01-02") == [("2024", "01", "02")]
