@@ -7,7 +7,7 @@ not the mean of daily means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotelpulse.functions.measures import DEFAULT_RSD, hotel_count, temperature_measures
@@ -119,3 +119,34 @@ def city_extreme_days(observations: DataFrame) -> DataFrame:
 def city_row_counts(observations: DataFrame) -> DataFrame:
     """Rows delivered per city over all days: the all-time grouping itself."""
     return observations.groupBy(*CITY_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def city_week_over_week(observations: DataFrame) -> DataFrame:
+    """Per city and ISO week: exact hotels and mean temperature against the week before.
+
+    The week is that of wthr_year-wthr_month-wthr_day (rows with a NULL part are
+    left out). The previous values are those of the calendar week seven days
+    earlier, NULL when the city has no rows that week. The window over a city
+    holds one row per week.
+    """
+    day = F.try_to_date(F.concat_ws("-", "wthr_year", "wthr_month", "wthr_day"), "yyyy-M-d")
+    dated = observations.filter(
+        F.col("wthr_year").isNotNull() & F.col("wthr_month").isNotNull() & F.col("wthr_day").isNotNull()
+    ).withColumn("_week", F.to_date(F.date_trunc("week", day)))
+    weekly = dated.groupBy("city", "_week").agg(
+        hotel_count(exact=True), F.avg("avg_tmpr_c").alias("average_temperature")
+    )
+    w = Window.partitionBy("city").orderBy("_week")
+    adjacent = F.lag("_week").over(w) == F.date_sub(F.col("_week"), 7)
+    prev_hotels = F.when(adjacent, F.lag("hotels_count").over(w))
+    prev_mean = F.when(adjacent, F.lag("average_temperature").over(w))
+    return weekly.select(
+        "city",
+        F.date_format("_week", "yyyy-MM-dd").alias("week_start"),
+        "hotels_count",
+        "average_temperature",
+        prev_hotels.alias("previous_hotels_count"),
+        prev_mean.alias("previous_average_temperature"),
+        (F.col("hotels_count") - prev_hotels).alias("hotels_change"),
+        (F.col("average_temperature") - prev_mean).alias("temperature_change"),
+    )

@@ -310,3 +310,7 @@ def busiest_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second producer's files alone under the declared schema."""
     return drift_observations(spark, tables_dir)
+
+
+def city_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city.city_week_over_week(observations(spark, tables_dir))

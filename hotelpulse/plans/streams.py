@@ -138,3 +138,9 @@ def stream_daily_results(spark: SparkSession, landing: str, work: str, partition
     """Running exact hotels, rows and temperature measures per city and day."""
     result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True, with_rows=True)
     return _publish(spark, result, work, partitions=partitions).drop("grain")
+
+
+def stream_hotel_coverage(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
+    """Running per-hotel coverage, to see hotels that stop reporting."""
+    result = agg.running_hotel_coverage(read_landing_stream(spark, landing))
+    return _publish(spark, result, work, partitions=partitions)

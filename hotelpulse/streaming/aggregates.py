@@ -130,3 +130,31 @@ def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
     return stream.groupBy(partition_day_key().alias("drop_key")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(is_late(), F.lit(1))).alias("late_rows")
     )
+
+
+def running_hotel_coverage(stream: DataFrame) -> DataFrame:
+    """Per hotel id: rows, distinct days reported, first and last yyyy-MM-dd day.
+
+    Days are counted from first sightings of (id, wthr_date), kept in
+    de-duplication state; rows and the first and last day come from the raw rows.
+    """
+    from hotelpulse.functions.measures import is_iso_date
+
+    keyed = stream.filter(F.col("id").isNotNull())
+    raw = keyed.select(
+        "id", F.lit(1).alias("_obs"), F.when(is_iso_date("wthr_date"), F.col("wthr_date")).alias("_iso"),
+        F.lit(None).cast("string").alias("_day"),
+    )
+    seen = (
+        keyed.filter(F.col("wthr_date").isNotNull())
+        .select("id", "wthr_date")
+        .dropDuplicates(["id", "wthr_date"])
+        .select("id", F.lit(0).alias("_obs"), F.lit(None).cast("string").alias("_iso"),
+                F.col("wthr_date").alias("_day"))
+    )
+    return raw.unionByName(seen).groupBy("id").agg(
+        F.sum("_obs").cast("bigint").alias("rows"),
+        F.count("_day").alias("days"),
+        F.min("_iso").alias("first_date"),
+        F.max("_iso").alias("last_date"),
+    )
