@@ -125,3 +125,27 @@ def hotel_rename_history(observations: DataFrame) -> DataFrame:
     )
     names_per_hotel = F.count(F.lit(1)).over(Window.partitionBy("id"))
     return named.withColumn("_names", names_per_hotel).filter(F.col("_names") >= 2).drop("_names")
+
+
+def hotel_gap_days(observations: DataFrame) -> DataFrame:
+    """Per hotel, each run of consecutive days it did not report between two reports.
+
+    Days are the hotel's distinct yyyy-MM-dd wthr_date values; a gap is the run
+    strictly between two consecutive reported days that are more than one day
+    apart. The per-hotel window holds one row per reported day.
+    """
+    days = (
+        observations.filter(F.col("id").isNotNull() & is_iso_date("wthr_date"))
+        .select("id", F.try_to_date("wthr_date", "yyyy-MM-dd").alias("_day"))
+        .filter(F.col("_day").isNotNull())
+        .distinct()
+    )
+    previous = F.lag("_day").over(Window.partitionBy("id").orderBy("_day"))
+    stepped = days.withColumn("_prev", previous)
+    gap = F.datediff(F.col("_day"), F.col("_prev")) - 1
+    return stepped.filter(gap > 0).select(
+        "id",
+        F.date_format(F.date_add(F.col("_prev"), 1), "yyyy-MM-dd").alias("gap_start"),
+        F.date_format(F.date_sub(F.col("_day"), 1), "yyyy-MM-dd").alias("gap_end"),
+        gap.cast("int").alias("missing_days"),
+    )

@@ -314,3 +314,7 @@ def declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city.city_week_over_week(observations(spark, tables_dir))
+
+
+def hotel_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotels.hotel_gap_days(observations(spark, tables_dir))
