@@ -32,8 +32,9 @@ _MARKER_SCHEMA = T.StructType(
 class SnapshotPublisher:
     """Writes each micro-batch's full result as a snapshot; readers get the newest.
 
-    Snapshots rotate over ``keep`` slot folders (``slot-<batch_id % keep>``), so
-    the number kept is bounded without deleting anything. A snapshot counts as
+    Snapshots rotate over ``keep`` slot folders (``slot-<batch_id % keep>``): a
+    new snapshot replaces the one written ``keep`` micro-batches earlier, so the
+    number kept is bounded and no other folder is ever removed. A snapshot counts as
     complete only once its commit marker (``commits/slot-<n>``, holding the batch
     id and row count) is written after the data, so a reader never takes a
     half-written snapshot: it picks the newest marker and checks the row count.
