@@ -108,3 +108,9 @@ def test_listed_days_match_the_partition_columns(spark, scratch):
     write_archive(edge_observations(spark), archive)
     assert listed_days(spark, archive) == partition_days(read_archive(spark, archive))
     assert listed_days(spark, archive, start="2024-01-02", end="2024-01-02") == [("2024", "01", "02")]
+
+
+def test_declared_ddl_and_struct_agree(spark):
+    from hotelpulse.schema import DECLARED_DDL
+
+    assert spark.createDataFrame([], DECLARED_DDL).schema == DECLARED_SCHEMA
