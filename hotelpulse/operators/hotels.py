@@ -74,6 +74,11 @@ def _normal_city_names_udf():
     return F.pandas_udf(normal_names, T.StringType())
 
 
+def city_name_counts(observations: DataFrame) -> DataFrame:
+    """Rows per non-NULL raw city name (the input of :func:`variants_of_names`)."""
+    return observations.filter(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("_rows"))
+
+
 def city_name_variants(observations: DataFrame) -> DataFrame:
     """Raw city spellings that share a normal form (case, blanks, Unicode composition).
 
@@ -81,9 +86,11 @@ def city_name_variants(observations: DataFrame) -> DataFrame:
     Python function; it runs once per distinct raw name, after the rows have been
     reduced to one count per name, never once per row.
     """
-    per_name = observations.filter(F.col("city").isNotNull()).groupBy("city").agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    return variants_of_names(city_name_counts(observations))
+
+
+def variants_of_names(per_name: DataFrame) -> DataFrame:
+    """Group per-name row counts (city, _rows) by the names' normal form."""
     return (
         per_name.withColumn("normal_city", _normal_city_names_udf()("city"))
         .groupBy("normal_city")

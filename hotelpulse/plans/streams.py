@@ -144,3 +144,16 @@ def stream_hotel_coverage(spark: SparkSession, landing: str, work: str, partitio
     """Running per-hotel coverage, to see hotels that stop reporting."""
     result = agg.running_hotel_coverage(read_landing_stream(spark, landing))
     return _publish(spark, result, work, partitions=partitions)
+
+
+def stream_city_name_variants(spark: SparkSession, landing: str, work: str,
+                              partitions: int | None = None) -> DataFrame:
+    """Running spelling variants of city names, to catch a producer's new spelling.
+
+    State holds one row count per raw name; each snapshot groups those names by
+    their normal form, so the Python normaliser sees distinct names only.
+    """
+    from hotelpulse.operators.hotels import city_name_counts, variants_of_names
+
+    result = city_name_counts(read_landing_stream(spark, landing))
+    return _publish(spark, result, work, transform=variants_of_names, partitions=partitions)
