@@ -12,12 +12,27 @@ from hotelpulse.sources import fs
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive under the declared schema.
 
-    ``path`` may be a ``year=/month=/day=`` directory tree or a flat dataset that
+    ``path`` may be a ``year=/month=/day=`` directory tree, a part of one (such
+    as a single ``.../year=2024/month=07/day=05`` leaf), or a flat dataset that
     carries the three partition columns. Declaring the schema keeps ``year``,
     ``month`` and ``day`` as zero-padded strings ('07', not 7) and avoids an
-    inference pass over the footers.
+    inference pass over the footers; for a part of a tree the tree's root is
+    passed as ``basePath`` so the partition values still come from the path.
     """
-    return spark.read.schema(DECLARED_SCHEMA).parquet(path)
+    reader = spark.read.schema(DECLARED_SCHEMA)
+    root = _tree_root(path)
+    if root is not None:
+        reader = reader.option("basePath", root)
+    return reader.parquet(path)
+
+
+def _tree_root(path: str) -> str | None:
+    """The folder above ``year=...`` when ``path`` points inside a day tree."""
+    parts = path.rstrip("/").split("/")
+    for i, part in enumerate(parts):
+        if part.startswith("year=") and i > 0:
+            return "/".join(parts[:i])
+    return None
 
 
 def select_day(archive: DataFrame, year: str, month: str, day: str) -> DataFrame:

@@ -114,3 +114,28 @@ def test_declared_ddl_and_struct_agree(spark):
     from hotelpulse.schema import DECLARED_DDL
 
     assert spark.createDataFrame([], DECLARED_DDL).schema == DECLARED_SCHEMA
+
+
+def test_a_leaf_day_directory_keeps_its_partition_strings(spark, scratch):
+    archive = f"{scratch}/archive"
+    write_archive(edge_observations(spark), archive)
+    leaf = read_archive(spark, f"{archive}/year=2024/month=01/day=02")
+    assert leaf.columns == OBSERVATION_COLUMNS
+    assert {(r["year"], r["month"], r["day"]) for r in leaf.collect()} == {("2024", "01", "02")}
+    assert leaf.count() == 5
+
+
+def test_nan_makes_mean_and_max_nan_but_not_min(spark):
+    import math
+
+    from hotelpulse.operators.daily import daily_temperatures
+
+    # Made-up temperatures: one NaN next to ordinary values, and a NaN-only group.
+    obs = edge_observations(spark, (1,)).select(*OBSERVATION_COLUMNS)
+    nan_row = obs.limit(1).withColumn("avg_tmpr_c", F.lit(float("nan")))
+    only_nan = nan_row.withColumn("city", F.lit("Nowhere"))
+    rows = {(r["city"]): r for r in daily_temperatures(obs.unionByName(nan_row).unionByName(only_nan)).collect()}
+    paris = rows["Paris"]
+    assert math.isnan(paris["average_temperature"]) and math.isnan(paris["max_temperature"])
+    assert paris["min_temperature"] == 10.0
+    assert math.isnan(rows["Nowhere"]["min_temperature"])
