@@ -112,28 +112,32 @@ def monthly_city_temperatures(observations: DataFrame) -> DataFrame:
     )
 
 
-def weekly_hotel_counts_approx(observations: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Estimated distinct hotels per (ISO week, city), merged from daily sketches.
+def daily_hotel_sketches(observations: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One mergeable HyperLogLog sketch of hotel ids per (observation day, city).
 
-    Each city-day keeps a mergeable HyperLogLog sketch; weeks are unions of their
-    days' sketches, so a new day only adds sketches and never forces a rescan of
-    earlier days. Rows with a NULL date part are left out.
+    Columns: day (date), city, sketch (binary), rows. The table can be stored and
+    extended day by day; any coarser grain is a union of its sketches, so it never
+    needs the observations again. Rows with a NULL date part are left out.
     """
     day = F.try_to_date(F.concat_ws("-", "wthr_year", "wthr_month", "wthr_day"), "yyyy-M-d")
     dated = observations.filter(
         F.col("wthr_year").isNotNull() & F.col("wthr_month").isNotNull() & F.col("wthr_day").isNotNull()
-    ).withColumn("_day", day)
+    ).withColumn("day", day)
     # DataSketches ignores empty strings, so sketch a 64-bit hash of the id
     # instead: the empty-string hotel then counts like any other.
     hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
-    daily = dated.groupBy("_day", "city").agg(
-        F.hll_sketch_agg(hashed, lg_config_k).alias("_sketch"), F.count(F.lit(1)).alias("_rows")
+    return dated.groupBy("day", "city").agg(
+        F.hll_sketch_agg(hashed, lg_config_k).alias("sketch"), F.count(F.lit(1)).alias("rows")
     )
-    week = F.date_format(F.date_trunc("week", F.col("_day")), "yyyy-MM-dd")
+
+
+def weekly_from_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct hotels and exact rows per (ISO week, city) from daily sketches."""
+    week = F.date_format(F.date_trunc("week", F.col("day")), "yyyy-MM-dd")
     return (
-        daily.withColumn("week_start", week)
+        sketches.withColumn("week_start", week)
         .groupBy("week_start", "city")
-        .agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_rows").alias("rows"))
+        .agg(F.hll_union_agg("sketch").alias("_sketch"), F.sum("rows").alias("rows"))
         .select(
             "week_start",
             "city",
@@ -143,6 +147,16 @@ def weekly_hotel_counts_approx(observations: DataFrame, lg_config_k: int = 12) -
     )
 
 
+def weekly_hotel_counts_approx(observations: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct hotels per (ISO week, city), merged from daily sketches.
+
+    Each city-day keeps a mergeable HyperLogLog sketch; weeks are unions of their
+    days' sketches, so a new day only adds sketches and never forces a rescan of
+    earlier days. Rows with a NULL date part are left out.
+    """
+    return weekly_from_daily_sketches(daily_hotel_sketches(observations, lg_config_k))
+
+
 def country_daily_summary(observations: DataFrame) -> DataFrame:
     """Per (wthr_date, country): cities, hotels, rows and temperature measures.
 

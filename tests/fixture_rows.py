@@ -53,6 +53,7 @@ def edge_observations(spark: SparkSession, drops: tuple[int, ...] = (1, 2, 3)) -
             continue
         values = dict.fromkeys(OBSERVATION_COLUMNS)
         values.update(wthr_date=date, city=city, country=country, id=hid, avg_tmpr_c=temp,
+                      wthr_year=date[:4], wthr_month=date[5:7], wthr_day=date[8:],
                       year="2024", month="01", day=f"{drop:02d}")
         rows.append(tuple(values[c] for c in OBSERVATION_COLUMNS))
     return spark.createDataFrame(rows, DECLARED_SCHEMA)

@@ -86,3 +86,17 @@ def test_upserted_daily_temperatures(spark, scratch):
            for r in table.collect()}
     assert table.count() == len(DAILY_AFTER_ALL)
     assert got == {k: v[1:] for k, v in DAILY_AFTER_ALL.items()}
+
+
+def test_weeks_merge_stored_daily_sketches(spark, scratch):
+    from hotelpulse.operators.daily import daily_hotel_sketches, weekly_from_daily_sketches
+
+    path = f"{scratch}/sketches"
+    daily_hotel_sketches(edge_observations(spark, (1, 2))).write.parquet(path)
+    daily_hotel_sketches(edge_observations(spark, (3,))).write.mode("append").parquet(path)
+    weeks = {(r["week_start"], r["city"]): (r["hotels_count"], r["rows"])
+             for r in weekly_from_daily_sketches(spark.read.parquet(path)).collect()}
+    # 2024-01-01 is a Monday: every edge day falls in that week.
+    assert weeks[("2024-01-01", "Paris")] == (3, 5)
+    assert weeks[("2024-01-01", "London")] == (2, 3)
+    assert weeks[("2024-01-01", "Milan")] == (0, 1)
