@@ -41,3 +41,12 @@ def test_global_position_matches_a_single_ordered_window(spark):
     want = {(r["hotels_count"], r["city"], r["wthr_date"]): r["p"]
             for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_global_position_with_adaptive_partitions(spark):
+    # Made-up distinct rows; the partition count is left to adaptive execution.
+    df = spark.range(5000).select((F.col("id") % 97).alias("hotels_count"), F.col("id").cast("string").alias("city"))
+    order = [F.col("hotels_count").desc(), F.col("city").asc_nulls_last()]
+    got = {r["city"]: r["position"] for r in with_global_position(df, order).collect()}
+    want = {r["city"]: r["p"] for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
