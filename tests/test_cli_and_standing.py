@@ -27,3 +27,11 @@ def test_standing_queries_publish_each_result(spark, scratch):
     top = latest_standing_result(spark, work, "top_cities")
     assert sorted(map(tuple, top.collect()), key=str) == sorted(CITY_AFTER_ALL, key=str)
     assert latest_standing_result(spark, work, "daily_temperatures").count() == 6
+
+
+def test_command_line_batch_job(spark, scratch, data_root):
+    out = f"{scratch}/daily"
+    main(["batch", "--tables", f"{data_root}/sf0.001", "--job", "daily_temperatures", "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["wthr_date", "city", "average_temperature", "max_temperature", "min_temperature"]
+    assert written.count() > 0
