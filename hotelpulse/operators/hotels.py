@@ -156,3 +156,45 @@ def hotel_gap_days(observations: DataFrame) -> DataFrame:
         F.date_format(F.date_sub(F.col("_day"), 1), "yyyy-MM-dd").alias("gap_end"),
         gap.cast("int").alias("missing_days"),
     )
+
+
+def monthly_hotel_retention(observations: DataFrame) -> DataFrame:
+    """Per city and month: hotels, hotels of the month before, and those in both.
+
+    The month is wthr_year-wthr_month (rows with either part NULL are left out);
+    cities as stored, NULL a group. Each side is first reduced to distinct
+    (city, month, id), so the join matches at most one row per key and side.
+    """
+    month = F.concat_ws("-", "wthr_year", "wthr_month")
+    seen = (
+        observations.filter(F.col("wthr_year").isNotNull() & F.col("wthr_month").isNotNull()
+                            & F.col("id").isNotNull())
+        .select("city", month.alias("month"), "id")
+        .distinct()
+    )
+    next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1),
+                               "yyyy-MM")
+    carried = seen.select(F.col("city").alias("_city"), next_month.alias("_month"), F.col("id").alias("_id"))
+    joined = seen.join(
+        carried,
+        seen["city"].eqNullSafe(carried["_city"]) & (seen["month"] == carried["_month"]) & (seen["id"] == carried["_id"]),
+        "left",
+    )
+    per_month = joined.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("hotels"), F.count("_id").alias("retained_hotels")
+    )
+    previous = per_month.select(
+        F.col("city").alias("_pcity"),
+        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1),
+                      "yyyy-MM").alias("_pmonth"),
+        F.col("hotels").alias("previous_hotels"),
+    )
+    return per_month.join(
+        previous,
+        per_month["city"].eqNullSafe(previous["_pcity"]) & (per_month["month"] == previous["_pmonth"]),
+        "left",
+    ).select(
+        "city", "month", "hotels",
+        F.coalesce(F.col("previous_hotels"), F.lit(0)).alias("previous_hotels"),
+        "retained_hotels",
+    )

@@ -318,3 +318,7 @@ def city_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotel_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.hotel_gap_days(observations(spark, tables_dir))
+
+
+def monthly_hotel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotels.monthly_hotel_retention(observations(spark, tables_dir))
