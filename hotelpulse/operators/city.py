@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotelpulse.functions.measures import DEFAULT_RSD, hotel_count, temperature_measures
+from hotelpulse.functions.measures import DEFAULT_RSD, hotel_count, is_iso_date, temperature_measures
 from hotelpulse.operators.ranking import hotels_first_order, top_k
 from hotelpulse.schema import CITY_KEYS, DAY_KEYS
 
@@ -150,3 +150,40 @@ def city_week_over_week(observations: DataFrame) -> DataFrame:
         (F.col("hotels_count") - prev_hotels).alias("hotels_change"),
         (F.col("average_temperature") - prev_mean).alias("temperature_change"),
     )
+
+
+def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 15, min_days: int = 7,
+                               threshold: float = 3.0) -> DataFrame:
+    """City-days whose mean temperature is far from the city's neighbouring days.
+
+    Daily means use the ordinary (non-NULL, non-NaN) avg_tmpr_c of a city's rows
+    with a yyyy-MM-dd wthr_date. A day's baseline is every other day of the same
+    city within ``half_width_days`` either side; with at least ``min_days`` such
+    days and a positive sample standard deviation, the day is listed when its
+    mean lies more than ``threshold`` deviations from the baseline mean. The
+    window over a city holds one row per day.
+    """
+    t = F.col("avg_tmpr_c")
+    ordinary = observations.filter(t.isNotNull() & ~F.isnan(t) & is_iso_date("wthr_date"))
+    means = ordinary.groupBy("city", "wthr_date").agg(F.avg(t).alias("average_temperature")).withColumn(
+        "_day", F.unix_date(F.try_to_date("wthr_date", "yyyy-MM-dd"))
+    ).filter(F.col("_day").isNotNull())
+    near = Window.partitionBy("city").orderBy("_day").rangeBetween(-half_width_days, half_width_days)
+    m = F.col("average_temperature")
+    with_sums = means.select(
+        "*",
+        (F.count(F.lit(1)).over(near) - 1).alias("_n"),
+        (F.sum(m).over(near) - m).alias("_s1"),
+        (F.sum(m * m).over(near) - m * m).alias("_s2"),
+    )
+    n = F.col("_n")
+    baseline_mean = F.col("_s1") / n
+    variance = F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1))
+    scored = with_sums.filter(n >= min_days).select(
+        "city", "wthr_date", "average_temperature",
+        baseline_mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_stddev"),
+    )
+    z = (F.col("average_temperature") - F.col("baseline_mean")) / F.col("baseline_stddev")
+    return scored.filter(F.col("baseline_stddev") > 0).withColumn("z_score", z).filter(
+        F.abs(F.col("z_score")) > threshold
+    )

@@ -322,3 +322,7 @@ def hotel_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_hotel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotels.monthly_hotel_retention(observations(spark, tables_dir))
+
+
+def city_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return city.city_temperature_anomalies(observations(spark, tables_dir))
