@@ -1,4 +1,4 @@
-"""However rows are split into drops, the streamed result equals the batch one."""
+"""However rows are split into drops, the streamed results equal the batch ones."""
 
 from __future__ import annotations
 
@@ -51,3 +51,17 @@ def test_streamed_city_summary_equals_batch(spark, tmp_path_factory, rows):
             streamed = streams.stream_city_summary(spark, landing, f"{base}/work", partitions=3)
     batch = city.city_summary(_frame(spark, rows), exact=True)
     assert _canon(streamed.collect()) == _canon(batch.collect())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS)
+def test_streamed_rollup_equals_batch(spark, tmp_path_factory, rows):
+    base = str(tmp_path_factory.mktemp(f"prop-{uuid.uuid4().hex[:6]}"))
+    landing = f"{base}/landing"
+    for drop in range(3):
+        part = [r for r in rows if r[4] == drop]
+        if part:
+            append_landing(_frame(spark, part), landing)
+            streamed = streams.stream_city_rollup(spark, landing, f"{base}/work", partitions=3)
+    batch = city.city_rollup(_frame(spark, rows)).drop("rows")
+    assert _canon(streamed.collect()) == _canon(batch.collect())
