@@ -187,3 +187,43 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
     return scored.filter(F.col("baseline_stddev") > 0).withColumn("z_score", z).filter(
         F.abs(F.col("z_score")) > threshold
     )
+
+
+def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, threshold: float = 3.0) -> DataFrame:
+    """Hotel-days whose temperature is far from the other hotels of the city that day.
+
+    A hotel-day's temperature is the mean of its ordinary (non-NULL, non-NaN)
+    values. Each is compared with the other hotels of the same (wthr_date, city):
+    with at least ``min_others`` of them and a positive sample standard deviation,
+    it is listed when it lies more than ``threshold`` deviations from their mean.
+    City-day sums come from a partial aggregate, not a window, so a city-day with
+    very many hotels never sits in one task; they are one row per city-day and
+    are broadcast back to the hotel-days.
+    """
+    t = F.col("avg_tmpr_c")
+    hotel_days = (
+        observations.filter(F.col("id").isNotNull() & t.isNotNull() & ~F.isnan(t))
+        .groupBy("wthr_date", "city", "id")
+        .agg(F.avg(t).alias("temperature"))
+    )
+    sums = hotel_days.groupBy("wthr_date", "city").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("temperature").alias("_s1"),
+        F.sum(F.col("temperature") * F.col("temperature")).alias("_s2"),
+    ).withColumnRenamed("wthr_date", "_date").withColumnRenamed("city", "_city")
+    joined = hotel_days.join(
+        F.broadcast(sums),
+        hotel_days["wthr_date"].eqNullSafe(sums["_date"]) & hotel_days["city"].eqNullSafe(sums["_city"]),
+    )
+    x = F.col("temperature")
+    n = F.col("_c") - 1
+    rest = F.col("_s1") - x
+    mean = rest / n
+    variance = F.greatest(F.lit(0.0), (F.col("_s2") - x * x - rest * rest / n) / (n - 1))
+    scored = joined.filter(n >= min_others).select(
+        "wthr_date", "city", "id", "temperature",
+        mean.alias("others_mean"), F.sqrt(variance).alias("others_stddev"),
+    )
+    z = (F.col("temperature") - F.col("others_mean")) / F.col("others_stddev")
+    return scored.filter(F.col("others_stddev") > 0).withColumn("z_score", z).filter(
+        F.abs(F.col("z_score")) > threshold
+    )

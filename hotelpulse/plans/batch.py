@@ -378,3 +378,8 @@ def monthly_hotel_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-days far from the city's neighbouring days in temperature."""
     return city.city_temperature_anomalies(observations(spark, tables_dir))
+
+
+def hotel_temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel-days far from the other hotels of their city that day."""
+    return city.hotel_temperature_outliers(observations(spark, tables_dir))
