@@ -46,3 +46,18 @@ def test_top_cities_reach_the_series_as_a_bounded_broadcast(spark, tables):
 def test_daily_results_aggregate_partially_before_shuffling(spark, tables):
     plan = _plan(spark, batch.daily_temperatures(spark, tables))
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
+
+
+def test_outliers_use_broadcast_city_day_sums_not_a_window(spark, tables):
+    plan = _plan(spark, batch.hotel_temperature_outliers(spark, tables))
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+
+
+def test_partitioned_write_is_rebalanced(spark, tables):
+    from hotelpulse.operators.quality import dedup_observations
+    from hotelpulse.sources.archive import read_archive
+
+    obs = read_archive(spark, f"{tables}/hotel_weather.parquet")
+    rebalanced = dedup_observations(obs).hint("rebalance", "year", "month", "day")
+    plan = _plan(spark, rebalanced)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
