@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.functions.measures import is_iso_date, is_late, partition_day_key
 from hotelpulse.schema import OBSERVATION_COLUMNS, PARTITION_COLUMNS
+from hotelpulse.sources.archive import rebalanced_by_day
 
 # A Fahrenheit value further than this from 1.8 * C + 32 does not match.
 UNIT_TOLERANCE_F = 0.11
@@ -46,7 +47,7 @@ def dedup_observations(observations: DataFrame) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str) -> None:
     """Write rows as a ``year=/month=/day=`` table with evenly sized files."""
     (
-        rows.hint("rebalance", *PARTITION_COLUMNS)
+        rebalanced_by_day(rows)
         .write.mode("overwrite")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

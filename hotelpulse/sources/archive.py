@@ -81,14 +81,20 @@ def archive_days(spark: SparkSession, path: str, start: str | None = None,
     return partition_days(read_archive(spark, path), start, end)
 
 
-def write_archive(observations: DataFrame, path: str) -> None:
-    """Write observations as a ``year=/month=/day=`` archive.
+def rebalanced_by_day(rows: DataFrame) -> DataFrame:
+    """Rows grouped towards their partition day for a ``year=/month=/day=`` write.
 
     The rebalance hint lets adaptive execution split a heavy day over several
-    tasks and merge light ones, so files come out evenly sized.
+    tasks and merge light ones, so files come out evenly sized and each task
+    writes few days.
     """
+    return rows.hint("rebalance", *PARTITION_COLUMNS)
+
+
+def write_archive(observations: DataFrame, path: str) -> None:
+    """Write observations as a new ``year=/month=/day=`` archive with even files."""
     (
-        observations.hint("rebalance", *PARTITION_COLUMNS)
+        rebalanced_by_day(observations)
         .write.mode("errorifexists")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

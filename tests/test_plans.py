@@ -53,11 +53,10 @@ def test_outliers_use_broadcast_city_day_sums_not_a_window(spark, tables):
     assert "BroadcastHashJoin" in plan and "Window" not in plan
 
 
-def test_partitioned_write_is_rebalanced(spark, tables):
+def test_partitioned_writes_are_rebalanced_by_day(spark, tables):
     from hotelpulse.operators.quality import dedup_observations
-    from hotelpulse.sources.archive import read_archive
+    from hotelpulse.sources.archive import read_archive, rebalanced_by_day
 
     obs = read_archive(spark, f"{tables}/hotel_weather.parquet")
-    rebalanced = dedup_observations(obs).hint("rebalance", "year", "month", "day")
-    plan = _plan(spark, rebalanced)
-    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    plan = _plan(spark, rebalanced_by_day(dedup_observations(obs)))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(year" in plan
