@@ -191,6 +191,8 @@ def daily_row_counts(observations: DataFrame) -> DataFrame:
 def daily_measure(observations: DataFrame, measure: str) -> DataFrame:
     """One temperature measure per (wthr_date, city): 'average', 'max' or 'min'."""
     names = ["average", "max", "min"]
+    if measure not in names:
+        raise ValueError(f"measure must be one of {names}, not {measure!r}")
     return observations.groupBy(*DAY_KEYS).agg(temperature_measures()[names.index(measure)])
 
 
