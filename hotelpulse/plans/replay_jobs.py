@@ -16,6 +16,10 @@ from hotelpulse.tables import table_path
 # State partitions for the small streaming jobs of this module; a cluster
 # deployment sizes them from the expected number of groups instead.
 STATE_PARTITIONS = 8
+# The per-day snapshot flow runs one micro-batch per day; every micro-batch
+# commits one state store per partition and stateful operator, so fewer
+# partitions make each of its many small micro-batches cheaper.
+PER_DAY_STATE_PARTITIONS = 4
 
 
 def replay_and_stream_top_cities(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
@@ -28,7 +32,9 @@ def replay_and_stream_top_cities(spark: SparkSession, tables_dir: str, delay_sec
 
 def running_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "running_snapshots")
-    return flows.running_snapshots(spark, table_path(tables_dir, "hotel_weather"), work, partitions=STATE_PARTITIONS)
+    return flows.running_snapshots(
+        spark, table_path(tables_dir, "hotel_weather"), work, partitions=PER_DAY_STATE_PARTITIONS
+    )
 
 
 def idle_and_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
