@@ -25,3 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             return roots
         above = nearer.select(F.col("node").alias("root"), F.col("root").alias("top"))
         roots = stored(nearer.join(above, "root").select("node", F.col("top").alias("root")), "roots")
+
+
+def group_heads(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``head`` of each group that ``links`` connect among ``nodes``.
+
+    ``nodes`` has ``node`` and an orderable ``first``; the head is the smallest of the group.
+    """
+    roots = connected_components(links)
+    known = stored(nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")), "rooted")
+    heads = stored(known.groupBy("root").agg(F.min("first").alias("head")), "heads")
+    return stored(known.join(heads, "root").select("node", "head"), "groups")

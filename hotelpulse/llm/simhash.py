@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.llm.components import connected_components
+from hotelpulse.llm.components import group_heads
 from hotelpulse.llm.storage import keep_documents, row_key, stored, table
 
 SHINGLE_WORDS = 3
@@ -103,11 +103,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     distinct = stored(rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")
-    roots = connected_components(close_pairs(distinct, max_bits, blocks))
-    rooted = stored(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-                    .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "fingerprint-roots")
-    heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
-    groups = stored(rooted.join(heads, "root").select("fingerprint", "head"), "fingerprint-groups")
+    nodes = distinct.withColumnRenamed("fingerprint", "node")
+    groups = group_heads(nodes, close_pairs(distinct, max_bits, blocks)).withColumnRenamed("node", "fingerprint")
     return rows.join(groups, "fingerprint").select(
         "doc_id", "fingerprint", F.col("head.doc_id").alias("component_id"),
         (F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("row_key") == F.col("head.row_key"))).alias("kept"), "row_key")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 SLICE_CHARS = 1 << 20
 
 
