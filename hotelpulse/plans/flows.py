@@ -19,7 +19,7 @@ from hotelpulse.sources.archive import archive_days, day_partitioned_path, read_
 from hotelpulse.sources.landing import append_landing, replay
 from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.runner import rows_read, run_available, start_foreach, state_partitions
-from hotelpulse.streaming.sinks import LabelledSnapshots, SnapshotPublisher, latest_snapshot
+from hotelpulse.streaming.sinks import LabelledSnapshots, SnapshotPublisher, commit_markers, latest_snapshot
 from hotelpulse.streaming.source import read_landing_stream
 
 
@@ -105,10 +105,10 @@ def idle_and_resume(spark: SparkSession, archive_path: str, work: str, pause_aft
     with state_partitions(spark, partitions):
         replay(spark, archive_path, landing, 0, end=pause_after)
         run_once()
-        before = spark.read.parquet(f"{snapshots}/commits/slot-*").agg(F.max("batch_id")).first()[0]
+        before = commit_markers(spark, snapshots).agg(F.max("batch_id")).first()[0]
         if run_once() != 0:
             raise IdleRestartReadRows("the idle restart read rows")
-        after = spark.read.parquet(f"{snapshots}/commits/slot-*").agg(F.max("batch_id")).first()[0]
+        after = commit_markers(spark, snapshots).agg(F.max("batch_id")).first()[0]
         if after != before:
             raise IdleRestartReadRows("the idle restart published a new result")
         replay(spark, archive_path, landing, 0)
@@ -153,7 +153,7 @@ def standing_query_status(spark: SparkSession, work: str) -> DataFrame:
     """Per standing query: its newest complete snapshot's micro-batch and row count."""
     parts = []
     for name in STANDING_QUERIES:
-        marker = spark.read.parquet(f"{work}/{name}/snapshots/commits/slot-*")
+        marker = commit_markers(spark, f"{work}/{name}/snapshots")
         parts.append(
             marker.orderBy(F.col("batch_id").desc()).limit(1).select(
                 F.lit(name).alias("query"), "batch_id", "rows", "committed_at"

@@ -42,8 +42,11 @@ def start_foreach(result: DataFrame, sink: Callable[[DataFrame, int], None], che
 
 
 def run_available(result: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "complete", timeout_seconds: float | None = 3600) -> StreamingQuery:
-    """Process every file available now, in as many micro-batches as the source allows, then stop."""
+                  output_mode: str = "complete", timeout_seconds: float | None = None) -> StreamingQuery:
+    """Process every file available now, in as many micro-batches as the source allows, then stop.
+
+    There is no time limit unless ``timeout_seconds`` sets one.
+    """
     query = start_foreach(result, sink, checkpoint, output_mode, available_now=True)
     finished = query.awaitTermination(timeout_seconds) if timeout_seconds else query.awaitTermination()
     if finished is False:

@@ -8,10 +8,9 @@ Spark retries after a failure overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +21,6 @@ Transform = Callable[[DataFrame], DataFrame]
 _MARKER_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),
-        T.StructField("slot", T.LongType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("label", T.StringType(), True),
     ]
@@ -32,12 +30,11 @@ _MARKER_SCHEMA = T.StructType(
 class SnapshotPublisher:
     """Writes each micro-batch's full result as a snapshot; readers get the newest.
 
-    Snapshots rotate over ``keep`` slot folders (``slot-<batch_id % keep>``): a
-    new snapshot replaces the one written ``keep`` micro-batches earlier, so the
-    number kept is bounded and no other folder is ever removed. A snapshot counts as
-    complete only once its commit marker (``commits/slot-<n>``, holding the batch
-    id and row count) is written after the data, so a reader never takes a
-    half-written snapshot: it picks the newest marker and checks the row count.
+    Each micro-batch has a folder of its own (``batch-<id>``) and a commit marker
+    (``commits/batch-<id>``), which is written last. A retried micro-batch takes its marker
+    away before it rewrites the data, so readers meanwhile get the snapshot before. Of the
+    snapshots that this publisher wrote, those older than the newest ``keep`` are removed;
+    those of earlier runs are left to the folder's retention rule.
     """
 
     def __init__(self, root: str, keep: int = 3, transform: Transform | None = None):
@@ -47,49 +44,37 @@ class SnapshotPublisher:
         self.keep = keep
         self.transform = transform
         self.label: str | None = None
+        self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         result = self.transform(batch) if self.transform else batch
         spark = result.sparkSession
-        slot = batch_id % self.keep
-        path = f"{self.root}/slot-{slot}"
-        result.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        marker = spark.createDataFrame(
-            [(int(batch_id), int(slot), int(rows), self.label)], _MARKER_SCHEMA
-        ).withColumn("committed_at", F.current_timestamp())
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/slot-{slot}")
+        path, marker = f"{self.root}/batch-{batch_id}", f"{self.root}/commits/batch-{batch_id}"
+        fs.delete_own(spark, marker)
+        counted = Observation()
+        result.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        commit = spark.createDataFrame([(int(batch_id), int(counted.get["rows"]), self.label)], _MARKER_SCHEMA)
+        commit.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(marker)
+        self._written = [b for b in self._written if b != batch_id] + [batch_id]
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs.delete_own(spark, f"{self.root}/commits/batch-{old}")
+            fs.delete_own(spark, f"{self.root}/batch-{old}")
+
 
+def commit_markers(spark: SparkSession, root: str) -> DataFrame:
+    """The markers of the complete snapshots under ``root``: micro-batch, rows, label and time."""
+    return spark.read.parquet(f"{root.rstrip('/')}/commits/batch-*")
 
-def latest_snapshot(spark: SparkSession, root: str, attempts: int = 5) -> DataFrame:
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete snapshot under ``root`` (see :class:`SnapshotPublisher`)."""
     root = root.rstrip("/")
-    last_error: Exception | None = None
-    for attempt in range(attempts):
-        try:
-            newest = (
-                spark.read.parquet(f"{root}/commits/slot-*")
-                .orderBy(F.col("batch_id").desc())
-                .limit(1)
-                .collect()
-            )
-            if not newest:
-                raise FileNotFoundError(f"no complete snapshot under {root}")
-            marker = newest[0]
-            snap = spark.read.parquet(f"{root}/slot-{marker['slot']}").filter(
-                F.col("_batch_id") == marker["batch_id"]
-            )
-            if snap.count() == marker["rows"]:
-                return snap.drop("_batch_id")
-        except Exception as err:
-            last_error = err
-        time.sleep(0.2 * (attempt + 1))
-    raise RuntimeError(f"no consistent snapshot under {root}") from last_error
-
-
-def snapshot_status(spark: SparkSession, root: str) -> DataFrame:
-    """Commit markers of the snapshots kept under ``root``, newest first."""
-    return spark.read.parquet(f"{root.rstrip('/')}/commits/slot-*").orderBy(F.col("batch_id").desc())
+    complete = [p for p in fs.glob_dirs(spark, f"{root}/commits/batch-*") if fs.exists(spark, f"{p}/_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"no complete snapshot under {root}")
+    newest = max(int(p.rstrip("/").rpartition("-")[2]) for p in complete)
+    return spark.read.parquet(f"{root}/batch-{newest}")
 
 
 class LabelledSnapshots:
@@ -150,6 +135,13 @@ class UpsertTable:
         return sorted(r["batch_id"] for r in rows)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()  # used twice, and its state is to be evaluated once
+        try:
+            self._merge(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _merge(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         previous = [v for v in self._committed_versions(spark) if v < batch_id]
         if previous:

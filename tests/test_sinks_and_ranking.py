@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hotelpulse.operators.ranking import with_global_position
-from hotelpulse.streaming.sinks import SnapshotPublisher, UpsertTable, latest_snapshot
+from hotelpulse.streaming.sinks import SnapshotPublisher, UpsertTable, commit_markers, latest_snapshot
 
 
 def test_snapshots_rotate_and_retries_overwrite(spark, scratch):
@@ -16,8 +17,21 @@ def test_snapshots_rotate_and_retries_overwrite(spark, scratch):
         pub(spark.range(batch_id + 1).toDF("v"), batch_id)
     pub(spark.range(5).toDF("v"), 4)
     assert latest_snapshot(spark, root).count() == 5
-    slots = spark.read.parquet(f"{root}/commits/slot-*").select("slot").distinct().count()
-    assert slots == 2
+    assert {r["batch_id"]: r["rows"] for r in commit_markers(spark, root).collect()} == {3: 4, 4: 5}
+
+
+def test_readers_get_the_snapshot_before_while_the_newest_is_rewritten(spark, scratch):
+    root = f"{scratch}/snaps"
+    pub = SnapshotPublisher(root, keep=3)
+    pub(spark.range(1).toDF("v"), 0)
+    pub(spark.range(2).toDF("v"), 1)
+    assert latest_snapshot(spark, root).count() == 2
+    failing = spark.range(2).select(F.raise_error(F.lit("made up")).cast("bigint").alias("v"))
+    with pytest.raises(Exception, match="made up"):
+        pub(failing, 1)
+    assert latest_snapshot(spark, root).count() == 1
+    pub(spark.range(2).toDF("v"), 1)
+    assert latest_snapshot(spark, root).count() == 2
 
 
 def test_upsert_replaces_changed_keys_null_safely_and_is_idempotent(spark, scratch):
