@@ -252,26 +252,26 @@ def append_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_src.append_days(spark, table_path(tables_dir, "hotel_weather"), landing, APPEND_DAYS)
 
 
-def replay_by_day(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
+def replay_by_day(spark: SparkSession, tables_dir: str, delay_seconds: float = 30.0) -> DataFrame:
     """Replay every archive day into a new landing table; rows with their cycle."""
     work = new_work_dir(spark, "replay_by_day")
     landing = f"{work}/landing"
-    cycles = landing_src.replay(
+    landing_src.replay(
         spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds, staging=f"{work}/archive"
     )
-    return landing_src.with_cycles(spark, landing_src.read_landing(spark, landing), cycles)
+    return landing_src.with_cycles(landing_src.read_landing(spark, landing))
 
 
-def replay_day_range(spark: SparkSession, tables_dir: str, delay_seconds: float = 0.0) -> DataFrame:
+def replay_day_range(spark: SparkSession, tables_dir: str, delay_seconds: float = 30.0) -> DataFrame:
     """Replay the archive days 2024-08-01..2024-08-07 into a new landing table."""
     work = new_work_dir(spark, "replay_day_range")
     landing = f"{work}/landing"
     start, end = REPLAY_RANGE
-    cycles = landing_src.replay(
+    landing_src.replay(
         spark, table_path(tables_dir, "hotel_weather"), landing, delay_seconds, start=start, end=end,
         staging=f"{work}/archive",
     )
-    return landing_src.with_cycles(spark, landing_src.read_landing(spark, landing), cycles)
+    return landing_src.with_cycles(landing_src.read_landing(spark, landing))
 
 
 def replay_resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def stream_upsert_daily_temperatures(spark: SparkSession, landing: str, work: st
     return table.read(spark)
 
 
-def stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int = 4) -> DataFrame:
+def stream_ingest(spark: SparkSession, landing: str, work: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Every row of every landing file, each file once, into an exactly-once Parquet table.
 
     The output table lives in ``work`` (never in the landing directory); its

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The 17 declared columns of an observation, in their declared order.
-DECLARED_DDL = (
-    "address string, avg_tmpr_c double, avg_tmpr_f double, city string, "
-    "country string, geoHash string, id string, latitude double, longitude double, "
-    "name string, wthr_date string, wthr_year string, wthr_month string, "
-    "wthr_day string, year string, month string, day string"
-)
-
 DECLARED_SCHEMA = T.StructType(
     [
         T.StructField("address", T.StringType()),

@@ -107,12 +107,17 @@ def is_day_partitioned(spark: SparkSession, path: str) -> bool:
 
 
 def within_days(archive: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Rows whose partition day lies in [start, end] (``yyyy-MM-dd``, inclusive)."""
-    key = F.concat_ws("-", *PARTITION_COLUMNS)
+    """Rows whose partition day lies in [start, end] (``yyyy-MM-dd``, inclusive).
+
+    The columns are compared one by one, so that the range reaches the scan.
+    """
+    year, month, day = (F.col(c) for c in PARTITION_COLUMNS)
     if start is not None:
-        archive = archive.filter(key >= start)
+        y, m, d = start.split("-")
+        archive = archive.filter((year > y) | (year == y) & ((month > m) | (month == m) & (day >= d)))
     if end is not None:
-        archive = archive.filter(key <= end)
+        y, m, d = end.split("-")
+        archive = archive.filter((year < y) | (year == y) & ((month < m) | (month == m) & (day <= d)))
     return archive
 
 
@@ -129,9 +134,3 @@ def day_partitioned_path(spark: SparkSession, path: str, staging: str | None,
         return path
     write_archive(within_days(read_archive(spark, path), start, end), staging)
     return staging
-
-
-def day_partitioned_archive(spark: SparkSession, path: str, staging: str | None,
-                            start: str | None = None, end: str | None = None) -> DataFrame:
-    """The archive read from :func:`day_partitioned_path`."""
-    return read_archive(spark, day_partitioned_path(spark, path, staging, start, end))

@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hotelpulse.schema import DECLARED_SCHEMA
 
 
+class ContradictingType(TypeError):
+    """A file stores a declared column with another type."""
+
+
 def read_declared(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read Parquet files under the declared 17-column schema, never inferring it.
 
     Columns match by name ignoring case (``geohash`` fills ``geoHash``), declared
-    columns a file lacks come back NULL, undeclared ones are dropped, and a stored
-    type that contradicts the declared one fails the read.
+    columns a file lacks come back NULL and undeclared ones are dropped. A stored type
+    that differs from the declared one fails the read, also where Spark could convert it.
     """
+    wrong = drift_of_files(spark, {p: p for p in paths}).filter("stored_type <> declared_type").first()
+    if wrong:
+        raise ContradictingType(f"{wrong['column_name']} is stored as {wrong['stored_type']} and declared as "
+                                f"{wrong['declared_type']} in {wrong['source_table']}")
     return spark.read.schema(DECLARED_SCHEMA).parquet(*paths)
 
 
@@ -66,13 +79,33 @@ def drift_issues(source_table: str, stored: T.StructType,
     return issues
 
 
-def schema_drift_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """One row per schema difference of each named Parquet dataset.
+def stored_schema(uri: str) -> T.StructType:
+    """The schema in a Parquet file's footer."""
+    store, path = FileSystem.from_uri(uri)
+    with store.open_input_file(path) as file:
+        fields = [f for f in pq.read_schema(file) if not f.name.startswith("__index")]
+    return from_arrow_schema(pa.schema(fields))
+
+
+def drift_of_files(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Schema differences that any file of the named datasets has, each listed once.
 
-    Only the footers' schema is consulted, so the cost does not depend on the
-    number of rows.
+    Tasks read the footers, and nothing else of the files.
     """
-    rows: list[tuple] = []
+    def differences(name: str):
+        def of_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for files in batches:
+                found = {issue for uri in files["path"] for issue in drift_issues(name, stored_schema(uri))}
+                yield pd.DataFrame(sorted(found, key=str), columns=DRIFT_REPORT_SCHEMA.names)
+        return of_batches
+
+    found = spark.createDataFrame([], DRIFT_REPORT_SCHEMA)
     for name, path in tables.items():
-        rows.extend(drift_issues(name, spark.read.parquet(path).schema))
-    return spark.createDataFrame(rows, DRIFT_REPORT_SCHEMA)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+        found = found.unionByName(files.mapInPandas(differences(name), DRIFT_REPORT_SCHEMA))
+    return found.distinct()
+
+
+def schema_drift_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """One row per difference between the declared schema and any file of each named dataset."""
+    return drift_of_files(spark, tables)

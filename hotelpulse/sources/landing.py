@@ -10,9 +10,8 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hotelpulse.schema import DECLARED_SCHEMA, OBSERVATION_COLUMNS, PARTITION_COLUMNS
 from hotelpulse.sources import fs
@@ -105,17 +104,13 @@ def replay(
     return copied
 
 
-def with_cycles(spark: SparkSession, landed: DataFrame, cycles: list[tuple[int, Day]]) -> DataFrame:
+def with_cycles(landed: DataFrame) -> DataFrame:
     """Label landed rows with the replay cycle that copied their partition day.
 
-    The cycle table has one row per replayed day, so broadcasting it is bounded
-    by the number of days, not by the data.
+    A replay copies one day per cycle, oldest first, so the cycle is the day's position
+    among all landed days, also when several runs landed them.
     """
-    schema = T.StructType(
-        [T.StructField("cycle", T.LongType(), False)]
-        + [T.StructField(c, T.StringType(), False) for c in PARTITION_COLUMNS]
-    )
-    table = spark.createDataFrame([(c, *day) for c, day in cycles], schema)
-    return landed.join(F.broadcast(table), PARTITION_COLUMNS, "inner").select(
-        *OBSERVATION_COLUMNS, "cycle"
-    )
+    days = landed.select(*PARTITION_COLUMNS).distinct()
+    # one row per day, so the window is short
+    cycles = days.withColumn("cycle", F.row_number().over(Window.orderBy(*PARTITION_COLUMNS)).cast("bigint"))
+    return landed.join(cycles, PARTITION_COLUMNS).select(*OBSERVATION_COLUMNS, "cycle")

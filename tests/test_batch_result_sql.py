@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from inspect import signature
 
 import pytest
 
@@ -25,5 +26,7 @@ def test_matches_result_sql(spark, data_root, name, scale):
         folder = os.path.join(os.path.dirname(data_root), "odd") if not os.path.isdir(folder) else folder
         if not os.path.isdir(folder):
             pytest.skip("no odd-rows table folder next to the scale folders")
-    result = getattr(batch, name)(spark, folder)
+    job = getattr(batch, name)
+    no_pause = {"delay_seconds": 0} if "delay_seconds" in signature(job).parameters else {}
+    result = job(spark, folder, **no_pause)
     assert_same_rows(result, result_sql(name), _tables(folder))

@@ -62,9 +62,9 @@ def test_replay_copies_each_day_once_and_resumes(spark, scratch):
     assert [d for _, d in rest] == [("2024", "01", "03")]
     landed = read_landing(spark, landing)
     assert landed.count() == 10
-    labelled = with_cycles(spark, landed, [(1, ("2024", "01", "01")), (2, ("2024", "01", "02")),
-                                           (3, ("2024", "01", "03"))])
-    assert {r["cycle"] for r in labelled.filter("day = '02'").collect()} == {2}
+    labelled = with_cycles(landed)
+    assert labelled.count() == 10
+    assert {(r["day"], r["cycle"]) for r in labelled.collect()} == {("01", 1), ("02", 2), ("03", 3)}
 
 
 def test_replay_stops_on_a_doubled_day(spark, scratch):
@@ -110,10 +110,26 @@ def test_listed_days_match_the_partition_columns(spark, scratch):
     assert listed_days(spark, archive, start="2024-01-02", end="2024-01-02") == [("2024", "01", "02")]
 
 
-def test_declared_ddl_and_struct_agree(spark):
-    from hotelpulse.schema import DECLARED_DDL
+def test_drift_in_one_of_several_files_is_reported(spark, scratch):
+    from hotelpulse.sources.declared import schema_drift_report
 
-    assert spark.createDataFrame([], DECLARED_DDL).schema == DECLARED_SCHEMA
+    rows, path = edge_observations(spark), f"{scratch}/feed"
+    rows.write.parquet(path)
+    rows.drop("address").withColumn("sensor", F.lit("x")).write.mode("append").parquet(path)
+    found = {(r["column_name"], r["issue"]) for r in schema_drift_report(spark, {"feed": path}).collect()}
+    assert found == {("address", "missing"), ("sensor", "extra")}
+
+
+@pytest.mark.parametrize("stored", ["int", "float", "string"])
+def test_a_contradicting_stored_type_fails_the_declared_read(spark, scratch, stored):
+    from hotelpulse.sources.declared import ContradictingType, read_declared
+
+    rows, path = edge_observations(spark), f"{scratch}/feed"
+    rows.write.parquet(path)
+    assert read_declared(spark, [path]).count() == rows.count()
+    rows.withColumn("avg_tmpr_c", F.lit(None).cast(stored)).write.mode("append").parquet(path)
+    with pytest.raises(ContradictingType, match="avg_tmpr_c"):
+        read_declared(spark, [path])
 
 
 def test_a_leaf_day_directory_keeps_its_partition_strings(spark, scratch):
