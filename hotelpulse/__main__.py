@@ -18,7 +18,7 @@ import argparse
 
 from hotelpulse.plans import batch as batch_jobs
 from hotelpulse.plans.flows import start_standing_queries
-from hotelpulse.session import build_session
+from hotelpulse.session import build_session, new_work_dir
 from hotelpulse.sources.landing import replay
 
 
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
         job(spark, args.tables).write.mode("errorifexists").parquet(args.out)
         return
     if args.command == "replay":
-        for cycle, day in replay(spark, args.archive, args.landing, args.delay, args.start, args.end):
+        for cycle, day in replay(spark, args.archive, args.landing, args.delay, args.start, args.end, staging=new_work_dir(spark, "archive")):
             print(f"cycle {cycle}: {'-'.join(day)}", flush=True)
         return
     queries = start_standing_queries(spark, args.landing, args.work, args.trigger, k=args.k, exact=args.exact,

@@ -7,7 +7,7 @@ not the mean of daily means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotelpulse.functions.measures import DEFAULT_RSD, hotel_count, is_iso_date, temperature_measures
@@ -152,6 +152,11 @@ def city_week_over_week(observations: DataFrame) -> DataFrame:
     )
 
 
+def true_variance(variance: Column, mean: Column) -> Column:
+    """Zero where a variance made from sums is no more than their rounding error."""
+    return F.when(variance > 1e-12 * (mean * mean + 1), variance).otherwise(0.0)
+
+
 def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 15, min_days: int = 7,
                                threshold: float = 3.0) -> DataFrame:
     """City-days whose mean temperature is far from the city's neighbouring days.
@@ -178,7 +183,7 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
     )
     n = F.col("_n")
     baseline_mean = F.col("_s1") / n
-    variance = F.greatest(F.lit(0.0), (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1))
+    variance = true_variance((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), baseline_mean)
     scored = with_sums.filter(n >= min_days).select(
         "city", "wthr_date", "average_temperature",
         baseline_mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_stddev"),
@@ -197,8 +202,7 @@ def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, thr
     with at least ``min_others`` of them and a positive sample standard deviation,
     it is listed when it lies more than ``threshold`` deviations from their mean.
     City-day sums come from a partial aggregate, not a window, so a city-day with
-    very many hotels never sits in one task; they are one row per city-day and
-    are broadcast back to the hotel-days.
+    very many hotels never sits in one task.
     """
     t = F.col("avg_tmpr_c")
     hotel_days = (
@@ -211,14 +215,14 @@ def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, thr
         F.sum(F.col("temperature") * F.col("temperature")).alias("_s2"),
     ).withColumnRenamed("wthr_date", "_date").withColumnRenamed("city", "_city")
     joined = hotel_days.join(
-        F.broadcast(sums),
+        sums,
         hotel_days["wthr_date"].eqNullSafe(sums["_date"]) & hotel_days["city"].eqNullSafe(sums["_city"]),
     )
     x = F.col("temperature")
     n = F.col("_c") - 1
     rest = F.col("_s1") - x
     mean = rest / n
-    variance = F.greatest(F.lit(0.0), (F.col("_s2") - x * x - rest * rest / n) / (n - 1))
+    variance = true_variance((F.col("_s2") - x * x - rest * rest / n) / (n - 1), mean)
     scored = joined.filter(n >= min_others).select(
         "wthr_date", "city", "id", "temperature",
         mean.alias("others_mean"), F.sqrt(variance).alias("others_stddev"),

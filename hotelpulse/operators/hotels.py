@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -57,13 +56,6 @@ def namesake_cities(observations: DataFrame) -> DataFrame:
     )
 
 
-def normal_city_name(name: str | None) -> str | None:
-    """NFC composition, surrounding white space removed, then lower case."""
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().lower()
-
-
 def _normal_city_names_udf():
     """A vectorised normaliser that carries its own code to the Python workers."""
     def normal_names(names: pd.Series) -> pd.Series:

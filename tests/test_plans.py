@@ -48,9 +48,9 @@ def test_daily_results_aggregate_partially_before_shuffling(spark, tables):
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("HashAggregate")
 
 
-def test_outliers_use_broadcast_city_day_sums_not_a_window(spark, tables):
+def test_outliers_use_city_day_sums_not_a_window(spark, tables):
     plan = _plan(spark, batch.hotel_temperature_outliers(spark, tables))
-    assert "BroadcastHashJoin" in plan and "Window" not in plan
+    assert "Join" in plan and "Window" not in plan
 
 
 def test_partitioned_writes_are_rebalanced_by_day(spark, tables):

@@ -31,3 +31,12 @@ def test_one_faulty_hotel_among_its_city_is_an_outlier(spark):
     found = hotel_temperature_outliers(_rows(spark, base + faulty + few)).collect()
     assert [(r["city"], r["id"]) for r in found] == [("Vell", "99")]
     assert found[0]["temperature"] == 31.0 and found[0]["z_score"] > 3
+
+
+def test_equal_comparison_values_never_list_a_row(spark):
+    levels = [0.1 * i for i in range(-150, 400, 11)]
+    days = [f"2024-07-{d:02d}" for d in range(1, 21)]
+    rows = [(d, f"City {t:.1f}", "1", t + 5 if d == days[9] else t) for t in levels for d in days]
+    assert not [r for r in city_temperature_anomalies(_rows(spark, rows)).collect() if r["wthr_date"] == days[9]]
+    rows = [("2024-07-01", f"City {t:.1f}", str(i), t + 5 if i == 0 else t) for t in levels for i in range(9)]
+    assert not [r for r in hotel_temperature_outliers(_rows(spark, rows)).collect() if r["id"] == "0"]
