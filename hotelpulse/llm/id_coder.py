@@ -1,11 +1,15 @@
 """Compression of token ids by context mixing and range coding.
 
-An id is coded as four hexadecimal digits. For each digit three adaptive distributions
-are kept: one that knows only the digits before it, one that also knows the id before, and
-one that knows the two ids before. Their mixture, weighted by how well each has done, drives a
-range coder. Every block of ids starts afresh and carries a checksum, so blocks can be
-decoded alone. Numpy works on many blocks at once, a digit of each at a time. All
-arithmetic is on integers, so any machine decodes what another one wrote.
+Two contexts predict the next id: the last one, and the last two. Each remembers the id that
+followed it before. An id is coded as an event: it is what the longer context says, or what
+the shorter one says, or it is new to both, and then how large it is, for frequent ids are
+small ones. Adaptive distributions of these events, one kept for all ids, one by how sure the
+shorter context is and one by how sure the longer one is, are mixed by how well each has
+done and drive a range coder. What an event leaves open of an id is coded evenly.
+
+Every block of ids starts afresh and carries a checksum, so blocks can be decoded alone.
+Numpy works on many blocks at once, an id of each at a time. All arithmetic is on
+integers, so any machine decodes what another one wrote.
 """
 
 from __future__ import annotations
@@ -20,91 +24,98 @@ LANES = 1024
 MAGIC = b"IDRC"
 HEADER = struct.Struct("<4sII")  # magic, ids, CRC-32 of the ids
 
-SLOTS = 1024  # distributions kept per block and order
+SLOTS = 4096  # predictions kept per block and context
+SURE = 3  # a prediction that was right so many times in a row is as sure as can be
+LONG, SHORT = 0, 1  # events: right predictions; 2 to 18 are ids of 0 to 16 binary digits
+EVENTS = np.arange(20)
 WHOLE = 1 << 14  # a distribution's total
 SCALE = 15  # bits of the coder's total
-DIGITS = np.arange(16)
-#: What a distribution should have said, had it known the digit: cumulated, by digit.
-TARGETS = np.where(DIGITS[:, None] <= DIGITS, WHOLE, 0).astype(np.int32)
+LOW_BITS = np.uint64((1 << 48) - 1)
+#: What a distribution should have said, had it known the event: cumulated, by event.
+TARGETS = np.where(EVENTS[:, None] <= EVENTS, WHOLE, 0).astype(np.int32)
+#: Binary digits of each id.
+WIDTH = np.array([i.bit_length() for i in range(1 << 16)])
 
 
 class Mixture:
-    """The distributions of all blocks that are coded side by side."""
+    """The predictions and distributions of all blocks that are coded side by side."""
 
     def __init__(self, lanes: int):
         self.lanes = np.arange(lanes)
-        self.known = np.tile(((DIGITS + 1) * (WHOLE // 16)).astype(np.int16), (3, lanes * SLOTS, 1))
-        self.seen = np.zeros((3, lanes * SLOTS), np.uint8)
-        self.weights = np.full((lanes * 64, 2), 1024, np.int32)  # of 4096; the third order has the rest
-        self.before = np.zeros((2, lanes), np.uint32)
-        self.id = np.zeros(lanes, np.uint32)
-        self.place = 0
+        self.said = np.full((2, lanes * SLOTS), -1, np.int32)  # by the longer, the shorter context
+        self.sure = np.zeros((2, lanes * SLOTS), np.int8)
+        even = ((EVENTS + 1) * WHOLE // len(EVENTS)).astype(np.int32)
+        self.known = np.tile(even, (lanes * (1 + 2 * (SURE + 1)), 1))
+        self.weights = np.full((lanes, 2), 1365, np.int32)  # of 4096; the third has the rest
+        self.last = np.zeros((2, lanes), np.int64)
 
     def predict(self) -> np.ndarray:
-        """The cumulated chances of the next digit in each lane, in parts of 2 to the power SCALE."""
-        node = (self.id | np.uint32(1 << 4 * self.place)) * np.uint32(0x9E3779B1)
-        last = node ^ (self.before[0] + np.uint32(1)) * np.uint32(0x85EBCA6B)
-        both = last ^ (self.before[1] + np.uint32(1)) * np.uint32(0xC2B2AE35)
-        hashed = np.stack([node, last, both])
-        hashed = (hashed ^ hashed >> np.uint32(15)) * np.uint32(0x27D4EB2F) >> np.uint32(22)
-        self.at = hashed.astype(np.int64) + self.lanes * SLOTS
-        self.now = np.stack([known[at] for known, at in zip(self.known, self.at)]).astype(np.int32)
-        self.visits = np.stack([seen[at] for seen, at in zip(self.seen, self.at)])
-        self.set = self.lanes * 64 + self.place * 16 + np.minimum(self.visits[1], 3) * 4 + np.minimum(self.visits[2], 3)
-        zero, one = self.weights[self.set].T
+        """The cumulated chances of the next events in each lane, in parts of 2 to the power SCALE."""
+        last, before = self.last
+        self.at = np.stack([(last * 40503 + before * 30011 + 7) >> 3, last * 40503 >> 2]) % SLOTS + self.lanes * SLOTS
+        self.ids = np.take_along_axis(self.said, self.at, 1)
+        self.trust = np.take_along_axis(self.sure, self.at, 1)
+        first = self.lanes * (1 + 2 * (SURE + 1))
+        self.rows = np.stack([first, first + 1 + self.trust[0], first + 2 + SURE + self.trust[1]])
+        self.now = self.known[self.rows]
+        zero, one = self.weights.T
         self.mix = np.stack([zero, one, 4096 - zero - one])
-        mixed = (self.now * self.mix[:, :, None]).sum(axis=0, dtype=np.int32) >> 12
-        return (mixed * 2 - (mixed >> 10)) + DIGITS.astype(np.int32) + 1
+        mixed = (self.now[0] * self.mix[0][:, None] + self.now[1] * self.mix[1][:, None] + self.now[2] * self.mix[2][:, None]) >> 12
+        return 2 * mixed - (mixed * len(EVENTS) >> 14) + EVENTS.astype(np.int32) + 1
 
-    def learn(self, digit: np.ndarray) -> None:
-        """Tell every lane which digit it was."""
-        chance = self.now[:, self.lanes, digit] - np.where(digit > 0, self.now[:, self.lanes, digit - 1], 0)
+    def event_of(self, ids: np.ndarray) -> np.ndarray:
+        return np.where(ids == self.ids[0], LONG, np.where(ids == self.ids[1], SHORT, WIDTH[ids] + 2))
+
+    def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
+        """Tell every lane which event and id it was."""
+        chance = self.now[:, self.lanes, event] - np.where(event > 0, self.now[:, self.lanes, event - 1], 0)
         deserved = (chance[:2] << 12) // (chance.sum(axis=0) + 1)
-        self.weights[self.set] += ((deserved - self.mix[:2]) >> 5).T
-        step = np.minimum(self.visits + 1, 5).astype(np.int32)[:, :, None]
-        self.now += (TARGETS[digit] - self.now) >> step
-        for order in range(3):
-            self.known[order, self.at[order]] = self.now[order]
-            self.seen[order, self.at[order]] = np.minimum(self.visits[order] + 1, 5)
-        self.id = self.id << np.uint32(4) | digit.astype(np.uint32)
-        self.place += 1
-        if self.place == 4:
-            self.before[1], self.before[0] = self.before[0], self.id
-            self.id, self.place = np.zeros_like(self.id), 0
+        self.weights += ((deserved - self.mix[:2]) >> 5).T
+        self.known[self.rows] = self.now + ((TARGETS[event] - self.now) >> 5)
+        right = self.ids == ids
+        lanes = np.arange(2)[:, None]
+        self.said[lanes, self.at] = np.where(right | (self.trust > 1), self.ids, ids)
+        self.sure[lanes, self.at] = np.where(right, np.minimum(self.trust + 1, SURE), self.trust >> 1)
+        self.last = np.stack([ids, self.last[0]])
 
 
 def encode_lanes(ids: np.ndarray) -> list[bytes]:
     """Code the rows of ``ids`` (ids below 65536), each for itself."""
     lanes, length = ids.shape
     model, rows = Mixture(lanes), np.arange(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 48) - 1, np.uint64)
-    out, end = np.zeros((lanes, length * 4 + 8), np.uint32), np.zeros(lanes, np.int64)
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, LOW_BITS, np.uint64)
+    out, end = np.zeros((lanes, length * 2 + 8), np.uint32), np.zeros(lanes, np.int64)
 
     def emit(at: np.ndarray) -> None:
         out[at, end[at]] = low[at] >> np.uint64(32)
         end[at] += 1
-        low[at] = low[at] << np.uint64(16) & np.uint64((1 << 48) - 1)
-
-    for column in ids.T:
-        for shift in (12, 8, 4, 0):
-            digit = column >> shift & 15
-            upto = model.predict()
-            below = np.where(digit > 0, upto[rows, digit - 1], 0)
-            part = span >> np.uint64(SCALE)
-            low += part * below.astype(np.uint64)
-            span = part * (upto[rows, digit] - below).astype(np.uint64)
-            over = np.flatnonzero(low >> np.uint64(48))
-            low[over] &= np.uint64((1 << 48) - 1)
-            back = end[over] - 1
-            while len(over):  # carry into what is written already
-                out[over, back] += 1
-                full = out[over, back] > 0xFFFF
-                out[over[full], back[full]] = 0
-                over, back = over[full], back[full] - 1
-            if len(short := np.flatnonzero(span < np.uint64(1 << 32))):
-                emit(short)
-                span[short] <<= np.uint64(16)
-            model.learn(digit)
+        low[at] = low[at] << np.uint64(16) & LOW_BITS
+
+    def narrow(part: np.ndarray, below: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Go on with the ``size`` parts of the span that follow ``below`` parts."""
+        low[:] += part * below.astype(np.uint64)
+        left = part * size.astype(np.uint64)
+        over = np.flatnonzero(low >> np.uint64(48))
+        low[over] &= LOW_BITS
+        back = end[over] - 1
+        while len(over):  # carry into what is written already
+            out[over, back] += 1
+            full = out[over, back] > 0xFFFF
+            out[over[full], back[full]] = 0
+            over, back = over[full], back[full] - 1
+        short = np.flatnonzero(left < np.uint64(1 << 32))
+        emit(short)
+        left[short] <<= np.uint64(16)
+        return left
+
+    for column in np.ascontiguousarray(ids.T):
+        upto = model.predict()
+        event = model.event_of(column)
+        below = np.where(event > 0, upto[rows, event - 1], 0)
+        span = narrow(span >> np.uint64(SCALE), below, upto[rows, event] - below)
+        open_bits = np.maximum(event - 3, 0)  # the leading digit is known
+        span = narrow(span >> open_bits.astype(np.uint64), column & (1 << open_bits) - 1, np.ones(lanes))
+        model.learn(event, column)
     for _ in range(3):
         emit(rows)
     return [o[:e].astype("<u2").tobytes() for o, e in zip(out, end)]
@@ -118,22 +129,31 @@ def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
     for row, data in zip(words, coded):
         row[:len(data) // 2] = np.frombuffer(data, "<u2")
     code, at = words[:, 0] << np.uint64(32) | words[:, 1] << np.uint64(16) | words[:, 2], np.full(lanes, 3)
-    span, ids = np.full(lanes, (1 << 48) - 1, np.uint64), np.zeros((length, lanes), np.int64)
+    span, ids = np.full(lanes, LOW_BITS, np.uint64), np.zeros((length, lanes), np.int64)
+
+    def narrow(part: np.ndarray, below: np.ndarray, size: np.ndarray) -> np.ndarray:
+        code[:] -= part * below.astype(np.uint64)
+        left = part * size.astype(np.uint64)
+        short = np.flatnonzero(left < np.uint64(1 << 32))
+        code[short] = code[short] << np.uint64(16) | words[short, at[short]]
+        at[short] += 1
+        left[short] <<= np.uint64(16)
+        return left
+
     for column in ids:
-        for shift in (12, 8, 4, 0):
-            upto = model.predict()
-            part = span >> np.uint64(SCALE)
-            point = np.minimum(code // part, np.uint64((1 << SCALE) - 1)).astype(np.int32)
-            digit = (upto <= point[:, None]).sum(axis=1)
-            below = np.where(digit > 0, upto[rows, digit - 1], 0)
-            code -= part * below.astype(np.uint64)
-            span = part * (upto[rows, digit] - below).astype(np.uint64)
-            short = np.flatnonzero(span < np.uint64(1 << 32))
-            code[short] = code[short] << np.uint64(16) | words[short, at[short]]
-            span[short] <<= np.uint64(16)
-            at[short] += 1
-            column |= digit << shift
-            model.learn(digit)
+        upto = model.predict()
+        part = span >> np.uint64(SCALE)
+        point = np.minimum(code // part, np.uint64((1 << SCALE) - 1)).astype(np.int32)
+        event = (upto <= point[:, None]).sum(axis=1)
+        below = np.where(event > 0, upto[rows, event - 1], 0)
+        span = narrow(part, below, upto[rows, event] - below)
+        open_bits = np.maximum(event - 3, 0)
+        part = span >> open_bits.astype(np.uint64)
+        rest = np.minimum(code // part, (1 << open_bits).astype(np.uint64) - np.uint64(1))
+        span = narrow(part, rest, np.ones(lanes))
+        new = np.where(event > 2, 1 << open_bits, 0) | rest.astype(np.int64)
+        column[:] = np.where(event == LONG, model.ids[0], np.where(event == SHORT, model.ids[1], new))
+        model.learn(event, column)
     return ids.T
 
 
