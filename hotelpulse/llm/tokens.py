@@ -56,7 +56,7 @@ def cut(word: str) -> int:
         return line
     if line == 0 and word[1:2].isalnum():
         return 1
-    return len(word) - 1 if word[-1:] in (".", ",") and word[-2:-1].isalnum() else 0
+    return len(word) - 1 if word[-1:] in (".", ",") and word[-2:-1].lower().isalnum() else 0
 
 
 class Words(dict):
