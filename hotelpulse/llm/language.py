@@ -29,17 +29,18 @@ UNKNOWN = "und"
 
 
 def subwords(word: str) -> list[int]:
-    """The buckets of a word's letter pairs to quadruples and of the word, its edges marked."""
-    marked = f"<{word}>".lower()
-    parts = {marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)} | {marked}
-    return [crc32(p.encode()) % BUCKETS for p in sorted(parts) if any(c.isalpha() for c in p)]
+    """The buckets of a word's runs of three and four bytes, its edges marked; none without a letter."""
+    if not any(map(str.isalpha, word)):
+        return []
+    marked = f"<{word[:100].lower()}>".encode()
+    return [crc32(marked[i:i + n]) % BUCKETS for n in (3, 4) for i in range(len(marked) - n + 1)]
 
 
 def subword_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = Counter((text or "").split())
     counts = np.zeros(BUCKETS, np.float32)
     for word, n in words.items():
-        np.add.at(counts, subwords(word[:100]), n)
+        np.add.at(counts, subwords(word), n)
     at = np.flatnonzero(counts)
     return at, counts[at]
 
@@ -86,7 +87,7 @@ class LanguageModel:
         per_subword = np.c_[np.ones(len(self.logits)), self.logits].astype(np.float32)
 
         def describe(word: str) -> np.ndarray:
-            return per_subword[subwords(word[:100])].sum(axis=0)
+            return per_subword[subwords(word)].sum(axis=0)
 
         @F.pandas_udf("lang_pred string, score double, trusted boolean")
         def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
