@@ -146,7 +146,10 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     """
     write_warc(pages, path)
     page_id = F.regexp_extract("metadata.fields", "page-id: (-?\\d+)", 1)
-    found = stored(captures(read_warc(pages.sparkSession, path)).select(
+    # the pages themselves aren't needed any more, and what is left is read once
+    slim = F.when(F.col("record_type") == "metadata", F.col("payload"))
+    records = stored(read_warc(pages.sparkSession, path).withColumn("payload", slim), "records")
+    found = stored(captures(records).select(
         F.when(page_id != "", page_id.cast("bigint")).alias("page_id"), F.col("response.record_id").alias("record"),
         F.col("response.record_type").alias("record_type"), F.col("response.refers_to").alias("original"),
         F.col("response.payload_bytes").alias("payload_bytes"), F.col("response.payload_digest").alias("payload_digest")), "captures")
