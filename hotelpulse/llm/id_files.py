@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotelpulse.llm.id_coder import BLOCK_IDS, LANES, decode_blocks, encode_blocks
-from hotelpulse.llm.storage import table
+from hotelpulse.llm.storage import stored, table
 from hotelpulse.llm.tokens import encoder, tokenizer_path
 from hotelpulse.session import new_work_dir
 
@@ -81,7 +81,8 @@ def read_ids(spark, path: str) -> DataFrame:
     # one row for each part, so the window is short
     sizes = files.groupBy("part").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)).alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    # written, so that Spark knows how small it is and needn't move the ids to join it
+    offsets = stored(sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")), "part-offsets")
     return documents.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 
