@@ -47,7 +47,16 @@ class SnapshotPublisher:
         self._written: list[int] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        result = self.transform(batch) if self.transform else batch
+        if not self.transform:
+            self._publish(batch, batch_id)
+            return
+        batch = batch.persist()  # a transform may use it twice, and its state is to be evaluated once
+        try:
+            self._publish(self.transform(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish(self, result: DataFrame, batch_id: int) -> None:
         spark = result.sparkSession
         path, marker = f"{self.root}/batch-{batch_id}", f"{self.root}/commits/batch-{batch_id}"
         fs.delete_own(spark, marker)
