@@ -194,22 +194,18 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
     )
 
 
-def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, threshold: float = 3.0) -> DataFrame:
-    """Hotel-days whose temperature is far from the other hotels of the city that day.
+def ordinary_temperature() -> Column:
+    return F.col("avg_tmpr_c").isNotNull() & ~F.isnan("avg_tmpr_c")
 
-    A hotel-day's temperature is the mean of its ordinary (non-NULL, non-NaN)
-    values. Each is compared with the other hotels of the same (wthr_date, city):
-    with at least ``min_others`` of them and a positive sample standard deviation,
-    it is listed when it lies more than ``threshold`` deviations from their mean.
-    City-day sums come from a partial aggregate, not a window, so a city-day with
-    very many hotels never sits in one task.
+
+def apart_from_others(hotel_days: DataFrame, min_others: int) -> DataFrame:
+    """Beside each hotel-day's ``temperature``, the other hotels of its city that day.
+
+    Adds their number, mean and sample standard deviation (``others_count``,
+    ``others_mean``, ``others_stddev``) and leaves out hotel-days with fewer than
+    ``min_others``. City-day sums come from a partial aggregate, not a window, so a
+    city-day with very many hotels never sits in one task.
     """
-    t = F.col("avg_tmpr_c")
-    hotel_days = (
-        observations.filter(F.col("id").isNotNull() & t.isNotNull() & ~F.isnan(t))
-        .groupBy("wthr_date", "city", "id")
-        .agg(F.avg(t).alias("temperature"))
-    )
     sums = hotel_days.groupBy("wthr_date", "city").agg(
         F.count(F.lit(1)).alias("_c"), F.sum("temperature").alias("_s1"),
         F.sum(F.col("temperature") * F.col("temperature")).alias("_s2"),
@@ -223,11 +219,51 @@ def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, thr
     rest = F.col("_s1") - x
     mean = rest / n
     variance = true_variance((F.col("_s2") - x * x - rest * rest / n) / (n - 1), mean)
-    scored = joined.filter(n >= min_others).select(
+    return joined.filter(n >= min_others).select(
         "wthr_date", "city", "id", "temperature",
-        mean.alias("others_mean"), F.sqrt(variance).alias("others_stddev"),
+        n.alias("others_count"), mean.alias("others_mean"), F.sqrt(variance).alias("others_stddev"),
     )
-    z = (F.col("temperature") - F.col("others_mean")) / F.col("others_stddev")
-    return scored.filter(F.col("others_stddev") > 0).withColumn("z_score", z).filter(
-        F.abs(F.col("z_score")) > threshold
+
+
+def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, threshold: float = 3.0) -> DataFrame:
+    """Hotel-days whose temperature is far from the other hotels of the city that day.
+
+    A hotel-day's temperature is the mean of its ordinary (non-NULL, non-NaN)
+    values. Each is compared with the other hotels of the same (wthr_date, city):
+    with at least ``min_others`` of them and a positive sample standard deviation,
+    it is listed when it lies more than ``threshold`` deviations from their mean.
+    """
+    hotel_days = (
+        observations.filter(F.col("id").isNotNull() & ordinary_temperature())
+        .groupBy("wthr_date", "city", "id")
+        .agg(F.avg("avg_tmpr_c").alias("temperature"))
     )
+    scored = apart_from_others(hotel_days, min_others).drop("others_count").filter(F.col("others_stddev") > 0)
+    z = (F.col("temperature") - F.col("others_mean")) / F.col("others_stddev")
+    return scored.withColumn("z_score", z).filter(F.abs(F.col("z_score")) > threshold)
+
+
+def city_heat_waves(observations: DataFrame, hot_share: float = 0.1, min_days: int = 3) -> DataFrame:
+    """Every run of at least ``min_days`` hot days of a city, to set beside hotel demand.
+
+    A day is hot if at most ``hot_share`` of the city's days, itself included, have a
+    daily mean as high or higher, so each city is measured by its own climate. A day
+    without a finite temperature ends a run. Windows over a city hold one row per day.
+    """
+    t = F.col("avg_tmpr_c")
+    day = F.unix_date(F.try_to_date("wthr_date", "yyyy-MM-dd"))
+    rows = observations.filter(F.col("city").isNotNull() & is_iso_date("wthr_date") & ordinary_temperature()
+                               & (F.abs(t) < float("inf")))
+    days = rows.groupBy("city", "wthr_date").agg(
+        F.sum(t).alias("t_sum"), F.count(t).alias("t_count"), F.max(t).alias("t_max")
+    ).withColumn("day", day).filter(F.col("day").isNotNull()).withColumn("mean", F.round(F.col("t_sum") / F.col("t_count"), 6))
+    city = Window.partitionBy("city")
+    as_hot = F.count(F.lit(1)).over(city.orderBy(F.desc("mean")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    hot = days.withColumn("as_hot", as_hot).withColumn("all_days", F.count(F.lit(1)).over(city)).filter(
+        F.col("as_hot") <= F.col("all_days") * F.lit(hot_share))
+    # consecutive days keep the same distance to their position among the hot days
+    run = F.col("day") - F.row_number().over(city.orderBy("day"))
+    return hot.withColumn("run", run).groupBy("city", "run").agg(
+        F.min("wthr_date").alias("first_date"), F.max("wthr_date").alias("last_date"), F.count(F.lit(1)).alias("days"),
+        (F.sum("t_sum") / F.sum("t_count")).alias("average_temperature"), F.max("t_max").alias("max_temperature"),
+    ).filter(F.col("days") >= min_days).drop("run")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,43 +150,59 @@ def hotel_gap_days(observations: DataFrame) -> DataFrame:
     )
 
 
+def is_month() -> Column:
+    """True where wthr_year and wthr_month name a calendar month."""
+    return F.col("wthr_year").rlike(r"^[0-9]{4}\z") & F.col("wthr_month").rlike(r"^(0[1-9]|1[0-2])\z")
+
+
+def retention_by_month(seen: DataFrame) -> DataFrame:
+    """Per city and month: exact hotels, those of the month before, and those in both.
+
+    ``seen`` has each (wthr_year, wthr_month, city, id) once. A hotel's months and a
+    city's months are compared with the ones before by two windows, which hold no more
+    rows than there are months. NULL is a city of its own and no hotel.
+    """
+    month = F.col("wthr_year").cast("int") * 12 + F.col("wthr_month").cast("int")
+    hotel, city = Window.partitionBy("city", "id").orderBy("_month"), Window.partitionBy("city").orderBy("_month")
+    stayed = F.lag("_month").over(hotel) == F.col("_month") - 1
+    months = seen.withColumn("_month", month).withColumn("_stayed", stayed).groupBy("wthr_year", "wthr_month", "city", "_month").agg(
+        F.count("id").alias("hotels_count"), F.count(F.when(F.col("_stayed"), F.col("id"))).alias("retained_hotels_count"))
+    before = F.when(F.lag("_month").over(city) == F.col("_month") - 1, F.lag("hotels_count").over(city))
+    return months.select("wthr_year", "wthr_month", "city", "hotels_count",
+                         F.coalesce(before, F.lit(0)).alias("previous_hotels_count"), "retained_hotels_count")
+
+
 def monthly_hotel_retention(observations: DataFrame) -> DataFrame:
     """Per city and month: hotels, hotels of the month before, and those in both.
 
-    The month is wthr_year-wthr_month (rows with either part NULL are left out);
-    cities as stored, NULL a group. Each side is first reduced to distinct
-    (city, month, id), so the join matches at most one row per key and side.
+    The month is wthr_year-wthr_month (rows where these name no month are left out);
+    cities as stored, NULL a group. The observations are read and shuffled once.
     """
-    month = F.concat_ws("-", "wthr_year", "wthr_month")
-    seen = (
-        observations.filter(F.col("wthr_year").isNotNull() & F.col("wthr_month").isNotNull()
-                            & F.col("id").isNotNull())
-        .select("city", month.alias("month"), "id")
-        .distinct()
-    )
-    next_month = F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1),
-                               "yyyy-MM")
-    carried = seen.select(F.col("city").alias("_city"), next_month.alias("_month"), F.col("id").alias("_id"))
-    joined = seen.join(
-        carried,
-        seen["city"].eqNullSafe(carried["_city"]) & (seen["month"] == carried["_month"]) & (seen["id"] == carried["_id"]),
-        "left",
-    )
-    per_month = joined.groupBy("city", "month").agg(
-        F.count(F.lit(1)).alias("hotels"), F.count("_id").alias("retained_hotels")
-    )
-    previous = per_month.select(
-        F.col("city").alias("_pcity"),
-        F.date_format(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd"), 1),
-                      "yyyy-MM").alias("_pmonth"),
-        F.col("hotels").alias("previous_hotels"),
-    )
-    return per_month.join(
-        previous,
-        per_month["city"].eqNullSafe(previous["_pcity"]) & (per_month["month"] == previous["_pmonth"]),
-        "left",
-    ).select(
-        "city", "month", "hotels",
-        F.coalesce(F.col("previous_hotels"), F.lit(0)).alias("previous_hotels"),
-        "retained_hotels",
-    )
+    seen = observations.filter(is_month() & F.col("id").isNotNull()).select("wthr_year", "wthr_month", "city", "id").distinct()
+    return retention_by_month(seen).select(
+        "city", F.concat_ws("-", "wthr_year", "wthr_month").alias("month"), F.col("hotels_count").alias("hotels"),
+        F.col("previous_hotels_count").alias("previous_hotels"), F.col("retained_hotels_count").alias("retained_hotels"))
+
+
+def hotel_registry(observations: DataFrame) -> DataFrame:
+    """The master record of every hotel, each detail at its latest known value.
+
+    Name, address, city and country are each taken from the newest day that has one, and
+    the position with its geohash from the newest row that has both coordinates. Of
+    several values of a day the smallest is taken. Rows without a yyyy-MM-dd day count
+    as the oldest, and rows without an id are left out.
+    """
+    iso_day = F.when(is_iso_date("wthr_date"), F.col("wthr_date"))
+    age = F.coalesce(-F.regexp_replace(iso_day, "-", "").cast("int"), F.lit(1)).alias("age")  # newest first
+
+    def latest(column: str) -> Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct(age, F.col(column).alias("value"))))["value"].alias(column)
+
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    place = F.struct(age, "latitude", "longitude", F.col("geoHash").isNull().alias("unnamed"), "geoHash")
+    details = ["name", "address", "city", "country"]
+    return observations.filter(F.col("id") != "").groupBy("id").agg(
+        *[latest(c) for c in details], F.min(F.when(located, place)).alias("place"),
+        F.min(iso_day).alias("first_date"), F.max(iso_day).alias("last_date"),
+    ).select("id", *details, "place.latitude", "place.longitude", "place.geoHash", "first_date", "last_date")
+

@@ -383,3 +383,13 @@ def city_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFram
 def hotel_temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel-days far from the other hotels of their city that day."""
     return city.hotel_temperature_outliers(observations(spark, tables_dir))
+
+
+def city_heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of unusually hot days of every city."""
+    return city.city_heat_waves(observations(spark, tables_dir))
+
+
+def hotel_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current master record of every hotel, from both producers."""
+    return hotels.hotel_registry(observations(spark, tables_dir).unionByName(drift_observations(spark, tables_dir)))

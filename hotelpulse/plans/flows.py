@@ -35,10 +35,10 @@ def replay_and_stream_top_cities(spark: SparkSession, archive_path: str, work: s
     """
     landing = f"{work}/landing"
     fs.mkdirs(spark, landing)
-    publisher = SnapshotPublisher(f"{work}/snapshots", keep=3)
     result = agg.running_top_cities(read_landing_stream(spark, landing), k=k, exact=exact)
+    publisher = SnapshotPublisher(f"{work}/snapshots", keep=3, transform=result.finish)
     with state_partitions(spark, partitions):
-        query = start_foreach(result, publisher, f"{work}/checkpoint", processing_time=trigger)
+        query = start_foreach(result.state, publisher, f"{work}/checkpoint", processing_time=trigger)
     try:
         replay(spark, archive_path, landing, delay_seconds, staging=f"{work}/archive")
         query.processAllAvailable()
@@ -58,15 +58,15 @@ def running_snapshots(spark: SparkSession, archive_path: str, work: str, partiti
     """
     landing = f"{work}/landing"
     fs.mkdirs(spark, landing)
-    snaps = LabelledSnapshots(f"{work}/snapshots", label_column="drop_key")
-    result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True).drop("grain")
+    result = agg.running_daily_results(read_landing_stream(spark, landing))
+    snaps = LabelledSnapshots(f"{work}/snapshots", lambda hotels: result.finish(hotels).drop("rows"), "drop_key")
     source = day_partitioned_path(spark, archive_path, f"{work}/archive")
     archive = read_archive(spark, source)
     with state_partitions(spark, partitions):
         for day in archive_days(spark, source):
             append_landing(select_day(archive, *day), landing)
             snaps.label = "-".join(day)
-            run_available(result, snaps, f"{work}/checkpoint")
+            run_available(result.state, snaps, f"{work}/checkpoint")
     return snaps.read_all(spark)
 
 
@@ -134,16 +134,16 @@ def start_standing_queries(spark: SparkSession, landing: str, work: str, trigger
     """
     stream = read_landing_stream(spark, landing, max_files_per_trigger)
     results = {
-        "daily_hotel_counts": agg.running_daily_hotel_counts(stream, exact=exact),
-        "daily_temperatures": agg.running_daily_temperatures(stream),
+        "daily_hotel_counts": agg.Running(agg.running_daily_hotel_counts(stream, exact=exact)),
+        "daily_temperatures": agg.Running(agg.running_daily_temperatures(stream)),
         "top_cities": agg.running_top_cities(stream, k=k, exact=exact),
     }
     started = {}
     with state_partitions(spark, partitions):
         for name in STANDING_QUERIES:
-            publisher = SnapshotPublisher(f"{work}/{name}/snapshots", keep=3)
+            publisher = SnapshotPublisher(f"{work}/{name}/snapshots", keep=3, transform=results[name].finish)
             started[name] = start_foreach(
-                results[name], publisher, f"{work}/{name}/checkpoint", query_name=name,
+                results[name].state, publisher, f"{work}/{name}/checkpoint", query_name=name,
                 available_now=trigger is None, processing_time=trigger,
             )
     return started

@@ -21,11 +21,10 @@ from hotelpulse.streaming.source import read_landing_stream
 
 
 
-def _publish(spark: SparkSession, result: DataFrame, work: str, transform=None, partitions: int | None = None,
-             output_mode: str = "complete") -> DataFrame:
+def _publish(spark: SparkSession, result: DataFrame, work: str, transform=None, partitions: int | None = None) -> DataFrame:
     publisher = SnapshotPublisher(f"{work}/snapshots", keep=3, transform=transform)
     with state_partitions(spark, partitions):
-        run_available(result, publisher, f"{work}/checkpoint", output_mode)
+        run_available(result, publisher, f"{work}/checkpoint")
     return latest_snapshot(spark, f"{work}/snapshots")
 
 
@@ -47,21 +46,22 @@ def stream_top_cities(spark: SparkSession, landing: str, work: str, k: int = 10,
                       partitions: int | None = None) -> DataFrame:
     """The running top k cities; with ``exact`` the snapshot carries a rank column."""
     result = agg.running_top_cities(read_landing_stream(spark, landing), k=k, exact=exact)
-    transform = ranked_top(hotels_first_order(CITY_KEYS)) if exact else None
-    snap = _publish(spark, result, work, transform=transform, partitions=partitions)
+    number = ranked_top(hotels_first_order(CITY_KEYS))
+    transform = (lambda hotels: number(result.finish(hotels))) if exact else None
+    snap = _publish(spark, result.state, work, transform, partitions)
     return snap.orderBy("rank") if exact else snap.orderBy(*hotels_first_order(CITY_KEYS))
 
 
 def stream_city_summary(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running exact distinct hotels and all-time temperatures for every city."""
     result = agg.running_city_summary(read_landing_stream(spark, landing), exact=True)
-    return _publish(spark, result, work, partitions=partitions)
+    return _publish(spark, result.state, work, result.finish, partitions)
 
 
 def stream_city_rollup(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running results per city and day and per city, from one streaming query."""
     result = agg.running_rollup(read_landing_stream(spark, landing), exact=True)
-    return _publish(spark, result, work, partitions=partitions)
+    return _publish(spark, result.state, work, result.finish, partitions)
 
 
 def daily_series_of_top(k: int):
@@ -87,7 +87,9 @@ def stream_top_city_daily_series(spark: SparkSession, landing: str, work: str, k
                                  partitions: int | None = None) -> DataFrame:
     """Running daily series of the k biggest cities, both grains from one stream."""
     result = agg.running_rollup(read_landing_stream(spark, landing), exact=exact)
-    return _publish(spark, result, work, transform=daily_series_of_top(k), partitions=partitions)
+    series = daily_series_of_top(k)
+    transform = (lambda hotels: series(result.finish(hotels))) if exact else series
+    return _publish(spark, result.state, work, transform, partitions)
 
 
 def stream_upsert_daily_temperatures(spark: SparkSession, landing: str, work: str,
@@ -136,14 +138,14 @@ def stream_late_rows_by_drop(spark: SparkSession, landing: str, work: str,
 
 def stream_daily_results(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running exact hotels, rows and temperature measures per city and day."""
-    result = agg.running_grains(read_landing_stream(spark, landing), [agg.DAY_GRAIN], exact=True, with_rows=True)
-    return _publish(spark, result, work, partitions=partitions).drop("grain")
+    result = agg.running_daily_results(read_landing_stream(spark, landing))
+    return _publish(spark, result.state, work, result.finish, partitions)
 
 
 def stream_hotel_coverage(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running per-hotel coverage, to see hotels that stop reporting."""
     result = agg.running_hotel_coverage(read_landing_stream(spark, landing))
-    return _publish(spark, result, work, partitions=partitions)
+    return _publish(spark, result.state, work, result.finish, partitions)
 
 
 def stream_city_name_variants(spark: SparkSession, landing: str, work: str,
@@ -157,3 +159,17 @@ def stream_city_name_variants(spark: SparkSession, landing: str, work: str,
 
     result = city_name_counts(read_landing_stream(spark, landing))
     return _publish(spark, result, work, transform=variants_of_names, partitions=partitions)
+
+
+def stream_monthly_hotel_retention(spark: SparkSession, landing: str, work: str,
+                                   partitions: int | None = None) -> DataFrame:
+    """Running hotels per city and month, of the month before and in both."""
+    result = agg.running_monthly_retention(read_landing_stream(spark, landing))
+    return _publish(spark, result.state, work, result.finish, partitions)
+
+
+def stream_temperature_outliers(spark: SparkSession, landing: str, work: str,
+                                partitions: int | None = None) -> DataFrame:
+    """The current list of hotel-days that stand apart from their city, to find faulty stations."""
+    result = agg.running_temperature_outliers(read_landing_stream(spark, landing))
+    return _publish(spark, result.state, work, result.finish, partitions)

@@ -5,28 +5,33 @@ row revises its own day whenever it arrives. Because results are sorted or cover
 all groups, they run in ``complete`` output mode (the daily temperatures can also
 run in ``update`` mode, emitting only the groups a micro-batch changed).
 
-Exact distinct hotel counts cannot keep a set of ids per group: a hot city would
-put millions of ids in one state row. Instead a streaming de-duplication keeps
-one state entry per (group, id), hash-partitioned over all state partitions,
-and only ids seen for the first time reach the count. The raw rows are
-aggregated beside them for the temperature measures; both meet in one
-aggregation through a union, so each running result is one streaming query.
+Exact results need each hotel once per group. Their state is one small row per
+group and hotel, spread over all state partitions by both, so a hot city never
+sits in one of them. The result of a micro-batch is then an ordinary aggregation
+of that state, which the snapshot's writer runs: a :class:`Running` holds both
+parts. Every file is read once, and several results can follow from one state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.functions.measures import DEFAULT_RSD, temperature_measures
+from hotelpulse.functions.measures import DEFAULT_RSD, is_iso_date, is_late, partition_day_key, temperature_measures
+from hotelpulse.operators.city import apart_from_others, ordinary_temperature
+from hotelpulse.operators.hotels import is_month, retention_by_month
 from hotelpulse.operators.ranking import hotels_first_order
 from hotelpulse.schema import CITY_KEYS, DAY_KEYS
 
-# Grains of the two-level results: the grain name and its grouping keys.
-DAY_GRAIN = ("day", ["wthr_date", "city"])
-CITY_GRAIN = ("city", ["city"])
+
+class Running(NamedTuple):
+    """What a stream keeps, and how the result follows from it after each micro-batch."""
+
+    state: DataFrame
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
 
 def running_daily_temperatures(stream: DataFrame) -> DataFrame:
@@ -34,9 +39,29 @@ def running_daily_temperatures(stream: DataFrame) -> DataFrame:
     return stream.groupBy(*DAY_KEYS).agg(*temperature_measures())
 
 
-def _first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each (keys, id) once: later copies of a hotel in a group are dropped."""
-    return stream.select(*keys, "id").dropDuplicates([*keys, "id"])
+def hotel_groups(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and hotel: rows, and what the temperature measures are made of."""
+    t = F.col("avg_tmpr_c")
+    return stream.groupBy(*keys, "id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(t).alias("t_sum"), F.count(t).alias("t_count"),
+        F.max(t).alias("t_max"), F.min(t).alias("t_min"),
+    )
+
+
+def group_results(hotels: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact hotels, rows and temperature measures per group, from :func:`hotel_groups`.
+
+    ``keys`` may be coarser than those of ``hotels``.
+    """
+    by_hotel = hotels.groupBy(*keys, "id").agg(
+        F.sum("rows").alias("rows"), F.sum("t_sum").alias("t_sum"), F.sum("t_count").alias("t_count"),
+        F.max("t_max").alias("t_max"), F.min("t_min").alias("t_min"),
+    )
+    return by_hotel.groupBy(*keys).agg(
+        F.count("id").alias("hotels_count"), F.sum("rows").alias("rows"),
+        F.try_divide(F.sum("t_sum"), F.sum("t_count")).alias("average_temperature"),
+        F.max("t_max").alias("max_temperature"), F.min("t_min").alias("min_temperature"),
+    )
 
 
 def running_daily_hotel_counts(stream: DataFrame, exact: bool = False, rsd: float = DEFAULT_RSD,
@@ -47,114 +72,106 @@ def running_daily_hotel_counts(stream: DataFrame, exact: bool = False, rsd: floa
     skips the global sort (a range shuffle per micro-batch) unless ``sort``.
     """
     if exact:
-        counts = _first_sightings(stream, DAY_KEYS).groupBy(*DAY_KEYS).agg(
-            F.count("id").alias("hotels_count")
-        )
+        seen = stream.select(*DAY_KEYS, "id").dropDuplicates([*DAY_KEYS, "id"])
+        counts = seen.groupBy(*DAY_KEYS).agg(F.count("id").alias("hotels_count"))
     else:
         counts = stream.groupBy(*DAY_KEYS).agg(F.approx_count_distinct("id", rsd).alias("hotels_count"))
     return counts.orderBy(*hotels_first_order(DAY_KEYS)) if sort else counts
 
 
-def running_grains(stream: DataFrame, grains: Sequence[tuple[str, list[str]]], exact: bool = True,
-                   rsd: float = DEFAULT_RSD, with_rows: bool = False) -> DataFrame:
-    """Hotel counts and temperature measures at one or more grains, one query.
-
-    Output columns: grain, wthr_date (NULL at the city grain), city,
-    hotels_count, [rows,] average_temperature, max_temperature, min_temperature.
-    Raw rows are expanded once per grain (a narrow step before the partial
-    aggregate); with ``exact`` each grain adds a de-duplicated branch of
-    first sightings that alone carries the ids.
-    """
-    def placed(df: DataFrame, grain: str, keys: list[str]) -> DataFrame:
-        date = F.col("wthr_date") if "wthr_date" in keys else F.lit(None).cast("string")
-        return df.withColumn("grain", F.lit(grain)).withColumn("wthr_date", date)
-
-    day_grains = [g for g, keys in grains if "wthr_date" in keys]
-    if len(grains) == 1:
-        grain_column = F.lit(grains[0][0])
-    else:
-        grain_column = F.explode(F.array(*[F.lit(g) for g, _ in grains]))
-    obs = stream.select("wthr_date", "city", "id", "avg_tmpr_c").withColumn("grain", grain_column)
-    obs = obs.withColumn(
-        "wthr_date", F.when(F.col("grain").isin(day_grains), F.col("wthr_date")) if day_grains
-        else F.lit(None).cast("string")
-    )
-    if exact:
-        obs = obs.withColumn("hid", F.lit(None).cast("string")).withColumn("_obs", F.lit(1))
-        parts = [obs.select("grain", "wthr_date", "city", "hid", "avg_tmpr_c", "_obs")]
-        for grain, keys in grains:
-            seen = placed(_first_sightings(stream, keys), grain, keys)
-            parts.append(seen.select(
-                "grain", "wthr_date", "city", F.col("id").alias("hid"),
-                F.lit(None).cast("double").alias("avg_tmpr_c"), F.lit(0).alias("_obs"),
-            ))
-        unioned = parts[0]
-        for p in parts[1:]:
-            unioned = unioned.unionByName(p)
-        hotels = F.count("hid").alias("hotels_count")
-        rows = F.sum("_obs").cast("bigint").alias("rows")
-        source = unioned
-    else:
-        hotels = F.approx_count_distinct("id", rsd).alias("hotels_count")
-        rows = F.count(F.lit(1)).alias("rows")
-        source = obs
-    measures = [hotels] + ([rows] if with_rows else []) + temperature_measures()
-    return source.groupBy("grain", "wthr_date", "city").agg(*measures)
-
-
-def running_city_summary(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
+def running_city_summary(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> Running:
     """Distinct hotels and all-time temperature measures per city, kept current."""
-    return running_grains(stream, [CITY_GRAIN], exact, rsd).select(
-        "city", "hotels_count", "average_temperature", "max_temperature", "min_temperature"
-    )
+    if exact:
+        return Running(hotel_groups(stream, CITY_KEYS), lambda hotels: group_results(hotels, CITY_KEYS).drop("rows"))
+    return Running(stream.groupBy(*CITY_KEYS).agg(
+        F.approx_count_distinct("id", rsd).alias("hotels_count"), *temperature_measures()))
 
 
-def running_top_cities(stream: DataFrame, k: int = 10, exact: bool = False, rsd: float = DEFAULT_RSD) -> DataFrame:
+def running_top_cities(stream: DataFrame, k: int = 10, exact: bool = False, rsd: float = DEFAULT_RSD) -> Running:
     """The k cities with the most distinct hotels; every city stays in state.
 
     The limit sits above the state, so a city outside the top k keeps its
     running counts and can enter the list later.
     """
-    return running_city_summary(stream, exact, rsd).orderBy(*hotels_first_order(CITY_KEYS)).limit(k)
+    state, finish = running_city_summary(stream, exact, rsd)
+
+    def top(cities: DataFrame) -> DataFrame:
+        return cities.orderBy(*hotels_first_order(CITY_KEYS)).limit(k)
+
+    return Running(state, lambda hotels: top(finish(hotels))) if finish else Running(top(state))
+
+
+def running_rollup(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> Running:
+    """Per (wthr_date, city) and per city over all days, from one streaming query.
+
+    Output columns: grain (``day`` or ``city``), wthr_date (NULL at the city grain),
+    city, hotels_count, average_temperature, max_temperature, min_temperature. Exact
+    results of both grains follow from the same state; for estimates each row counts
+    once for its day and once for its city.
+    """
+    if exact:
+        def both(hotels: DataFrame) -> DataFrame:
+            days, cities = group_results(hotels, DAY_KEYS), group_results(hotels, CITY_KEYS)
+            days = days.select(F.lit("day").alias("grain"), "*")
+            cities = cities.select(F.lit("city").alias("grain"), F.lit(None).cast("string").alias("wthr_date"), "*")
+            return days.unionByName(cities).drop("rows")
 
+        return Running(hotel_groups(stream, DAY_KEYS), both)
+    placed = stream.select("wthr_date", "city", "id", "avg_tmpr_c", F.explode(F.array(F.lit("day"), F.lit("city"))).alias("grain"))
+    placed = placed.withColumn("wthr_date", F.when(F.col("grain") == "day", F.col("wthr_date")))
+    return Running(placed.groupBy("grain", *DAY_KEYS).agg(
+        F.approx_count_distinct("id", rsd).alias("hotels_count"), *temperature_measures()))
 
-def running_rollup(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Per (wthr_date, city) and per city over all days, from one streaming query."""
-    return running_grains(stream, [DAY_GRAIN, CITY_GRAIN], exact, rsd)
+
+def running_daily_results(stream: DataFrame) -> Running:
+    """Exact hotels, rows and temperature measures per (wthr_date, city), kept current."""
+    return Running(hotel_groups(stream, DAY_KEYS), lambda hotels: group_results(hotels, DAY_KEYS))
 
 
 def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
     """Rows and late rows per arriving partition day, kept current."""
-    from hotelpulse.functions.measures import is_late, partition_day_key
-
     return stream.groupBy(partition_day_key().alias("drop_key")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(is_late(), F.lit(1))).alias("late_rows")
     )
 
 
-def running_hotel_coverage(stream: DataFrame) -> DataFrame:
-    """Per hotel id: rows, distinct days reported, first and last yyyy-MM-dd day.
+def running_hotel_coverage(stream: DataFrame) -> Running:
+    """Per hotel id: rows, distinct days reported, first and last yyyy-MM-dd day."""
+    def coverage(hotel_days: DataFrame) -> DataFrame:
+        iso_day = F.when(is_iso_date("wthr_date"), F.col("wthr_date"))
+        return hotel_days.groupBy("id").agg(
+            F.sum("rows").alias("rows"), F.count("wthr_date").alias("days"),
+            F.min(iso_day).alias("first_date"), F.max(iso_day).alias("last_date"),
+        )
 
-    Days are counted from first sightings of (id, wthr_date), kept in
-    de-duplication state; rows and the first and last day come from the raw rows.
-    """
-    from hotelpulse.functions.measures import is_iso_date
+    days = stream.filter(F.col("id").isNotNull()).groupBy("id", "wthr_date").agg(F.count(F.lit(1)).alias("rows"))
+    return Running(days, coverage)
 
-    keyed = stream.filter(F.col("id").isNotNull())
-    raw = keyed.select(
-        "id", F.lit(1).alias("_obs"), F.when(is_iso_date("wthr_date"), F.col("wthr_date")).alias("_iso"),
-        F.lit(None).cast("string").alias("_day"),
-    )
-    seen = (
-        keyed.filter(F.col("wthr_date").isNotNull())
-        .select("id", "wthr_date")
-        .dropDuplicates(["id", "wthr_date"])
-        .select("id", F.lit(0).alias("_obs"), F.lit(None).cast("string").alias("_iso"),
-                F.col("wthr_date").alias("_day"))
-    )
-    return raw.unionByName(seen).groupBy("id").agg(
-        F.sum("_obs").cast("bigint").alias("rows"),
-        F.count("_day").alias("days"),
-        F.min("_iso").alias("first_date"),
-        F.max("_iso").alias("last_date"),
-    )
+
+def running_monthly_retention(stream: DataFrame) -> Running:
+    """Per city and month: exact hotels, those of the month before, and those in both."""
+    months = stream.filter(is_month()).groupBy("wthr_year", "wthr_month", "city", "id").agg(F.count(F.lit(1)).alias("rows"))
+    return Running(months, retention_by_month)
+
+
+def running_temperature_outliers(stream: DataFrame, min_others: int = 5, threshold: float = 3.0,
+                                 margin: float = 1e-6) -> Running:
+    """Hotel-days whose temperature stands apart from the other hotels of the city that day.
+
+    Every hotel of a city-day is compared anew after each micro-batch, so a hotel-day
+    leaves the list when later rows bring it back to the others. Deviations below
+    ``margin`` count as none. Rows without a day, a city, an id or a finite temperature
+    are left out.
+    """
+    known = F.col("wthr_date").isNotNull() & F.col("city").isNotNull() & (F.col("id") != "")
+    finite = stream.filter(known & ordinary_temperature() & (F.abs("avg_tmpr_c") < float("inf")))
+    means = finite.groupBy(*DAY_KEYS, "id").agg(F.avg("avg_tmpr_c").alias("temperature"))
+
+    def outliers(hotel_days: DataFrame) -> DataFrame:
+        distance = F.abs(F.col("temperature") - F.col("others_mean"))
+        far = (F.col("others_stddev") >= margin) & (distance > threshold * F.col("others_stddev") + margin)
+        return apart_from_others(hotel_days, min_others).filter(far).select(
+            *DAY_KEYS, "id", F.col("temperature").alias("average_temperature"), "others_count",
+            F.col("others_mean").alias("others_average"), F.col("others_stddev").alias("others_deviation"))
+
+    return Running(means, outliers)

@@ -1,27 +1,38 @@
-"""Streaming plans: exact counts de-duplicate per (group, id) and aggregate partially
-before the state store, rather than keeping a set of ids per group."""
+"""Streaming plans: exact results read every file once and keep one state row per group
+and hotel, with no set of ids in any of them."""
 
 from __future__ import annotations
 
+import pytest
+
 from hotelpulse.sources.landing import append_landing
 from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.source import read_landing_stream
 from tests.fixture_rows import edge_observations
 
+EXACT_RESULTS = {
+    "summary": agg.running_city_summary,
+    "rollup": agg.running_rollup,
+    "daily": agg.running_daily_results,
+    "coverage": agg.running_hotel_coverage,
+    "retention": agg.running_monthly_retention,
+    "outliers": agg.running_temperature_outliers,
+}
+
 
-def test_exact_city_summary_plan(spark, scratch, capsys):
+@pytest.mark.parametrize("name", EXACT_RESULTS)
+def test_exact_results_read_the_files_once(spark, scratch, capsys, name):
     landing = f"{scratch}/landing"
     append_landing(edge_observations(spark), landing)
-    result = agg.running_city_summary(read_landing_stream(spark, landing), exact=True)
+    state = EXACT_RESULTS[name](read_landing_stream(spark, landing)).state
     query = (
-        result.writeStream.outputMode("complete").format("memory").queryName("plan_probe")
+        state.writeStream.outputMode("complete").format("memory").queryName(f"plan_probe_{name}")
         .option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     capsys.readouterr()
     query.explain()
     plan = capsys.readouterr().out
-    assert "StreamingDeduplicate" in plan
+    assert plan.count("FileScan") + plan.count("BatchScan") == 1
     assert "collect_set" not in plan
     assert plan.rindex("StateStoreRestore") < plan.rindex("HashAggregate")
-    assert spark.table("plan_probe").count() == 4
