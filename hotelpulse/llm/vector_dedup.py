@@ -84,28 +84,44 @@ def usable(embedding: np.ndarray | None) -> bool:
     return embedding is not None and len(embedding) > 0 and bool(np.isfinite(v := np.asarray(embedding, float)).all() and v.any())
 
 
-def hashed_vectors(vectors: DataFrame, min_cosine: float, recall: float) -> DataFrame:
-    """``row``, the unit ``vector`` as bytes, its ``dims`` and its bucket ``keys``.
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """``row``, ``vec_id``, ``dims`` and the ``vector`` of length 1 as bytes, null if it can't have links."""
+
+    def scaled(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            units = []
+            for v in rows.pop("embedding"):
+                if not usable(v):
+                    units.append(None)
+                    continue
+                unit = np.asarray(v, float)
+                unit = unit / np.abs(unit).max()  # squares of very small or large numbers would be lost
+                units.append((unit / np.linalg.norm(unit)).tobytes())
+            yield rows.assign(dims=[len(u) // 8 if u else 0 for u in units], vector=units)
+
+    rows = vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", "embedding")
+    return rows.mapInPandas(scaled, "row bigint, vec_id bigint, dims int, vector binary")
+
+
+def hashed_vectors(distinct: DataFrame, min_cosine: float, recall: float) -> DataFrame:
+    """Add the bucket ``keys`` of each ``vector``.
 
     With more vectors more rotations name a bucket, so that buckets don't fill up.
     """
-    total = max(vectors.count(), 2)
+    total = max(distinct.count(), 2)
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         needed: dict[int, tuple[int, int]] = {}
         for rows in batches:
-            rows = rows[[usable(v) for v in rows["embedding"]]]
-            for dims, same in rows.groupby(rows["embedding"].map(len)):
+            for dims, same in rows.groupby("dims"):
                 if dims not in needed:
                     hashes = max(1, round(log(total) / log(2 << max(1, (dims - 1).bit_length()))))
                     needed[dims] = tables_needed(dims, hashes, min_cosine, recall), hashes
-                units = np.stack([np.asarray(v, float) for v in same["embedding"]])
-                units /= np.abs(units).max(axis=1, keepdims=True)  # squares of very small or large numbers would be lost
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                keys = bucket_keys(units, *needed[dims]).reshape(len(units), -1)
-                yield pd.DataFrame({"row": same["row"], "dims": dims, "vector": [u.tobytes() for u in units], "keys": list(keys)})
+                units = np.frombuffer(b"".join(same["vector"]), float).reshape(-1, dims)
+                yield same.assign(keys=list(bucket_keys(units, *needed[dims]).reshape(len(units), -1)))
 
-    return vectors.select("row", "embedding").mapInPandas(hashed, "row bigint, dims int, vector binary, keys array<bigint>")
+    return distinct.select("row", "copies", "dims", "vector").mapInPandas(
+        hashed, "row bigint, copies bigint, dims int, vector binary, keys array<bigint>")
 
 
 def compared_cells(hashed: DataFrame, part_rows: int) -> DataFrame:
@@ -120,7 +136,7 @@ def compared_cells(hashed: DataFrame, part_rows: int) -> DataFrame:
     part = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
     meets = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     dealt = placed.join(busy, ["dims", "bucket"]).withColumn("part", part).select("*", meets)
-    return dealt.select("dims", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "vector", "keys")
+    return dealt.select("dims", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "row", "copies", "vector", "keys")
 
 
 def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
@@ -141,11 +157,12 @@ def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.Dat
 def links_of(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """For each vector of a cell with a link, ``links`` to count here and a ``peer`` it hangs together with.
 
-    A pair that meets in several buckets is counted in the first alone. Peers say which
+    A vector that stands for several copies is a link to each of them. A pair that meets in
+    several buckets is counted in the first alone. Peers say which
     vectors are connected, one line each, without a line for every pair.
     """
     units = np.frombuffer(b"".join(cell["vector"]), float).reshape(len(cell), -1)
-    row, part = cell["row"].to_numpy(), cell["part"].to_numpy()
+    row, part, copies = (cell[n].to_numpy() for n in ("row", "part", "copies"))
     near = units @ units.T >= min_cosine
     near &= (part[:, None] != part) if cell["low"].iloc[0] != cell["high"].iloc[0] else row[:, None] != row
     if not near.any():
@@ -161,7 +178,8 @@ def links_of(cell: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
                 shared = np.where(keys[a, :, x] == keys[b, :, y], keys[a, :, x], np.iinfo(np.int64).max)
                 first = np.minimum(first, shared.min(axis=1))
         here = first == cell["bucket"].iloc[0]
-        links += np.bincount(a[here], minlength=len(cell)) + np.bincount(b[here], minlength=len(cell))
+        np.add.at(links, a[here], copies[b[here]])
+        np.add.at(links, b[here], copies[a[here]])
     peer, before = row.copy(), None
     while before is None or (peer != before).any():
         before = peer.copy()
@@ -181,9 +199,16 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
     that are null, empty or zero, or hold a null, NaN or infinity, link with nothing, nor do
     vectors of different length. Rows that repeat a vec_id are vectors of their own. An
     empty table gives an empty result.
+
+    Equal vectors are searched once and their number added up, so a mass of copies costs
+    no more than one vector.
     """
-    rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", "embedding"), "vectors")
-    hashed = stored(hashed_vectors(rows, min_cosine, recall), "hashed-vectors")
+    units = stored(unit_vectors(vectors), "vectors")
+    same = ["dims", "vector"]
+    distinct = stored(units.filter("vector is not null").groupBy(*same).agg(F.min("row").alias("row"), F.count("*").alias("copies")), "distinct-vectors")
+    members = stored(units.join(distinct.withColumnRenamed("row", "shown_by"), same, "left").select(
+        "vec_id", F.coalesce("shown_by", "row").alias("node"), (F.coalesce("copies", F.lit(1)) - 1).alias("others")), "members")
+    hashed = stored(hashed_vectors(distinct, min_cosine, recall), "hashed-vectors")
     cell = ["dims", "bucket", "low", "high"]
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,11 +223,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, recall: flo
 
     cells = compared_cells(hashed, part_rows).repartition(*cell).sortWithinPartitions(*cell)
     found = stored(cells.mapInPandas(compare, "row bigint, links bigint, peer bigint"), "vector-links")
-    counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    first = F.struct(F.col("vec_id").isNull(), "vec_id").alias("first")
-    heads = group_heads(rows.select(F.col("row").alias("node"), first), found.filter("row <> peer").select(F.col("row").alias("a"), F.col("peer").alias("b")))
-    return (rows.select("row", "vec_id").join(counts, "row", "left").join(heads, F.col("row") == F.col("node"))
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("head.vec_id").alias("component_id"))
+    counts = found.groupBy(F.col("row").alias("node")).agg(F.sum("links").alias("links"))
+    nodes = members.groupBy("node").agg(F.min(F.struct(F.col("vec_id").isNull(), "vec_id")).alias("first"))
+    heads = group_heads(nodes, found.filter("row <> peer").select(F.col("row").alias("a"), F.col("peer").alias("b")))
+    return (members.join(heads.join(counts, "node", "left"), "node")
+            .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("others")).alias("n_links"), F.col("head.vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 

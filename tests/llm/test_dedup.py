@@ -136,6 +136,18 @@ def test_vector_links_match_brute_force(spark, part_rows):
     assert found[n + 6]["component_id"] == n + 5 and not found[n + 6]["kept"]
 
 
+def test_copies_of_a_vector_count_as_links_without_being_paired(spark, monkeypatch):
+    sizes = []
+    compare = vector_dedup.hashed_vectors
+    monkeypatch.setattr(vector_dedup, "hashed_vectors", lambda distinct, *a: sizes.append(distinct.count()) or compare(distinct, *a))
+    close, far = [1.0, 0.1, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    rows = [(i, [1.0, 0.0, 0.0, 0.0]) for i in range(3000)] + [(3000, close), (3001, close), (3002, far), (3003, None), (3003, None)]
+    found = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    groups = {tuple(r) for r in found.groupBy("component_id", "n_links").count().collect()}
+    assert groups == {(0, 3001, 3002), (3002, 0, 1), (3003, 0, 2)}
+    assert sizes == [3]
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.exact_duplicates, exact_dedup.without_exact_duplicates, simhash.near_duplicates,
                                       simhash.without_near_duplicates, line_dedup.drop_shared_lines])
 def test_empty_tables_give_empty_results(spark, operator):
