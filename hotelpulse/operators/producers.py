@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from unicodedata import normalize
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotelpulse.functions.measures import is_iso_date
 from hotelpulse.operators.daily import daily_results
 
 
@@ -68,3 +72,58 @@ def feed_arrival_lag(drift_rows: DataFrame) -> DataFrame:
         F.max("lag").cast("int").alias("max_lag_days"),
         F.count_distinct("source_file").alias("files"),
     )
+
+
+def _composed_names_udf():
+    """City names in composed Unicode without white space at their ends; empty ones as NULL."""
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.map(lambda n: (normalize("NFC", n).strip() or None) if n is not None else None)
+
+    return composed
+
+
+def repaired_day() -> Column:
+    """The observation day as yyyy-MM-dd, from its parts where wthr_date isn't a real date; else NULL."""
+    parts = F.concat_ws("-", "wthr_year", "wthr_month", "wthr_day")
+    real = [F.when(is_iso_date(day) & day.try_cast("date").isNotNull(), day) for day in (F.col("wthr_date"), parts)]
+    return F.coalesce(*real)
+
+
+def fits_nowhere() -> Column:
+    """True for rows without a hotel or a day."""
+    return F.col("id").isNull() | (F.col("id") == "") | repaired_day().isNull()
+
+
+def common_city_names(observations: DataFrame) -> DataFrame:
+    """Each ``city`` as stored with the ``common`` spelling: the one that most hotels have.
+
+    Names are cleaned once per distinct spelling, not per row.
+    """
+    hotels = observations.filter("city is not null").select("city", F.when(F.col("id") != "", F.col("id")).alias("id")).distinct()
+    names = hotels.select("city").distinct().withColumn("spelled", _composed_names_udf()("city"))
+    votes = hotels.join(names, "city").groupBy("spelled").agg(F.count_distinct("id").alias("n")).filter("spelled is not null")
+    chosen = votes.groupBy(F.lower("spelled").alias("same")).agg(F.min(F.struct(-F.col("n"), "spelled"))["spelled"].alias("common"))
+    return names.join(chosen, F.lower("spelled") == F.col("same")).select("city", "common")
+
+
+def clean_hotel_days(main: DataFrame, second: DataFrame) -> DataFrame:
+    """One row per hotel and day from both producers, the main one's values first.
+
+    The temperature is the mean of the distinct finite ones, so repeated rows don't weigh more.
+    """
+    columns = ["id", "wthr_date", "wthr_year", "wthr_month", "wthr_day", "city", "avg_tmpr_c"]
+    rows = main.select(*columns, F.lit(True).alias("main")).unionByName(second.select(*columns, F.lit(False).alias("main")))
+    t = F.col("avg_tmpr_c")
+    finite = F.when(~F.isnan(t) & (F.abs(t) < float("inf")), t)
+    placed = (rows.filter(~fits_nowhere()).join(common_city_names(rows), "city", "left")
+              .select("id", repaired_day().alias("wthr_date"), F.col("common").alias("city"), finite.alias("t"), "main"))
+    mean = lambda values: F.aggregate(F.array_sort(values), F.lit(0.0), lambda a, b: a + b) / F.size(values)
+    days = placed.groupBy("id", "wthr_date").agg(
+        F.coalesce(F.min(F.when(F.col("main"), F.col("city"))), F.min("city")).alias("city"),
+        F.collect_set(F.when(F.col("main"), F.col("t"))).alias("own"), F.collect_set(F.when(~F.col("main"), F.col("t"))).alias("other"))
+    return days.select(
+        "id", "wthr_date", "city",
+        F.when(F.size("own") > 0, mean(F.col("own"))).when(F.size("other") > 0, mean(F.col("other"))).alias("avg_tmpr_c"),
+        F.when(F.size("own") > 0, "hotel_weather").when(F.size("other") > 0, "hotel_weather_drift").alias("temperature_source"))

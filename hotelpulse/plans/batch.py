@@ -219,6 +219,17 @@ def combined_daily_temperatures(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def clean_hotel_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one clean row per hotel and day, and apart from them the rows that fit nowhere."""
+    work = new_work_dir(spark, "clean_hotel_days")
+    main, second = observations(spark, tables_dir), drift_observations(spark, tables_dir)
+    main.filter(producers.fits_nowhere()).write.parquet(f"{work}/quarantine/hotel_weather")
+    stored_rows = spark.read.parquet(table_path(tables_dir, "hotel_weather_drift"))
+    stored_rows.filter(producers.fits_nowhere()).write.parquet(f"{work}/quarantine/hotel_weather_drift")
+    producers.clean_hotel_days(main, second).write.parquet(f"{work}/clean")
+    return spark.read.parquet(f"{work}/clean")
+
+
 def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late the second producer's rows arrive, per arrival day."""
     return producers.feed_arrival_lag(load_table(spark, tables_dir, "hotel_weather_drift"))
