@@ -13,6 +13,7 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 CACHED_WORDS = 600_000
+CACHED_CHARS = 200
 SLICE_CHARS = 1 << 20
 
 
@@ -49,14 +50,20 @@ def model_input(tokenizer, text: str) -> list[tuple[str, tuple[int, int]]]:
     return tokenizer.pre_tokenizer.pre_tokenize_str(normal)
 
 
-def cut(word: str) -> int:
-    """Where no token can span: around a line break, or before a last full stop or comma."""
-    line = word.find("\n")
-    if line > 0 and not word[line - 1].isspace():
-        return line
-    if line == 0 and word[1:2].isalnum():
-        return 1
-    return len(word) - 1 if word[-1:] in (".", ",") and word[-2:-1].lower().isalnum() else 0
+def cut(word: str) -> list[str]:
+    """Cut where no token can span: around line breaks, or else before a last full stop or comma."""
+    parts, start, line = [], 0, word.find("\n", 1)
+    while line > 0:
+        if not word[line - 1].isspace():
+            parts.append(word[start:line])
+            start = line
+            if word[line + 1:line + 2].isalnum():
+                parts.append("\n")
+                start += 1
+        line = word.find("\n", line + 1)
+    if not parts and word[-1:] in (".", ",") and word[-2:-1].lower().isalnum():
+        return [word[:-1], word[-1]]
+    return [*parts, word[start:]]
 
 
 class Words(dict):
@@ -73,12 +80,16 @@ class Words(dict):
             # one word of letters: straight to the model, which is most of the work saved
             seen = letters.translate(self.letters)
             ids = [t.id for t in self.model.tokenize(seen if letters is word else self.space + seen)]
-        elif at := cut(word):
-            self[word] = both = self[word[:at]] + self[word[at:]]
-            return both
+        elif len(parts := cut(word)) > 1:
+            return self.remember(word, b"".join([self[p] for p in parts]))
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = encoded = array("I", ids).tobytes()
+        return self.remember(word, array("I", ids).tobytes())
+
+    def remember(self, word: str, encoded: bytes) -> bytes:
+        """Keep the ids of a word, unless it is so long that it will hardly come again."""
+        if len(word) <= CACHED_CHARS:
+            self[word] = encoded
         return encoded
 
 

@@ -45,6 +45,15 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(cut, "<u4").tolist() == expected.ids
 
 
+@pytest.mark.parametrize("name", [WORD, BYTE])
+def test_long_lists_of_lines_give_the_tokenizers_ids(name):
+    lines = "\n".join(f"word{i}" if i % 3 else str(i) for i in range(5000))
+    for text in (lines, f"two  spaces {lines}", lines.replace("\n", " \n", 9), lines.replace("\n", ",\n- ")):
+        words = encoder(tokenizer_path(name))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == reference_ids(name, text)
+        assert max(map(len, words.words)) < 1000
+
+
 @given(st.lists(st.lists(st.one_of(st.integers(0, 65535), st.integers(0, 3)), max_size=60), max_size=5))
 @settings(max_examples=40, deadline=None)
 def test_id_blocks_come_back_exactly(blocks):
