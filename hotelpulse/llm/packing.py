@@ -40,8 +40,11 @@ def exact_fill(gap: int, left: np.ndarray) -> tuple[int, ...] | None:
     if two := pair(gap, gap):
         return two
     for first in range(gap - 2, (gap + 2) // 3 - 1, -1):
-        if left[first] and (two := pair(gap - first, first)):
-            if all(left[n] >= k for n, k in Counter((first, *two)).items()):
+        if left[first]:
+            left[first] -= 1  # it can't be in the pair as well
+            two = pair(gap - first, first)
+            left[first] += 1
+            if two:
                 return (first, *two)
     return None
 

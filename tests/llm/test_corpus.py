@@ -96,6 +96,12 @@ def test_exact_complements_fill_sequences():
     assert sum(n for _, n in packing.plan_sequences({40: 5, 24: 5, 30: 3, 20: 3, 14: 3, 64: 1}, 64)) == 9
 
 
+def test_every_available_triple_fills_a_gap():
+    left = np.bincount([4, 2, 3, 3], minlength=13)
+    assert packing.exact_fill(10, left) == (4, 3, 3) and left.sum() == 4
+    assert packing.exact_fill(12, left) is None
+
+
 def test_packed_pieces_are_whole_and_gapless(spark):
     texts = {1: "one two three " * 40, 2: None, 3: "", 4: "a b", 5: "x " * 500, None: "no id"}
     docs = spark.createDataFrame([*texts.items(), (4, "a b")], "doc_id bigint, text string")
