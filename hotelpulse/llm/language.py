@@ -23,24 +23,31 @@ from hotelpulse.llm.storage import stored, table
 from hotelpulse.llm.words import WordTable
 
 BUCKETS = 1 << 14
+PART_BYTES = 1 << 16
 SAMPLE_ROWS = 4_000
 PRECISION = 0.99
 UNKNOWN = "und"
 
 
-def subwords(word: str) -> list[int]:
-    """The buckets of a word's runs of three and four bytes, its edges marked; none without a letter."""
+def subwords(word: str) -> Iterator[list[int]]:
+    """The buckets of a word's runs of three and four bytes, its edges marked; none without a letter.
+
+    They come in parts, as a text without spaces is a single word.
+    """
     if not any(map(str.isalpha, word)):
-        return []
-    marked = f"<{word[:100].lower()}>".encode()
-    return [crc32(marked[i:i + n]) % BUCKETS for n in (3, 4) for i in range(len(marked) - n + 1)]
+        return
+    marked = f"<{word.lower()}>".encode()
+    for start in range(0, len(marked), PART_BYTES):
+        part = marked[start:start + PART_BYTES + 3]  # the last runs reach into the next part
+        yield [crc32(part[i:i + n]) % BUCKETS for n in (3, 4) for i in range(min(PART_BYTES, len(part) - n + 1))]
 
 
 def subword_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = Counter((text or "").split())
     counts = np.zeros(BUCKETS, np.float32)
     for word, n in words.items():
-        np.add.at(counts, subwords(word), n)
+        for part in subwords(word):
+            np.add.at(counts, part, n)
     at = np.flatnonzero(counts)
     return at, counts[at]
 
@@ -87,7 +94,7 @@ class LanguageModel:
         per_subword = np.c_[np.ones(len(self.logits)), self.logits].astype(np.float32)
 
         def describe(word: str) -> np.ndarray:
-            return per_subword[subwords(word)].sum(axis=0)
+            return sum((per_subword[part].sum(axis=0, dtype=float) for part in subwords(word)), np.zeros(per_subword.shape[1]))
 
         @F.pandas_udf("lang_pred string, score double, trusted boolean")
         def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

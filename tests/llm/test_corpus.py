@@ -203,5 +203,21 @@ def test_held_out_languages(spark):
     assert language.predicted_languages(rows.limit(0)).count() == 0
 
 
+def test_languages_without_spaces_are_judged_by_the_whole_text(spark):
+    digits = F.regexp_replace(F.sha2(F.col("doc_id").cast("string"), 512), "[a-f]", "0")
+    rows = invented_documents(spark, 400).withColumn("text", F.concat(digits, F.translate("text", " ", ""))).cache()
+    unseen = language.predicted_languages(rows).join(rows.select("doc_id", "lang"), "doc_id").filter("held_out").cache()
+    assert unseen.count() > 60 and unseen.filter("lang_pred = lang").count() >= 0.97 * unseen.count()
+
+
+def test_parts_of_a_long_word_hold_all_its_subwords(monkeypatch):
+    word = "日本語abc" * 9
+    whole = sorted(b for part in language.subwords(word) for b in part)
+    for size in (1, 5, 64):
+        monkeypatch.setattr(language, "PART_BYTES", size)
+        assert sorted(b for part in language.subwords(word) for b in part) == whole
+    assert len(whole) == 2 * len(f"<{word}>".encode()) - 5
+
+
 def test_tokenizers_come_from_the_named_folder():
     assert tokenizer_path("x", "/some/where") == os.path.join("/some/where", "x")
