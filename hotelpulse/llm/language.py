@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotelpulse.llm.storage import stored, table
+from hotelpulse.llm.storage import row_key, stored, table
 from hotelpulse.llm.words import WordTable
 
 BUCKETS = 1 << 14
@@ -113,20 +113,21 @@ class LanguageModel:
 def train_language(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of about ``sample_rows`` documents, or all if there are fewer.
 
-    Rows without text or language teach nothing. Every fifth row only sets the sharpness and
-    the trusted score, above which at least 99 in 100 answers were right.
+    Rows without text or language teach nothing, and repeated rows teach once. Every fifth row
+    only sets the sharpness and the trusted score, above which at least 99 in 100 answers were right.
     """
-    known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, sample_rows / max(known.count(), 1))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < max(1, int(share * (1 << 30))))
+    known = docs.filter("text is not null and lang is not null").select(row_key(F.col("doc_id"), F.col("text")).alias("key"), "text", "lang")
+    different = known.agg(F.approx_count_distinct("key", 0.02)).first()[0]
+    share = min(1.0, sample_rows / max(different, 1))
+    sample = known.filter(F.pmod("key", F.lit(1 << 30)) < max(1, int(share * (1 << 30)))).dropDuplicates(["key", "lang"])
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             counts = [subword_counts(t) for t in rows["text"]]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang": rows["lang"], "at": [c[0].tobytes() for c in counts], "n": [c[1].tobytes() for c in counts]})
+            yield pd.DataFrame({"key": rows["key"], "lang": rows["lang"], "at": [c[0].tobytes() for c in counts], "n": [c[1].tobytes() for c in counts]})
 
-    rows = stored(sample.mapInPandas(counted, "doc_id bigint, lang string, at binary, n binary"), "subwords").toPandas()
-    rows = rows[rows["at"].map(len) > 0].sort_values("doc_id", ignore_index=True)
+    rows = stored(sample.mapInPandas(counted, "key bigint, lang string, at binary, n binary"), "subwords").toPandas()
+    rows = rows[rows["at"].map(len) > 0].sort_values(["key", "lang"], ignore_index=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 1)))

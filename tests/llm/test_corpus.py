@@ -210,6 +210,16 @@ def test_languages_without_spaces_are_judged_by_the_whole_text(spark):
     assert unseen.count() > 60 and unseen.filter("lang_pred = lang").count() >= 0.97 * unseen.count()
 
 
+def test_training_rows_stay_few_without_distinct_ids(spark, monkeypatch):
+    trained, train = [], language.train_embeddings
+    monkeypatch.setattr(language, "train_embeddings", lambda rows, *a: trained.append(len(rows)) or train(rows, *a))
+    rows = invented_documents(spark, 2000).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 7)).cache()
+    repeated = rows.union(rows.limit(1).crossJoin(spark.range(2000)).drop("id"))
+    for docs in (rows, repeated):
+        language.train_language(docs, 200)
+    assert all(100 < n < 230 for n in trained)
+
+
 def test_parts_of_a_long_word_hold_all_its_subwords(monkeypatch):
     word = "日本語abc" * 9
     whole = sorted(b for part in language.subwords(word) for b in part)
