@@ -42,42 +42,50 @@ def record(kind: str, record_id: Column, block: Column, content_type: str, **hea
     return F.concat(F.concat_ws("\r\n", *lines, length), F.lit("\r\n\r\n"), block)
 
 
-def first_captures(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Of each payload that occurs more than once, the digest and the first page's id and record."""
+def numbered(pages: DataFrame) -> DataFrame:
+    """The pages with their ``payload``, its ``digest`` and a number for each ``row``.
+
+    They are written, so that a row keeps its number however often it is read.
+    """
     payload = F.coalesce("html", F.lit(""))
-    seen = pages.select("page_id", record_id(F.col("page_id"), payload).alias("record"), base32_sha1(payload).alias("of"), F.octet_length(payload).alias("bytes"))
-    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record"))
-    return stored(seen.filter(F.col("bytes") >= min_bytes).groupBy("of").agg(F.count("*").alias("n"), first.alias("first"))
+    return stored(pages.select("page_id", "url", payload.alias("payload"), base32_sha1(payload).alias("digest"),
+                               F.octet_length(payload).alias("bytes"), F.monotonically_increasing_id().alias("row")), "numbered-pages")
+
+
+def first_captures(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Of each payload that occurs more than once, the digest and the record of the first page's response."""
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "row", record_id("response").alias("record")))
+    return stored(rows.filter(F.col("bytes") >= min_bytes).groupBy(F.col("digest").alias("of")).agg(F.count("*").alias("n"), first.alias("first"))
                   .filter("n > 1").select("of", F.col("first.record").alias("original")), "first-captures")
 
 
-def record_id(page_id: Column, payload: Column, kind: str = "response") -> Column:
-    """A record's name, made from what it holds, so that a repeated task writes the same one."""
-    return F.concat(F.lit("<urn:sha1:"), F.sha1(F.concat_ws(" ", F.lit(kind), page_id.cast("string"), F.sha1(payload))), F.lit(">"))
+def record_id(kind: str) -> Column:
+    """The name of a numbered row's record, made from what it holds, so that a repeated task writes the same one."""
+    held = F.concat_ws(" ", F.lit(kind), "row", F.col("page_id").cast("string"), "digest", "url")
+    return F.concat(F.lit("<urn:sha1:"), F.sha1(held), F.lit(">"))
 
 
 def write_warc(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzip-compressed WARC files below ``path``.
 
-    Each page becomes a request, a response or revisit, and a metadata record that keeps
+    Each row becomes a request, a response or revisit, and a metadata record that keeps
     its page_id. Payloads of at least ``min_bytes`` are written once, with the smallest
     page_id that has them. A null html is an empty payload.
     """
-    pages = pages.select("page_id", "url", "html")
-    payload = F.coalesce("html", F.lit(""))
-    known = pages.withColumn("digest", base32_sha1(payload)).join(first_captures(pages, min_bytes), F.col("digest") == F.col("of"), "left")
-    me = record_id(F.col("page_id"), payload)
+    rows = numbered(pages)
+    known = rows.join(first_captures(rows, min_bytes), F.col("digest") == F.col("of"), "left")
+    payload, me = F.col("payload"), record_id("response")
     uri = F.regexp_replace("url", "\\s", "%20")
     common = {"WARC_Target_URI": uri}
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(payload).cast("string"), F.lit("\r\n\r\n"))
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit("\r\n\r\n"))
     digest = F.concat(F.lit("sha1:"), F.col("digest"))
     whole = record("response", me, F.concat(http, payload), "application/http;msgtype=response", WARC_Payload_Digest=digest, **common)
     again = record("revisit", me, http, "application/http;msgtype=response", WARC_Payload_Digest=digest,
                    WARC_Refers_To=F.col("original"), WARC_Profile=F.lit(REVISIT_PROFILE), **common)
     host = F.concat(F.lit("GET "), F.coalesce(uri, F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n"))
-    asked = record("request", record_id(F.col("page_id"), payload, "request"), host, "application/http;msgtype=request", WARC_Concurrent_To=me, **common)
+    asked = record("request", record_id("request"), host, "application/http;msgtype=request", WARC_Concurrent_To=me, **common)
     fields = F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n"))
-    about = record("metadata", record_id(F.col("page_id"), payload, "metadata"), fields, "application/warc-fields", WARC_Concurrent_To=me, **common)
+    about = record("metadata", record_id("metadata"), fields, "application/warc-fields", WARC_Concurrent_To=me, **common)
     response = F.when(F.col("original").isNull() | (F.col("original") == me), whole).otherwise(again)
     # a text file whose lines end with two line breaks is a WARC file
     (known.select(F.explode(F.array(asked, response, about)).alias("value")).write
@@ -140,9 +148,9 @@ def captures(records: DataFrame) -> DataFrame:
 def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     """Write ``pages`` to WARC files at ``path`` and return what the files say of each page.
 
-    Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` of the whole payload,
-    ``record_type`` and, for revisits, ``refers_to``, the page_id of the response. Rows that
-    repeat page_id and html are one capture. An empty table gives an empty result.
+    Returns a row per input row: ``page_id``, ``payload_bytes`` and ``payload_digest`` of the
+    whole payload, ``record_type`` and, for revisits, ``refers_to``, the page_id of the
+    response. Repeated rows are captures of their own. An empty table gives an empty result.
     """
     write_warc(pages, path)
     page_id = F.regexp_extract("metadata.fields", "page-id: (-?\\d+)", 1)

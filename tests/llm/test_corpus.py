@@ -158,6 +158,16 @@ def test_archives_give_back_every_page(spark, scratch):
     assert bytes(capture["response"]["payload"]).decode() == pages[9] and capture["request"]["http_head"].startswith("GET /")
 
 
+def test_archives_keep_a_record_for_every_row(spark, scratch):
+    rows = [(1, "http://x.example/", "a"), (1, "http://x.example/", "a"), (1, "http://y.example/", "a"), (2, None, "b"),
+            (None, "http://x.example/", None), (None, "http://x.example/", ""), (None, None, "a"), (None, None, "a")]
+    found = warc.archived_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{scratch}/warc").collect()
+    assert Counter((r["page_id"], r["payload_bytes"]) for r in found) == Counter((i, len(h or "")) for i, _, h in rows)
+    assert Counter((r["record_type"], r["refers_to"]) for r in found) == {("response", None): 3, ("revisit", 1): 4, ("revisit", None): 1}
+    archived = warc.read_warc(spark, f"{scratch}/warc")
+    assert archived.count() == archived.select("record_id").distinct().count() == 3 * len(rows)
+
+
 def invented_documents(spark, n, seed=0):
     """Nonsense texts in two invented languages, one in five with a made-up insult."""
     rng = random.Random(seed)
