@@ -1,11 +1,11 @@
 """Compression of token ids by context mixing and range coding.
 
 Two contexts predict the next id: the last one, and the last two. Each remembers the id that
-followed it before. An id is coded as an event: it is what the longer context says, or what
-the shorter one says, or it is new to both, and then how large it is, for frequent ids are
-small ones. Adaptive distributions of these events, one kept for all ids, one by how sure the
+followed it before. Without a context, ids are ranked by how often they have occurred. An id is
+coded as an event: it is what the longer context says, or what the shorter one says, or else
+how high it ranks, or, if it is new to the block, how large it is. Adaptive distributions of these events, one kept for all ids, one by how sure the
 shorter context is and one by how sure the longer one is, are mixed by how well each has
-done and drive a range coder. What an event leaves open of an id is coded evenly.
+done and drive a range coder. What an event leaves open of a rank or a new id is coded evenly.
 
 Every block of ids starts afresh and carries a checksum, so blocks can be decoded alone.
 Numpy works on many blocks at once, an id of each at a time. All arithmetic is on
@@ -26,15 +26,20 @@ HEADER = struct.Struct("<4sII")  # magic, ids, CRC-32 of the ids
 
 SLOTS = 4096  # predictions kept per block and context
 SURE = 3  # a prediction that was right so many times in a row is as sure as can be
-LONG, SHORT = 0, 1  # events: right predictions; 2 to 18 are ids of 0 to 16 binary digits
-EVENTS = np.arange(20)
+RANKS = 4096  # ids ranked by frequency, from 1 on; as many are counted
+LONG, SHORT, RANKED, NEW = 0, 1, 2, 14  # events: right predictions, ranks of 1 to 12 binary digits, new ids of up to 8 to 16
+EVENTS = np.arange(23)
+#: The least rank or new id of each event, and how many binary digits it leaves open.
+LEAST = np.array([0, 0, *(1 << i for i in range(12)), 0, *(1 << i for i in range(8, 16))])
+OPEN_BITS = np.array([0, 0, *range(12), 8, *range(8, 16)])
 WHOLE = 1 << 14  # a distribution's total
 SCALE = 15  # bits of the coder's total
 LOW_BITS = np.uint64((1 << 48) - 1)
 #: What a distribution should have said, had it known the event: cumulated, by event.
 TARGETS = np.where(EVENTS[:, None] <= EVENTS, WHOLE, 0).astype(np.int32)
-#: Binary digits of each id.
-WIDTH = np.array([i.bit_length() for i in range(1 << 16)])
+#: The event of each rank and of each new id.
+RANK_EVENT = np.array([RANKED - 1 + i.bit_length() for i in range(RANKS)])
+NEW_EVENT = np.array([NEW + max(i.bit_length() - 8, 0) for i in range(1 << 16)])
 
 
 class Mixture:
@@ -48,6 +53,11 @@ class Mixture:
         self.known = np.tile(even, (lanes * (1 + 2 * (SURE + 1)), 1))
         self.weights = np.full((lanes, 2), 1365, np.int32)  # of 4096; the third has the rest
         self.last = np.zeros((2, lanes), np.int64)
+        self.rank = np.zeros((lanes, 1 << 16), np.uint16)  # by id; 0 if it hasn't occurred
+        self.ranked = np.zeros((lanes, RANKS), np.uint16)  # ids by rank
+        self.times = np.zeros((lanes, RANKS), np.uint16)  # how often they occurred, by rank
+        self.more = np.zeros((lanes, RANKS), np.uint16)  # how many ids occurred more than so many times
+        self.counted = 0
 
     def predict(self) -> np.ndarray:
         """The cumulated chances of the next events in each lane, in parts of 2 to the power SCALE."""
@@ -63,8 +73,32 @@ class Mixture:
         mixed = (self.now[0] * self.mix[0][:, None] + self.now[1] * self.mix[1][:, None] + self.now[2] * self.mix[2][:, None]) >> 12
         return 2 * mixed - (mixed * len(EVENTS) >> 14) + EVENTS.astype(np.int32) + 1
 
-    def event_of(self, ids: np.ndarray) -> np.ndarray:
-        return np.where(ids == self.ids[0], LONG, np.where(ids == self.ids[1], SHORT, WIDTH[ids] + 2))
+    def event_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each lane's event, and what it leaves open."""
+        rank = self.rank[self.lanes, ids].astype(np.int64)
+        event = np.where(rank > 0, RANK_EVENT[rank], NEW_EVENT[ids])
+        event = np.where(ids == self.ids[0], LONG, np.where(ids == self.ids[1], SHORT, event))
+        return event, np.where(event < RANKED, 0, np.where(rank > 0, rank, ids) - LEAST[event])
+
+    def id_of(self, event: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        value = LEAST[event] + rest
+        unforeseen = np.where(event < NEW, self.ranked[self.lanes, value % RANKS], value)
+        return np.where(event == LONG, self.ids[0], np.where(event == SHORT, self.ids[1], unforeseen))
+
+    def count(self, ids: np.ndarray) -> None:
+        """Let every lane's id change places with the first that occurred as often, then count it."""
+        if self.counted == RANKS - 1:  # there may be no rank left
+            return
+        self.counted += 1
+        lanes, rank = self.lanes, self.rank[self.lanes, ids]
+        times = np.where(rank > 0, self.times[lanes, rank], 0)
+        place = self.more[lanes, times] + 1
+        other = np.where(rank > 0, self.ranked[lanes, place], ids)
+        rank = np.where(rank > 0, rank, place)
+        self.ranked[lanes, rank], self.rank[lanes, other] = other, rank
+        self.ranked[lanes, place], self.rank[lanes, ids] = ids, place
+        self.times[lanes, place] = times + 1
+        self.more[lanes, times] = place
 
     def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
         """Tell every lane which event and id it was."""
@@ -77,6 +111,7 @@ class Mixture:
         self.said[lanes, self.at] = np.where(right | (self.trust > 1), self.ids, ids)
         self.sure[lanes, self.at] = np.where(right, np.minimum(self.trust + 1, SURE), self.trust >> 1)
         self.last = np.stack([ids, self.last[0]])
+        self.count(ids)
 
 
 def encode_lanes(ids: np.ndarray) -> list[bytes]:
@@ -110,11 +145,10 @@ def encode_lanes(ids: np.ndarray) -> list[bytes]:
 
     for column in np.ascontiguousarray(ids.T):
         upto = model.predict()
-        event = model.event_of(column)
+        event, rest = model.event_of(column)
         below = np.where(event > 0, upto[rows, event - 1], 0)
         span = narrow(span >> np.uint64(SCALE), below, upto[rows, event] - below)
-        open_bits = np.maximum(event - 3, 0)  # the leading digit is known
-        span = narrow(span >> open_bits.astype(np.uint64), column & (1 << open_bits) - 1, np.ones(lanes))
+        span = narrow(span >> OPEN_BITS[event].astype(np.uint64), rest, np.ones(lanes))
         model.learn(event, column)
     for _ in range(3):
         emit(rows)
@@ -135,7 +169,7 @@ def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
         code[:] -= part * below.astype(np.uint64)
         left = part * size.astype(np.uint64)
         short = np.flatnonzero(left < np.uint64(1 << 32))
-        code[short] = code[short] << np.uint64(16) | words[short, at[short]]
+        code[short] = code[short] << np.uint64(16) | words[short, np.minimum(at[short], words.shape[1] - 1)]
         at[short] += 1
         left[short] <<= np.uint64(16)
         return left
@@ -147,12 +181,11 @@ def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
         event = (upto <= point[:, None]).sum(axis=1)
         below = np.where(event > 0, upto[rows, event - 1], 0)
         span = narrow(part, below, upto[rows, event] - below)
-        open_bits = np.maximum(event - 3, 0)
+        open_bits = OPEN_BITS[event]
         part = span >> open_bits.astype(np.uint64)
         rest = np.minimum(code // part, (1 << open_bits).astype(np.uint64) - np.uint64(1))
         span = narrow(part, rest, np.ones(lanes))
-        new = np.where(event > 2, 1 << open_bits, 0) | rest.astype(np.int64)
-        column[:] = np.where(event == LONG, model.ids[0], np.where(event == SHORT, model.ids[1], new))
+        column[:] = model.id_of(event, rest.astype(np.int64))
         model.learn(event, column)
     return ids.T
 

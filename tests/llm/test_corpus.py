@@ -60,6 +60,17 @@ def test_id_blocks_come_back_exactly(blocks):
     assert [b.tolist() for b in decode_blocks(encode_blocks([np.array(b, np.int64) for b in blocks]))] == blocks
 
 
+def test_frequent_ids_take_few_bits_wherever_they_are():
+    rng = np.random.default_rng(0)
+    block = rng.choice(rng.integers(30_000, 60_000, 16), 4096)  # in random order, so 4 bits an id are the least
+    assert len(encode_blocks([block])[0]) < 4096 * 6 / 8
+
+
+def test_blocks_with_more_ids_than_ranks_come_back():
+    block = np.random.default_rng(0).permutation(np.tile(np.arange(5000), 2))
+    assert decode_blocks(encode_blocks([block, block[:7]]))[0].tolist() == block.tolist()
+
+
 def test_a_damaged_id_block_is_noticed():
     coded = bytearray(encode_blocks([np.arange(500)])[0])
     coded[40] ^= 1
