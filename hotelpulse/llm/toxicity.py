@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hotelpulse.llm.boosting import BoostedTrees, isotonic
 from hotelpulse.llm.storage import stored, table
+from hotelpulse.llm.tokens import slices
 from hotelpulse.llm.words import WordTable
 
 SAMPLE_ROWS = 12_000
@@ -32,13 +33,62 @@ DISGUISE = str.maketrans("013457@$!*", "oleastasi*")
 NEAR_WORDS = 5
 
 
+#: Letters, vowel signs included, of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+LETTERS = re.compile(f"[\\w{UNSPACED}]+")
+LETTERS_AND_SIGNS = re.compile(f"[\\w{UNSPACED}]+[^\\w{UNSPACED}]*|[^\\w{UNSPACED}]+")
+UNSPACED_LETTERS = re.compile(f"[{UNSPACED}]{{2,}}")
+LONG_WORD = 24
+UNIT_CHARS = 64
+#: Most letters of a word-list entry that can begin inside a word.
+INNER_LETTERS = 5
+
+
+def units(text: str) -> list[str]:
+    """The words of a text with their signs; a long run without white space is cut into short parts.
+
+    Parts of a run of letters share some, so that each piece of it lies whole in one of them.
+    """
+    words = text.split()
+    if max(map(len, words), default=0) <= LONG_WORD:
+        return words
+    cut = []
+    for word in words:
+        if len(word) <= LONG_WORD:
+            cut.append(word)
+            continue
+        for run in LETTERS_AND_SIGNS.findall(word):
+            cut += [run[i:i + UNIT_CHARS + INNER_LETTERS - 1] for i in range(0, max(len(run) - INNER_LETTERS + 1, 1), UNIT_CHARS)]
+    return cut
+
+
 def beginnings(word: str) -> tuple[str, str]:
     """The word-list entries a word can match: its first five letters, and its first three."""
     return word[:5], word[:3] + "~"
 
 
+def inner_entries(word: str) -> list[str]:
+    """Entries that a lower-case word can match further inside.
+
+    These are the beginnings of words after a sign, and where no spaces part the words,
+    every short piece.
+    """
+    if len(word) <= LONG_WORD and word.isascii() and word.isalpha():
+        return []
+    runs = LETTERS.findall(word)
+    found = [b for run in runs[1:] if len(run) > 2 for b in beginnings(run)]
+    found += [run[i:i + INNER_LETTERS] for run in runs if len(run) > LONG_WORD for i in range(len(run) - INNER_LETTERS + 1)]
+    return found + [run[i:i + n] for run in UNSPACED_LETTERS.findall(word) for n in (2, 3, 4) for i in range(len(run) - n + 1)]
+
+
 def plain_word(word: str) -> str:
-    return re.sub(r"^\W+|\W+$", "", word).lower()
+    """A word in lower case, without the signs around it."""
+    start, end = 0, len(word)
+    while start < end and not (word[start].isalnum() or word[start] == "_"):
+        start += 1
+    while start < end and not (word[end - 1].isalnum() or word[end - 1] == "_"):
+        end -= 1
+    return word[start:end].lower()
 
 
 def count_beginnings(sample: DataFrame) -> DataFrame:
@@ -48,8 +98,8 @@ def count_beginnings(sample: DataFrame) -> DataFrame:
         seen: Counter[tuple[str, int, int]] = Counter()
         for rows in batches:
             for text, toxic, fold in zip(rows["text"], rows["toxic"], rows["fold"]):
-                entries = {b for w in set((text or "").split()) for b in beginnings(plain_word(w))}
-                seen.update((b, toxic, fold) for b in entries)
+                words = {plain_word(w) for part in slices(text or "") for w in units(part)}
+                seen.update((b, toxic, fold) for b in {b for w in words for b in (*beginnings(w), *inner_entries(w))})
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["entry", "toxic", "fold", "n"])
 
     counted = sample.mapInPandas(count, "entry string, toxic int, fold int, n bigint")
@@ -86,35 +136,35 @@ class Features:
 
     def __init__(self, lexicon: dict[str, float]):
         self.lexicon = lexicon
-        self.table = WordTable(self.describe, 7)
+        self.table = WordTable(self.describe, 11, units)
 
     def describe(self, word: str) -> tuple[float, ...]:
+        """Strongest entry, entries, their sum, strong ones, words, "you", capitals, letters, other signs, ! and ?, disguised."""
         plain = plain_word(word)
         undone = plain.translate(DISGUISE)
-        weight = max(self.lexicon.get(b, 0.0) for b in beginnings(undone) + beginnings(plain))
+        weights = [max(self.lexicon.get(b, 0.0) for b in beginnings(undone) + beginnings(plain))]
+        weights += [self.lexicon[b] for b in inner_entries(plain) if b in self.lexicon]
         letters = sum(c.isalpha() for c in word)
         disguised = undone != plain and letters > 0
-        return (weight, plain in SECOND_PERSON, sum(c.isupper() for c in word), letters, len(word) - letters, word.count("!") + word.count("?"), disguised)
+        return (max(weights), sum(w > 0 for w in weights), sum(weights), sum(w > 3 for w in weights), max(letters // LONG_WORD, 1), plain in SECOND_PERSON,
+                sum(c.isupper() for c in word), letters, len(word) - letters, word.count("!") + word.count("?"), disguised)
 
     def of(self, text: str | None) -> np.ndarray:
-        sums, strongest, close, hits, strong = np.zeros(7), 0.0, 0, 0, 0
-        words = 0
+        sums, strongest, close = np.zeros(11), 0.0, 0
         for rows in self.table.of(text):
             if not len(rows):
                 continue
-            words += len(rows)
             sums += rows.sum(axis=0, dtype=float)
             strongest = max(strongest, float(rows[:, 0].max()))
             at = np.flatnonzero(rows[:, 0] > 0)
-            hits += len(at)
-            strong += int((rows[at, 0] > 3).sum())
-            if len(at) and rows[:, 1].any():
-                you = np.flatnonzero(rows[:, 1])
+            if len(at) and rows[:, 5].any():
+                you = np.flatnonzero(rows[:, 5])
                 after = np.searchsorted(you, at)
                 gap = np.minimum(np.abs(you[np.minimum(after, len(you) - 1)] - at), np.abs(you[np.maximum(after - 1, 0)] - at))
                 close += int((gap <= NEAR_WORDS).sum())
-        n, chars = max(words, 1), max(sums[3] + sums[4], 1)
-        return np.array([hits / n, sums[0] / n, strongest, strong, strong / n, close / n, sums[2] / max(sums[3], 1), sums[4] / chars, sums[5] / chars, sums[6] / n, np.log1p(words)])
+        _, hits, weight, strong, words, _, capitals, letters, others, calls, disguised = sums
+        n, chars = max(words, 1), max(letters + others, 1)
+        return np.array([hits / n, weight / n, strongest, strong, strong / n, close / n, capitals / max(letters, 1), others / chars, calls / chars, disguised / n, np.log1p(words)])
 
 
 @dataclass

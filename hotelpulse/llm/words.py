@@ -9,27 +9,34 @@ import numpy as np
 from hotelpulse.llm.tokens import slices
 
 CACHED_WORDS = 500_000
+CACHED_CHARS = 200
 
 
 class WordTable(dict):
-    """Maps each word to its row in a table of the numbers that ``describe`` gives for it."""
+    """Maps each word to its row in a table of the numbers that ``describe`` gives for it.
 
-    def __init__(self, describe: Callable[[str], Sequence[float]], width: int):
-        self.describe, self.rows = describe, np.zeros((1024, width), np.float32)
+    ``split`` cuts a text into words. Long words hardly come again, so they aren't kept.
+    """
+
+    def __init__(self, describe: Callable[[str], Sequence[float]], width: int, split: Callable[[str], list[str]] = str.split):
+        self.describe, self.split, self.used, self.rows = describe, split, 0, np.zeros((1024, width), np.float32)
 
     def __missing__(self, word: str) -> int:
-        at = len(self)
+        at = self.used
         if at == len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
         self.rows[at] = self.describe(word)
-        self[word] = at
+        self.used += 1
+        if len(word) <= CACHED_CHARS:
+            self[word] = at
         return at
 
     def of(self, text: str | None) -> Iterator[np.ndarray]:
         """The rows of a text's words in order, in parts if the text is very long."""
         for part in slices(text or ""):
-            if len(self) > CACHED_WORDS:
+            if self.used > CACHED_WORDS:
                 self.clear()
-            words = part.split()
+                self.used = 0
+            words = self.split(part)
             numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
             yield self.rows[numbers]

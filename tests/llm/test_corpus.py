@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -19,6 +20,7 @@ from hotelpulse.llm import id_files, language, mixing, packing, toxicity, warc
 from hotelpulse.llm.boosting import isotonic
 from hotelpulse.llm.id_coder import decode_blocks, encode_blocks
 from hotelpulse.llm.tokens import encoder, slices, tokenizer_path
+from hotelpulse.llm.words import WordTable
 
 WORD, BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = ["a", "É", "'s", " ", "  ", "\n", "\t", " \n", " ", "́", "ab.", "12", ",", "!?", "\x1f", "<|endoftext|>", "日本", "Σ", "İ", "\0"]
@@ -202,6 +204,45 @@ def test_held_out_toxicity(spark):
     assert clean.columns == rows.columns and clean.filter("toxic = 0").count() >= 0.98 * rows.filter("toxic = 0").count()
 
 
+def test_insults_inside_unspaced_text_count():
+    features = toxicity.Features({"zwump": 4.0, "悪人": 3.0})
+    clean = features.of("今日は天気がいいです" * 30)
+    for text in ("今日は天気がいいです" * 15 + "悪人" + "今日は天気がいいです" * 15, "abcdefghij" * 9 + "zwumpf" + "abcdefghij" * 9, "so/zwumpfig", "über-zwumpf"):
+        assert features.of(text)[2] >= 3 > clean[2] == 0
+    # wherever it stands, also across the ends of the parts
+    assert all(features.of("天" * i + "悪人" + "気" * 200)[2] == 3 for i in range(0, 140))
+    train = {e for u in toxicity.units("天" * 63 + "悪人" + "気" * 200) for e in toxicity.inner_entries(u)}
+    assert "悪人" in train
+
+
+def test_runs_of_signs_and_long_words_stay_cheap():
+    features, start = toxicity.Features({"a": 1.0}), time.process_time()
+    for text in ("a" + "-" * 1_000_000 + "b", "-" * 1_000_000, "a-" * 500_000):
+        assert np.isfinite(features.of(text)).all()
+    assert time.process_time() - start < 3
+    table = WordTable(lambda word: [len(word)], 1)
+    assert [float(r[0]) for rows in table.of("x" * 5000 + " y " + "x" * 5000) for r in rows] == [5000, 1, 5000]
+    assert list(table) == ["y"]
+
+
+def test_scores_equal_a_plain_calculation(spark):
+    """One document at a time, one tree at a time."""
+    rows = invented_documents(spark, 300).cache()
+    model = toxicity.train_toxicity(rows, rows.select("doc_id", "toxic"))
+
+    def plain_score(text):
+        x, total = toxicity.Features(model.lexicon).of(text), model.trees.base
+        for feature, limit, value in model.trees.fitted:
+            node = 0
+            while node < len(feature):
+                node = 2 * node + 1 + int(x[feature[node]] > limit[node])
+            total += value[node - len(feature)]
+        return np.interp(total, *model.curve)
+
+    for r in rows.select("text", model.score(F.col("text")).alias("score")).collect():
+        assert r["score"] == pytest.approx(plain_score(r["text"]))
+
+
 def test_toxicity_without_labels_or_rows(spark):
     rows = invented_documents(spark, 5)
     labels = rows.select("doc_id", F.lit(None).cast("int").alias("toxic"))
