@@ -152,16 +152,16 @@ def city_week_over_week(observations: DataFrame) -> DataFrame:
     )
 
 
-def true_variance(variance: Column, mean: Column) -> Column:
-    """Zero where a variance made from sums is no more than their rounding error."""
-    return F.when(variance > 1e-12 * (mean * mean + 1), variance).otherwise(0.0)
+def spread(variance: Column, mean: Column) -> Column:
+    """The standard deviation; zero where it is no more than the rounding error of means that are really equal."""
+    return F.when(variance > F.pow(1e-12 * (F.abs(mean) + 1), 2), F.sqrt(variance)).otherwise(0.0)
 
 
 def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 15, min_days: int = 7,
                                threshold: float = 3.0) -> DataFrame:
     """City-days whose mean temperature is far from the city's neighbouring days.
 
-    Daily means use the ordinary (non-NULL, non-NaN) avg_tmpr_c of a city's rows
+    Daily means use the finite avg_tmpr_c of a city's rows
     with a yyyy-MM-dd wthr_date. A day's baseline is every other day of the same
     city within ``half_width_days`` either side; with at least ``min_days`` such
     days and a positive sample standard deviation, the day is listed when its
@@ -169,25 +169,23 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
     window over a city holds one row per day.
     """
     t = F.col("avg_tmpr_c")
-    ordinary = observations.filter(t.isNotNull() & ~F.isnan(t) & is_iso_date("wthr_date"))
+    ordinary = observations.filter(ordinary_temperature() & is_iso_date("wthr_date"))
     means = ordinary.groupBy("city", "wthr_date").agg(F.avg(t).alias("average_temperature")).withColumn(
         "_day", F.unix_date(F.try_to_date("wthr_date", "yyyy-MM-dd"))
     ).filter(F.col("_day").isNotNull())
     near = Window.partitionBy("city").orderBy("_day").rangeBetween(-half_width_days, half_width_days)
     m = F.col("average_temperature")
-    with_sums = means.select(
-        "*",
-        (F.count(F.lit(1)).over(near) - 1).alias("_n"),
-        (F.sum(m).over(near) - m).alias("_s1"),
-        (F.sum(m * m).over(near) - m * m).alias("_s2"),
-    )
-    n = F.col("_n")
-    baseline_mean = F.col("_s1") / n
-    variance = true_variance((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), baseline_mean)
-    scored = with_sums.filter(n >= min_days).select(
-        "city", "wthr_date", "average_temperature",
-        baseline_mean.alias("baseline_mean"), F.sqrt(variance).alias("baseline_stddev"),
-    )
+    # at most one value for each day of the window; small numbers, as they are taken relative to one of the days
+    days = means.select("*", F.collect_list(F.struct("_day", m.alias("_mean"))).over(near).alias("_near"))
+    others = F.filter("_near", lambda d: d["_day"] != F.col("_day"))
+    compared = days.withColumn("_base", F.get(others, F.lit(0))["_mean"]).withColumn(
+        "_others", F.transform(others, lambda d: d["_mean"] - F.col("_base"))).withColumn("_n", F.size("_others")).filter(F.col("_n") >= min_days)
+    apart = F.try_divide(F.aggregate("_others", F.lit(0.0), lambda a, d: a + d), F.col("_n"))
+    squares = compared.withColumn("_apart", apart).withColumn(
+        "_squares", F.aggregate("_others", F.lit(0.0), lambda a, d: a + (d - F.col("_apart")) * (d - F.col("_apart"))))
+    mean = F.col("_base") + F.col("_apart")
+    scored = squares.select("city", "wthr_date", "average_temperature", mean.alias("baseline_mean"),
+                            spread(F.try_divide("_squares", F.col("_n") - 1), mean).alias("baseline_stddev"))
     z = (F.col("average_temperature") - F.col("baseline_mean")) / F.col("baseline_stddev")
     return scored.filter(F.col("baseline_stddev") > 0).withColumn("z_score", z).filter(
         F.abs(F.col("z_score")) > threshold
@@ -195,7 +193,8 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
 
 
 def ordinary_temperature() -> Column:
-    return F.col("avg_tmpr_c").isNotNull() & ~F.isnan("avg_tmpr_c")
+    """True for a temperature that is a finite number."""
+    return F.coalesce(F.abs("avg_tmpr_c") < float("inf"), F.lit(False))
 
 
 def apart_from_others(hotel_days: DataFrame, min_others: int) -> DataFrame:
@@ -203,33 +202,42 @@ def apart_from_others(hotel_days: DataFrame, min_others: int) -> DataFrame:
 
     Adds their number, mean and sample standard deviation (``others_count``,
     ``others_mean``, ``others_stddev``) and leaves out hotel-days with fewer than
-    ``min_others``. City-day sums come from a partial aggregate, not a window, so a
-    city-day with very many hotels never sits in one task.
+    ``min_others``. Sums come from partial aggregates, not a window, so a city-day with
+    very many hotels never sits in one task. They are kept apart by how far values lie from
+    the middle one, each doubling of the distance for itself. So a hotel can be taken out of
+    its own sum, and a very wrong station doesn't wipe out the digits of the others.
     """
-    sums = hotel_days.groupBy("wthr_date", "city").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum("temperature").alias("_s1"),
-        F.sum(F.col("temperature") * F.col("temperature")).alias("_s2"),
-    ).withColumnRenamed("wthr_date", "_date").withColumnRenamed("city", "_city")
-    joined = hotel_days.join(
-        sums,
-        hotel_days["wthr_date"].eqNullSafe(sums["_date"]) & hotel_days["city"].eqNullSafe(sums["_city"]),
-    )
-    x = F.col("temperature")
-    n = F.col("_c") - 1
-    rest = F.col("_s1") - x
-    mean = rest / n
-    variance = true_variance((F.col("_s2") - x * x - rest * rest / n) / (n - 1), mean)
-    return joined.filter(n >= min_others).select(
-        "wthr_date", "city", "id", "temperature",
-        n.alias("others_count"), mean.alias("others_mean"), F.sqrt(variance).alias("others_stddev"),
+    keys = ["wthr_date", "city"]
+    middle = hotel_days.groupBy(*keys).agg(F.percentile_approx("temperature", 0.5).alias("_middle"))
+    placed = _beside(hotel_days, middle, keys).withColumn("_d", F.col("temperature") - F.col("_middle")).withColumn(
+        "_far", F.coalesce(F.log2(F.abs("_d")).cast("int"), F.lit(-10_000)))
+    d = F.col("_d")
+    levels = placed.groupBy(*keys, "_far").agg(F.count(F.lit(1)).alias("n"), F.sum(d).alias("s1"), F.sum(d * d).alias("s2"))
+    sums = levels.groupBy(*keys).agg(F.collect_list(F.struct("_far", "n", "s1", "s2")).alias("_levels"))
+    compared = _beside(placed, sums, keys).withColumn("_others", F.expr("""
+        aggregate(_levels, struct(0L as n, 0D as s1, 0D as s2), (a, l) -> struct(
+            a.n + l.n - if(l._far = _far, 1L, 0L) as n,
+            a.s1 + if(l._far = _far, if(l.n = 1, 0D, l.s1 - _d), l.s1) as s1,
+            a.s2 + if(l._far = _far, if(l.n = 1, 0D, l.s2 - _d * _d), l.s2) as s2))"""))
+    n, s1, s2 = (F.col(f"_others.{c}") for c in ("n", "s1", "s2"))
+    mean = F.col("_middle") + F.try_divide(s1, n)
+    return compared.filter(n >= min_others).select(
+        *keys, "id", "temperature", n.alias("others_count"), mean.alias("others_mean"),
+        spread(F.try_divide(s2 - F.try_divide(s1 * s1, n), n - 1), mean).alias("others_stddev"),
     )
 
 
+def _beside(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join what ``groups`` says of each group, NULL keys included."""
+    renamed = groups.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in groups.columns if c not in keys])
+    on = [rows[k].eqNullSafe(renamed[f"_{k}"]) for k in keys]
+    return rows.join(renamed, on).drop(*[f"_{k}" for k in keys])
+
+
 def hotel_temperature_outliers(observations: DataFrame, min_others: int = 5, threshold: float = 3.0) -> DataFrame:
     """Hotel-days whose temperature is far from the other hotels of the city that day.
 
-    A hotel-day's temperature is the mean of its ordinary (non-NULL, non-NaN)
-    values. Each is compared with the other hotels of the same (wthr_date, city):
+    A hotel-day's temperature is the mean of its finite values. Each is compared with the other hotels of the same (wthr_date, city):
     with at least ``min_others`` of them and a positive sample standard deviation,
     it is listed when it lies more than ``threshold`` deviations from their mean.
     """
@@ -252,8 +260,7 @@ def city_heat_waves(observations: DataFrame, hot_share: float = 0.1, min_days: i
     """
     t = F.col("avg_tmpr_c")
     day = F.unix_date(F.try_to_date("wthr_date", "yyyy-MM-dd"))
-    rows = observations.filter(F.col("city").isNotNull() & is_iso_date("wthr_date") & ordinary_temperature()
-                               & (F.abs(t) < float("inf")))
+    rows = observations.filter(F.col("city").isNotNull() & is_iso_date("wthr_date") & ordinary_temperature())
     days = rows.groupBy("city", "wthr_date").agg(
         F.sum(t).alias("t_sum"), F.count(t).alias("t_count"), F.max(t).alias("t_max")
     ).withColumn("day", day).filter(F.col("day").isNotNull()).withColumn("mean", F.round(F.col("t_sum") / F.col("t_count"), 6))

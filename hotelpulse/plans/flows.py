@@ -19,7 +19,7 @@ from hotelpulse.sources.archive import archive_days, day_partitioned_path, read_
 from hotelpulse.sources.landing import append_landing, replay
 from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.runner import rows_read, run_available, start_foreach, state_partitions
-from hotelpulse.streaming.sinks import LabelledSnapshots, SnapshotPublisher, commit_markers, latest_snapshot
+from hotelpulse.streaming.sinks import SnapshotPublisher, commit_markers, latest_snapshot
 from hotelpulse.streaming.source import read_landing_stream
 
 
@@ -52,22 +52,27 @@ def replay_and_stream_top_cities(spark: SparkSession, archive_path: str, work: s
 def running_snapshots(spark: SparkSession, archive_path: str, work: str, partitions: int | None = None) -> DataFrame:
     """The running daily results after each arriving day of files.
 
-    Each archive partition day (a drop) is appended to landing and then taken as
-    exactly one micro-batch (an ``availableNow`` run over the same checkpoint);
-    the full result after it is published under the drop's key.
+    One query runs throughout. Each archive partition day (a drop) is written aside and moved
+    into landing as one folder, so the query takes it as one micro-batch. That writes only the
+    days it changes, and a version of the results, labelled with the drop, that shares the
+    files of all others with the version before.
     """
-    landing = f"{work}/landing"
+    landing, incoming = f"{work}/landing", f"{work}/incoming"
     fs.mkdirs(spark, landing)
-    result = agg.running_daily_results(read_landing_stream(spark, landing))
-    snaps = LabelledSnapshots(f"{work}/snapshots", lambda hotels: result.finish(hotels).drop("rows"), "drop_key")
+    days = agg.daily_results(f"{work}/days", keep=None)
     source = day_partitioned_path(spark, archive_path, f"{work}/archive")
     archive = read_archive(spark, source)
     with state_partitions(spark, partitions):
-        for day in archive_days(spark, source):
-            append_landing(select_day(archive, *day), landing)
-            snaps.label = "-".join(day)
-            run_available(result.state, snaps, f"{work}/checkpoint")
-    return snaps.read_all(spark)
+        query = start_foreach(read_landing_stream(spark, landing, nested=True), days, f"{work}/checkpoint", "append")
+        try:
+            for day in archive_days(spark, source):
+                days.label = "-".join(day)
+                append_landing(select_day(archive, *day), f"{incoming}/{days.label}")
+                fs.move(spark, f"{incoming}/{days.label}", f"{landing}/{days.label}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    return days.results.history(spark, "drop_key").drop("rows")
 
 
 class IdleRestartReadRows(RuntimeError):

@@ -18,6 +18,7 @@ from hotelpulse.streaming import aggregates as agg
 from hotelpulse.streaming.runner import run_available, state_partitions
 from hotelpulse.streaming.sinks import SnapshotPublisher, UpsertTable, latest_snapshot, ranked_top
 from hotelpulse.streaming.source import read_landing_stream
+from hotelpulse.streaming.versions import day_part
 
 
 
@@ -28,6 +29,12 @@ def _publish(spark: SparkSession, result: DataFrame, work: str, transform=None,
     return latest_snapshot(spark, f"{work}/snapshots")
 
 
+def _run_groups(spark: SparkSession, groups, landing: str, work: str, partitions: int | None) -> None:
+    """Merge the rows of all new files into running groups, whose state lies beside the results."""
+    with state_partitions(spark, partitions):
+        run_available(read_landing_stream(spark, landing), groups, f"{work}/checkpoint", output_mode="append")
+
+
 def stream_daily_hotel_counts(spark: SparkSession, landing: str, work: str, exact: bool = False,
                               partitions: int | None = None) -> DataFrame:
     """Running distinct hotels per city and day (estimate by default), largest first."""
@@ -60,8 +67,20 @@ def stream_city_summary(spark: SparkSession, landing: str, work: str, partitions
 
 def stream_city_rollup(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running results per city and day and per city, from one streaming query."""
-    result = agg.running_rollup(read_landing_stream(spark, landing), exact=True)
-    return _publish(spark, result.state, work, result.finish, partitions)
+    days, cities = agg.daily_results(f"{work}/days"), agg.city_results(f"{work}/cities")
+
+    def both(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.select("wthr_date", "city", "id", "avg_tmpr_c").persist()  # the new files are read once
+        try:
+            days(rows, batch_id)
+            cities(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    _run_groups(spark, both, landing, work, partitions)
+    day_rows = days.read(spark).select(F.lit("day").alias("grain"), "*")
+    city_rows = cities.read(spark).select(F.lit("city").alias("grain"), F.lit(None).cast("string").alias("wthr_date"), "*")
+    return day_rows.unionByName(city_rows).drop("rows")
 
 
 def daily_series_of_top(k: int):
@@ -95,7 +114,7 @@ def stream_top_city_daily_series(spark: SparkSession, landing: str, work: str, k
 def stream_upsert_daily_temperatures(spark: SparkSession, landing: str, work: str,
                                      partitions: int | None = None) -> DataFrame:
     """Daily temperatures merged into a keyed table, only changed groups per micro-batch."""
-    table = UpsertTable(f"{work}/table", keys=DAY_KEYS)
+    table = UpsertTable(f"{work}/table", keys=DAY_KEYS, part=day_part())
     result = agg.running_daily_temperatures(read_landing_stream(spark, landing))
     with state_partitions(spark, partitions):
         run_available(result, table, f"{work}/checkpoint", output_mode="update")
@@ -138,8 +157,9 @@ def stream_late_rows_by_drop(spark: SparkSession, landing: str, work: str,
 
 def stream_daily_results(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running exact hotels, rows and temperature measures per city and day."""
-    result = agg.running_daily_results(read_landing_stream(spark, landing))
-    return _publish(spark, result.state, work, result.finish, partitions)
+    days = agg.daily_results(f"{work}/days")
+    _run_groups(spark, days, landing, work, partitions)
+    return days.read(spark)
 
 
 def stream_hotel_coverage(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
@@ -171,5 +191,6 @@ def stream_monthly_hotel_retention(spark: SparkSession, landing: str, work: str,
 def stream_temperature_outliers(spark: SparkSession, landing: str, work: str,
                                 partitions: int | None = None) -> DataFrame:
     """The current list of hotel-days that stand apart from their city, to find faulty stations."""
-    result = agg.running_temperature_outliers(read_landing_stream(spark, landing))
-    return _publish(spark, result.state, work, result.finish, partitions)
+    hotels = agg.temperature_outliers(f"{work}/hotels")
+    _run_groups(spark, hotels, landing, work, partitions)
+    return hotels.read(spark)

@@ -60,3 +60,41 @@ def glob_dirs(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return [st.getPath().toString() for st in found if st.isDirectory()]
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly in a directory; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that readers see only when it is whole."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/_{name}"
+    fs, p = _fs_and_path(spark, hidden)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    move(spark, hidden, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder that this process made; on most filesystems, all at once."""
+    fs, p = _fs_and_path(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")

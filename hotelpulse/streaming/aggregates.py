@@ -10,6 +10,10 @@ group and hotel, spread over all state partitions by both, so a hot city never
 sits in one of them. The result of a micro-batch is then an ordinary aggregation
 of that state, which the snapshot's writer runs: a :class:`Running` holds both
 parts. Every file is read once, and several results can follow from one state.
+
+State per hotel and day grows with history, though a micro-batch changes few days. Results of
+that grain are kept as :class:`~hotelpulse.streaming.versions.RunningGroups`, which read and
+write only the days with new rows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from hotelpulse.operators.city import apart_from_others, ordinary_temperature
 from hotelpulse.operators.hotels import is_month, retention_by_month
 from hotelpulse.operators.ranking import hotels_first_order
 from hotelpulse.schema import CITY_KEYS, DAY_KEYS
+from hotelpulse.streaming.versions import RunningGroups, day_part
 
 
 class Running(NamedTuple):
@@ -48,16 +53,20 @@ def hotel_groups(stream: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def merged_groups(hotels: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group and hotel from several of :func:`hotel_groups`; ``keys`` may be coarser."""
+    return hotels.groupBy(*keys, "id").agg(
+        F.sum("rows").alias("rows"), F.sum("t_sum").alias("t_sum"), F.sum("t_count").alias("t_count"),
+        F.max("t_max").alias("t_max"), F.min("t_min").alias("t_min"),
+    )
+
+
 def group_results(hotels: DataFrame, keys: list[str]) -> DataFrame:
     """Exact hotels, rows and temperature measures per group, from :func:`hotel_groups`.
 
     ``keys`` may be coarser than those of ``hotels``.
     """
-    by_hotel = hotels.groupBy(*keys, "id").agg(
-        F.sum("rows").alias("rows"), F.sum("t_sum").alias("t_sum"), F.sum("t_count").alias("t_count"),
-        F.max("t_max").alias("t_max"), F.min("t_min").alias("t_min"),
-    )
-    return by_hotel.groupBy(*keys).agg(
+    return merged_groups(hotels, keys).groupBy(*keys).agg(
         F.count("id").alias("hotels_count"), F.sum("rows").alias("rows"),
         F.try_divide(F.sum("t_sum"), F.sum("t_count")).alias("average_temperature"),
         F.max("t_max").alias("max_temperature"), F.min("t_min").alias("min_temperature"),
@@ -123,9 +132,16 @@ def running_rollup(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_R
         F.approx_count_distinct("id", rsd).alias("hotels_count"), *temperature_measures()))
 
 
-def running_daily_results(stream: DataFrame) -> Running:
-    """Exact hotels, rows and temperature measures per (wthr_date, city), kept current."""
-    return Running(hotel_groups(stream, DAY_KEYS), lambda hotels: group_results(hotels, DAY_KEYS))
+def daily_results(root: str, keep: int | None = 3) -> RunningGroups:
+    """Exact hotels, rows and temperature measures per (wthr_date, city), for the days with new rows."""
+    return RunningGroups(root, lambda rows: hotel_groups(rows, DAY_KEYS), lambda hotels: merged_groups(hotels, DAY_KEYS),
+                         lambda hotels: group_results(hotels, DAY_KEYS), day_part(), keep)
+
+
+def city_results(root: str) -> RunningGroups:
+    """The same per city over all days; its state has a row per hotel, however many days there are."""
+    return RunningGroups(root, lambda rows: hotel_groups(rows, CITY_KEYS), lambda hotels: merged_groups(hotels, CITY_KEYS),
+                         lambda hotels: group_results(hotels, CITY_KEYS))
 
 
 def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
@@ -154,24 +170,22 @@ def running_monthly_retention(stream: DataFrame) -> Running:
     return Running(months, retention_by_month)
 
 
-def running_temperature_outliers(stream: DataFrame, min_others: int = 5, threshold: float = 3.0,
-                                 margin: float = 1e-6) -> Running:
+def temperature_outliers(root: str, min_others: int = 5, threshold: float = 3.0, margin: float = 1e-6) -> RunningGroups:
     """Hotel-days whose temperature stands apart from the other hotels of the city that day.
 
-    Every hotel of a city-day is compared anew after each micro-batch, so a hotel-day
-    leaves the list when later rows bring it back to the others. Deviations below
-    ``margin`` count as none. Rows without a day, a city, an id or a finite temperature
-    are left out.
+    Every hotel of a day with new rows is compared anew, so a hotel-day leaves the list when
+    later rows bring it back to the others. Deviations below ``margin`` count as none. Rows
+    without a day, a city, an id or a finite temperature are left out.
     """
-    known = F.col("wthr_date").isNotNull() & F.col("city").isNotNull() & (F.col("id") != "")
-    finite = stream.filter(known & ordinary_temperature() & (F.abs("avg_tmpr_c") < float("inf")))
-    means = finite.groupBy(*DAY_KEYS, "id").agg(F.avg("avg_tmpr_c").alias("temperature"))
+    known = F.col("wthr_date").isNotNull() & F.col("city").isNotNull() & (F.col("id") != "") & ordinary_temperature()
 
-    def outliers(hotel_days: DataFrame) -> DataFrame:
+    def outliers(hotels: DataFrame) -> DataFrame:
+        hotel_days = hotels.select(*DAY_KEYS, "id", (F.col("t_sum") / F.col("t_count")).alias("temperature"))
         distance = F.abs(F.col("temperature") - F.col("others_mean"))
         far = (F.col("others_stddev") >= margin) & (distance > threshold * F.col("others_stddev") + margin)
         return apart_from_others(hotel_days, min_others).filter(far).select(
             *DAY_KEYS, "id", F.col("temperature").alias("average_temperature"), "others_count",
             F.col("others_mean").alias("others_average"), F.col("others_stddev").alias("others_deviation"))
 
-    return Running(means, outliers)
+    return RunningGroups(root, lambda rows: hotel_groups(rows.filter(known), DAY_KEYS),
+                         lambda hotels: merged_groups(hotels, DAY_KEYS), outliers, day_part())

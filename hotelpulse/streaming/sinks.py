@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hotelpulse.sources import fs
+from hotelpulse.streaming.versions import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -86,31 +87,6 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/batch-{newest}")
 
 
-class LabelledSnapshots:
-    """Writes each micro-batch's result under the label set before it ran.
-
-    Used when every snapshot matters (e.g. one per arriving day). A retried
-    micro-batch with the same label overwrites its own folder.
-    """
-
-    def __init__(self, root: str, transform: Transform | None = None, label_column: str = "label"):
-        self.root = root.rstrip("/")
-        self.transform = transform
-        self.label_column = label_column
-        self.label: str | None = None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.label is None:
-            raise RuntimeError("set a label before the micro-batch runs")
-        result = self.transform(batch) if self.transform else batch
-        result.select(F.lit(self.label).alias(self.label_column), "*").write.mode("overwrite").parquet(
-            f"{self.root}/snapshot-{self.label}"
-        )
-
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/snapshot-*")
-
-
 def ranked_top(order: list, rank_column: str = "rank") -> Transform:
     """A snapshot transform numbering the (at most k) rows of a top-k result."""
     def transform(batch: DataFrame) -> DataFrame:
@@ -123,56 +99,33 @@ def ranked_top(order: list, rank_column: str = "rank") -> Transform:
 class UpsertTable:
     """A keyed table kept current by merging the groups each micro-batch changed.
 
-    Each micro-batch writes a new full version ``v-<batch_id>`` = the previous
-    complete version without the changed keys (matched null-safely) plus the
-    changed rows, then a commit marker. A retried micro-batch rebuilds the same
-    version from the same predecessor, so replays are harmless. Keys stay unique
-    because each changed key replaces its old row. Versions this sink wrote in
-    the current run beyond the newest ``keep`` are removed (marker first).
+    Only the partitions that hold a changed group are written anew: their rows without the
+    changed keys (matched null-safely) plus the changed rows. ``part`` follows from the keys.
+    A retried micro-batch starts from the version before it, so replays are harmless.
     """
 
-    def __init__(self, root: str, keys: list[str], keep: int = 3):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, keys: list[str], part: Column | None = None, keep: int = 3):
         self.keys = keys
-        self.keep = max(2, keep)
-        self._written: list[int] = []
-
-    def _committed_versions(self, spark: SparkSession) -> list[int]:
-        if not fs.exists(spark, f"{self.root}/commits"):
-            return []
-        rows = spark.read.parquet(f"{self.root}/commits/v-*").select("batch_id").collect()
-        return sorted(r["batch_id"] for r in rows)
+        self.table = VersionedTable(root, part, keep)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()  # used twice, and its state is to be evaluated once
+        changed = changed.persist()  # used more than once, and its state is to be evaluated once
         try:
-            self._merge(changed, batch_id)
+            parts = self.table.changed_parts(changed)
+            if parts:
+                self.table.replace(self._merged(changed, parts, batch_id), parts, batch_id)
         finally:
             changed.unpersist()
 
-    def _merge(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        previous = [v for v in self._committed_versions(spark) if v < batch_id]
-        if previous:
-            base = spark.read.parquet(f"{self.root}/v-{previous[-1]}")
-            cond = [base[k].eqNullSafe(changed[k]) for k in self.keys]
-            kept = base.join(changed.select(*self.keys), cond, "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(f"{self.root}/v-{batch_id}")
-        spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("overwrite").parquet(
-            f"{self.root}/commits/v-{batch_id}"
-        )
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        while len(self._written) > self.keep:
-            old = self._written.pop(0)
-            fs.delete_own(spark, f"{self.root}/commits/v-{old}")
-            fs.delete_own(spark, f"{self.root}/v-{old}")
+    def _merged(self, changed: DataFrame, parts: list[str], batch_id: int) -> DataFrame:
+        before = self.table.read(changed.sparkSession, parts, before=batch_id)
+        if before is None:
+            return changed
+        same = [before[k].eqNullSafe(changed[k]) for k in self.keys]
+        return before.join(changed.select(*self.keys), same, "left_anti").unionByName(changed)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._committed_versions(spark)
-        if not versions:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return spark.read.parquet(f"{self.root}/v-{versions[-1]}")
+        found = self.table.read(spark)
+        if found is None:
+            raise FileNotFoundError(f"no rows under {self.table.root}")
+        return found

@@ -13,10 +13,8 @@ from tests.fixture_rows import edge_observations
 EXACT_RESULTS = {
     "summary": agg.running_city_summary,
     "rollup": agg.running_rollup,
-    "daily": agg.running_daily_results,
     "coverage": agg.running_hotel_coverage,
     "retention": agg.running_monthly_retention,
-    "outliers": agg.running_temperature_outliers,
 }
 
 
