@@ -175,17 +175,15 @@ def city_temperature_anomalies(observations: DataFrame, half_width_days: int = 1
     ).filter(F.col("_day").isNotNull())
     near = Window.partitionBy("city").orderBy("_day").rangeBetween(-half_width_days, half_width_days)
     m = F.col("average_temperature")
-    # at most one value for each day of the window; small numbers, as they are taken relative to one of the days
-    days = means.select("*", F.collect_list(F.struct("_day", m.alias("_mean"))).over(near).alias("_near"))
-    others = F.filter("_near", lambda d: d["_day"] != F.col("_day"))
-    compared = days.withColumn("_base", F.get(others, F.lit(0))["_mean"]).withColumn(
-        "_others", F.transform(others, lambda d: d["_mean"] - F.col("_base"))).withColumn("_n", F.size("_others")).filter(F.col("_n") >= min_days)
-    apart = F.try_divide(F.aggregate("_others", F.lit(0.0), lambda a, d: a + d), F.col("_n"))
-    squares = compared.withColumn("_apart", apart).withColumn(
-        "_squares", F.aggregate("_others", F.lit(0.0), lambda a, d: a + (d - F.col("_apart")) * (d - F.col("_apart"))))
-    mean = F.col("_base") + F.col("_apart")
-    scored = squares.select("city", "wthr_date", "average_temperature", mean.alias("baseline_mean"),
-                            spread(F.try_divide("_squares", F.col("_n") - 1), mean).alias("baseline_stddev"))
+    # at most one value for each day of the window; the running mean and squares lose no digits beside a very wrong day
+    days = means.select("*", F.collect_list(F.struct("_day", m.alias("_mean"))).over(near).alias("_near")).withColumn("_others", F.expr("""
+        aggregate(filter(_near, d -> d._day <> _day), struct(0L as n, 0D as mean, 0D as squares), (a, d) -> struct(
+            a.n + 1 as n, a.mean + (d._mean - a.mean) / (a.n + 1) as mean,
+            a.squares + (d._mean - a.mean) * (d._mean - a.mean) * a.n / (a.n + 1) as squares))"""))
+    n, mean = F.col("_others.n"), F.col("_others.mean")
+    scored = days.filter(n >= min_days).select(
+        "city", "wthr_date", "average_temperature", mean.alias("baseline_mean"),
+        spread(F.try_divide("_others.squares", n - 1), mean).alias("baseline_stddev"))
     z = (F.col("average_temperature") - F.col("baseline_mean")) / F.col("baseline_stddev")
     return scored.filter(F.col("baseline_stddev") > 0).withColumn("z_score", z).filter(
         F.abs(F.col("z_score")) > threshold

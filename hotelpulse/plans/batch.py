@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse.operators import city, daily, hotels, landing_audit, lateness, producers, quality
+from hotelpulse.operators import city, daily, hotels, landing_audit, lateness, locate, producers, quality
 from hotelpulse.schema import OBSERVATION_COLUMNS
 from hotelpulse.session import new_work_dir
 from hotelpulse.sources import archive as archive_src
@@ -404,3 +404,13 @@ def city_heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotel_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current master record of every hotel, from both producers."""
     return hotels.hotel_registry(observations(spark, tables_dir).unionByName(drift_observations(spark, tables_dir)))
+
+
+def fill_missing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a copy of the archive with missing cities filled in, and report where each came from."""
+    work = new_work_dir(spark, "fill_missing_cities")
+    rows = observations(spark, tables_dir)
+    locate.missing_cities(rows).write.parquet(f"{work}/found")
+    found = spark.read.parquet(f"{work}/found")
+    archive_src.write_archive(locate.with_cities(rows, found), f"{work}/archive")
+    return found

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hotelpulse.operators.ranking import hotels_first_order
 from hotelpulse.schema import CITY_KEYS, DAY_KEYS, OBSERVATION_COLUMNS
 from hotelpulse.streaming import aggregates as agg
+from hotelpulse.streaming.deliveries import MissingDeliveries, both_feeds
 from hotelpulse.streaming.runner import run_available, state_partitions
 from hotelpulse.streaming.sinks import SnapshotPublisher, UpsertTable, latest_snapshot, ranked_top
 from hotelpulse.streaming.source import read_landing_stream
@@ -194,3 +195,12 @@ def stream_temperature_outliers(spark: SparkSession, landing: str, work: str,
     hotels = agg.temperature_outliers(f"{work}/hotels")
     _run_groups(spark, hotels, landing, work, partitions)
     return hotels.read(spark)
+
+
+def stream_missing_deliveries(spark: SparkSession, landing: str, second_landing: str, work: str,
+                              partitions: int | None = None) -> DataFrame:
+    """Hotel-days that the second producer delivered and the first still owed a week later."""
+    missing = MissingDeliveries(f"{work}/deliveries")
+    with state_partitions(spark, partitions):
+        run_available(both_feeds(spark, landing, second_landing), missing, f"{work}/checkpoint", output_mode="append")
+    return missing.read(spark)

@@ -41,6 +41,22 @@ def test_drift_issues_name_every_difference():
     issues = {(c, i) for _, c, i, _, _ in drift_issues("t", stored)}
     assert issues == {("address", "missing"), ("geohash", "case"), ("id", "type"), ("source_file", "extra")}
     assert drift_issues("t", DECLARED_SCHEMA) == []
+    both = [f for f in DECLARED_SCHEMA.fields if f.name != "geoHash"] + [T.StructField("GEOHASH", T.LongType())]
+    assert drift_issues("t", T.StructType(both)) == [("t", "GEOHASH", "case", "string", "bigint"), ("t", "GEOHASH", "type", "string", "bigint")]
+
+
+def test_footers_are_opened_by_the_store_that_the_caller_names(tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+
+    from hotelpulse.sources.declared import stored_schema
+
+    (tmp_path / "bucket").mkdir()
+    pq.write_table(pa.table({"id": ["1"]}), tmp_path / "bucket" / "x.parquet")
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    assert stored_schema("s3a://bucket/x.parquet", store).names == ["id"]
+    assert stored_schema(f"file://{tmp_path}/bucket/x.parquet").names == ["id"]
 
 
 def test_partition_days_stay_zero_padded(spark, scratch):
