@@ -20,7 +20,7 @@ from zlib import crc32
 import numpy as np
 
 BLOCK_IDS = 4096
-LANES = 1024
+LANES = 512
 MAGIC = b"IDRC"
 HEADER = struct.Struct("<4sII")  # magic, ids, CRC-32 of the ids
 
@@ -36,7 +36,7 @@ WHOLE = 1 << 14  # a distribution's total
 SCALE = 15  # bits of the coder's total
 LOW_BITS = np.uint64((1 << 48) - 1)
 #: What a distribution should have said, had it known the event: cumulated, by event.
-TARGETS = np.where(EVENTS[:, None] <= EVENTS, WHOLE, 0).astype(np.int32)
+TARGETS = np.where(EVENTS[:, None] <= EVENTS, WHOLE, 0).astype(np.int16)
 #: The event of each rank and of each new id.
 RANK_EVENT = np.array([RANKED - 1 + i.bit_length() for i in range(RANKS)])
 NEW_EVENT = np.array([NEW + max(i.bit_length() - 8, 0) for i in range(1 << 16)])
@@ -47,42 +47,44 @@ class Mixture:
 
     def __init__(self, lanes: int):
         self.lanes = np.arange(lanes)
-        self.said = np.full((2, lanes * SLOTS), -1, np.int32)  # by the longer, the shorter context
-        self.sure = np.zeros((2, lanes * SLOTS), np.int8)
-        even = ((EVENTS + 1) * WHOLE // len(EVENTS)).astype(np.int32)
+        self.slots = np.arange(2 * lanes).reshape(2, lanes) * SLOTS  # where those of each context and lane begin
+        self.said = np.full(2 * lanes * SLOTS, -1, np.int32)  # by the longer, the shorter context
+        self.sure = np.zeros(2 * lanes * SLOTS, np.int8)
+        even = ((EVENTS + 1) * WHOLE // len(EVENTS)).astype(np.int16)
         self.known = np.tile(even, (lanes * (1 + 2 * (SURE + 1)), 1))
-        self.weights = np.full((lanes, 2), 1365, np.int32)  # of 4096; the third has the rest
+        self.first = self.lanes * (1 + 2 * (SURE + 1))
+        self.weights = np.full((2, lanes), 1365, np.int32)  # of 4096; the third has the rest
         self.last = np.zeros((2, lanes), np.int64)
-        self.rank = np.zeros((lanes, 1 << 16), np.uint16)  # by id; 0 if it hasn't occurred
-        self.ranked = np.zeros((lanes, RANKS), np.uint16)  # ids by rank
-        self.times = np.zeros((lanes, RANKS), np.uint16)  # how often they occurred, by rank
-        self.more = np.zeros((lanes, RANKS), np.uint16)  # how many ids occurred more than so many times
+        self.by_id, self.by_rank = self.lanes << 16, self.lanes * RANKS  # where each lane's numbers begin in the tables below
+        self.rank = np.zeros(lanes << 16, np.uint16)  # by id; 0 if it hasn't occurred
+        self.ranked = np.zeros(lanes * RANKS, np.uint16)  # ids by rank
+        self.times = np.zeros(lanes * RANKS, np.uint16)  # how often they occurred, by rank
+        self.more = np.zeros(lanes * RANKS, np.uint16)  # how many ids occurred more than so many times
         self.counted = 0
 
     def predict(self) -> np.ndarray:
         """The cumulated chances of the next events in each lane, in parts of 2 to the power SCALE."""
         last, before = self.last
-        self.at = np.stack([(last * 40503 + before * 30011 + 7) >> 3, last * 40503 >> 2]) % SLOTS + self.lanes * SLOTS
-        self.ids = np.take_along_axis(self.said, self.at, 1)
-        self.trust = np.take_along_axis(self.sure, self.at, 1)
-        first = self.lanes * (1 + 2 * (SURE + 1))
-        self.rows = np.stack([first, first + 1 + self.trust[0], first + 2 + SURE + self.trust[1]])
-        self.now = self.known[self.rows]
-        zero, one = self.weights.T
+        self.at = np.stack([(last * 40503 + before * 30011 + 7) >> 3, last * 40503 >> 2]) % SLOTS + self.slots
+        self.ids, self.trust = self.said.take(self.at), self.sure.take(self.at)
+        self.rows = np.stack([self.first, self.first + 1 + self.trust[0], self.first + 2 + SURE + self.trust[1]])
+        self.now = self.known.take(self.rows, 0)
+        zero, one = self.weights
         self.mix = np.stack([zero, one, 4096 - zero - one])
-        mixed = (self.now[0] * self.mix[0][:, None] + self.now[1] * self.mix[1][:, None] + self.now[2] * self.mix[2][:, None]) >> 12
+        parts = np.multiply(self.now, self.mix[:, :, None], dtype=np.int32)
+        mixed = (parts[0] + parts[1] + parts[2]) >> 12
         return 2 * mixed - (mixed * len(EVENTS) >> 14) + EVENTS.astype(np.int32) + 1
 
     def event_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each lane's event, and what it leaves open."""
-        rank = self.rank[self.lanes, ids].astype(np.int64)
+        rank = self.rank.take(self.by_id + ids).astype(np.int64)
         event = np.where(rank > 0, RANK_EVENT[rank], NEW_EVENT[ids])
         event = np.where(ids == self.ids[0], LONG, np.where(ids == self.ids[1], SHORT, event))
         return event, np.where(event < RANKED, 0, np.where(rank > 0, rank, ids) - LEAST[event])
 
     def id_of(self, event: np.ndarray, rest: np.ndarray) -> np.ndarray:
         value = LEAST[event] + rest
-        unforeseen = np.where(event < NEW, self.ranked[self.lanes, value % RANKS], value)
+        unforeseen = np.where(event < NEW, self.ranked.take(self.by_rank + value % RANKS), value)
         return np.where(event == LONG, self.ids[0], np.where(event == SHORT, self.ids[1], unforeseen))
 
     def count(self, ids: np.ndarray) -> None:
@@ -90,26 +92,29 @@ class Mixture:
         if self.counted == RANKS - 1:  # there may be no rank left
             return
         self.counted += 1
-        lanes, rank = self.lanes, self.rank[self.lanes, ids]
-        times = np.where(rank > 0, self.times[lanes, rank], 0)
-        place = self.more[lanes, times] + 1
-        other = np.where(rank > 0, self.ranked[lanes, place], ids)
-        rank = np.where(rank > 0, rank, place)
-        self.ranked[lanes, rank], self.rank[lanes, other] = other, rank
-        self.ranked[lanes, place], self.rank[lanes, ids] = ids, place
-        self.times[lanes, place] = times + 1
-        self.more[lanes, times] = place
+        own = self.by_id + ids
+        rank = self.rank.take(own)
+        seen = rank > 0
+        times = np.where(seen, self.times.take(self.by_rank + rank), 0)
+        level = self.by_rank + times
+        place = self.more.take(level) + 1
+        at = self.by_rank + place
+        other = np.where(seen, self.ranked.take(at), ids)
+        rank = np.where(seen, rank, place)
+        self.ranked[self.by_rank + rank], self.rank[self.by_id + other] = other, rank
+        self.ranked[at], self.rank[own] = ids, place
+        self.times[at] = times + 1
+        self.more[level] = place
 
     def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
         """Tell every lane which event and id it was."""
         chance = self.now[:, self.lanes, event] - np.where(event > 0, self.now[:, self.lanes, event - 1], 0)
-        deserved = (chance[:2] << 12) // (chance.sum(axis=0) + 1)
-        self.weights += ((deserved - self.mix[:2]) >> 5).T
-        self.known[self.rows] = self.now + ((TARGETS[event] - self.now) >> 5)
+        deserved = (chance[:2].astype(np.int32) << 12) // (chance.sum(axis=0, dtype=np.int32) + 1)
+        self.weights += (deserved - self.mix[:2]) >> 5
+        self.known[self.rows] = self.now + ((TARGETS.take(event, 0) - self.now) >> 5)
         right = self.ids == ids
-        lanes = np.arange(2)[:, None]
-        self.said[lanes, self.at] = np.where(right | (self.trust > 1), self.ids, ids)
-        self.sure[lanes, self.at] = np.where(right, np.minimum(self.trust + 1, SURE), self.trust >> 1)
+        self.said[self.at] = np.where(right | (self.trust > 1), self.ids, ids)
+        self.sure[self.at] = np.where(right, np.minimum(self.trust + 1, SURE), self.trust >> 1)
         self.last = np.stack([ids, self.last[0]])
         self.count(ids)
 
