@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotelpulse.operators import city, daily, hotels, landing_audit, lateness, locate, producers, quality
+from hotelpulse.operators import city, daily, forecast, hotels, landing_audit, lateness, locate, producers, quality
 from hotelpulse.schema import OBSERVATION_COLUMNS
 from hotelpulse.session import new_work_dir
 from hotelpulse.sources import archive as archive_src
@@ -401,6 +401,11 @@ def city_heat_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city.city_heat_waves(observations(spark, tables_dir))
 
 
+def city_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every city's daily mean temperature for the coming week, and a trial on the last one."""
+    return forecast.city_temperature_forecast(observations(spark, tables_dir))
+
+
 def hotel_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current master record of every hotel, from both producers."""
     return hotels.hotel_registry(observations(spark, tables_dir).unionByName(drift_observations(spark, tables_dir)))
