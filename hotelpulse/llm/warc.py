@@ -22,7 +22,7 @@ from hotelpulse.session import new_work_dir
 
 RECORDS_PER_FILE = 10_000
 BATCH_BYTES = 16 << 20
-RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, concurrent_to string, refers_to string, "
+RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, concurrent_to array<string>, refers_to string, "
                  "http_head string, payload binary, payload_bytes bigint, payload_digest string")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -36,7 +36,7 @@ def base32_sha1(payload: Column) -> Column:
 def record(kind: str, record_id: Column, block: Column, content_type: str, **headers: Column) -> Column:
     """One WARC record without the blank lines that end it; headers that are null are left out."""
     lines = [F.lit(f"WARC/1.1\r\nWARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: "), record_id),
-             F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(f"Content-Type: {content_type}")]
+             F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(f"Content-Type: {content_type}")]
     lines += [F.concat(F.lit(f"{name.replace('_', '-')}: "), value) for name, value in headers.items()]
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     return F.concat(F.concat_ws("\r\n", *lines, length), F.lit("\r\n\r\n"), block)
@@ -97,10 +97,12 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
     while line := stream.readline():
         if not line.strip():
             continue
-        headers = {}
+        headers, concurrent = {}, []
         while (line := stream.readline()).strip():
             name, _, value = line.decode().partition(":")
             headers[name.strip().lower()] = value.strip()
+            if name.strip().lower() == "warc-concurrent-to":  # the one header that may occur again
+                concurrent.append(value.strip())
         block = stream.read(int(headers["content-length"]))
         kind, head = headers["warc-type"], b""
         if "http" in headers.get("content-type", ""):
@@ -108,7 +110,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple]:
         digest = b32encode(sha1(block).digest()).decode()
         if kind == "response" and headers.get("warc-payload-digest", f"sha1:{digest}") != f"sha1:{digest}":
             raise ValueError(f"payload of {headers['warc-record-id']} differs from its digest")
-        yield (headers["warc-record-id"], kind, headers.get("warc-target-uri"), headers.get("warc-concurrent-to"),
+        yield (headers["warc-record-id"], kind, headers.get("warc-target-uri"), concurrent,
                headers.get("warc-refers-to"), head.decode(errors="replace"), block, len(block), digest)
 
 
@@ -132,17 +134,34 @@ def read_warc(spark, path: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: ``response``, ``request`` and ``metadata``.
+    """One nested row per capture: its ``response``, and arrays of its ``requests`` and ``metadata``.
 
-    Requests and metadata find their response by the identifier they are concurrent to;
-    either may be missing. Records written twice count once.
+    Records belong together if either names the other as concurrent, directly or through
+    one record between them. Both arrays may be empty. Records written twice count once.
     """
     records = records.dropDuplicates(["record_id"])
+    answers = F.col("record_type").isin("response", "revisit")
     nested = F.struct("record_id", "record_type", "target_uri", "refers_to", "http_head", "payload", "payload_bytes", "payload_digest")
-    response = records.filter(F.col("record_type").isin("response", "revisit")).select(F.col("record_id").alias("capture"), nested.alias("response"))
-    request = records.filter("record_type = 'request'").select(F.col("concurrent_to").alias("capture"), F.struct("record_id", "http_head").alias("request"))
-    metadata = records.filter("record_type = 'metadata'").select(F.col("concurrent_to").alias("capture"), F.struct("record_id", F.col("payload").cast("string").alias("fields")).alias("metadata"))
-    return response.join(request, "capture", "left").join(metadata, "capture", "left").drop("capture")
+    response = records.filter(answers).select(F.col("record_id").alias("capture"), nested.alias("response"))
+    links = records.select(answers.alias("answers"), "record_id", F.explode("concurrent_to").alias("other"))
+    # a record may name its response, be named by it, or share a link with one that does either
+    naming = links.filter("not answers").select("record_id", F.col("other").alias("capture"))
+    named = links.filter("answers").select(F.col("other").alias("record_id"), F.col("record_id").alias("capture"))
+    linked = naming.union(naming.select("capture", "record_id")).toDF("record_id", "between")
+    owned = naming.union(named).withColumnRenamed("record_id", "between")
+    back = named.union(linked.join(owned, "between").select("record_id", "capture"))
+    about = records.filter(F.col("record_type").isin("request", "metadata")).select(
+        "record_id", "record_type", "concurrent_to", "http_head", F.when(F.col("record_type") == "metadata", F.col("payload").cast("string")).alias("fields"))
+    member = F.struct("record_type", "record_id", "http_head", "fields").alias("member")
+    members = about.select(F.explode("concurrent_to").alias("capture"), member).union(about.join(back, "record_id").select("capture", member))
+    grouped = members.groupBy("capture").agg(F.sort_array(F.collect_set("member")).alias("members"))
+
+    def of(kind: str, *fields: str) -> Column:
+        chosen = F.filter(F.coalesce("members", F.array()), lambda m: m["record_type"] == kind)
+        return F.transform(chosen, lambda m: F.struct(*[m[f].alias(f) for f in fields]))
+
+    return response.join(grouped, "capture", "left").select(
+        "response", of("request", "record_id", "http_head").alias("requests"), of("metadata", "record_id", "fields").alias("metadata"))
 
 
 def archived_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -153,7 +172,7 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     response. Repeated rows are captures of their own. An empty table gives an empty result.
     """
     write_warc(pages, path)
-    page_id = F.regexp_extract("metadata.fields", "page-id: (-?\\d+)", 1)
+    page_id = F.regexp_extract(F.get("metadata", F.lit(0))["fields"], "page-id: (-?\\d+)", 1)
     # the pages themselves aren't needed any more, and what is left is read once
     slim = F.when(F.col("record_type") == "metadata", F.col("payload"))
     records = stored(read_warc(pages.sparkSession, path).withColumn("payload", slim), "records")
