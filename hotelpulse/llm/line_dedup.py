@@ -16,6 +16,8 @@ MIN_SITES = 5
 #: Sketches have 2 to this power registers; their error is far below ``DOUBT`` for it.
 SKETCH_BITS = 10
 DOUBT = 0.15
+#: All characters that are white space.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def text_lines(text: Column) -> Column:
@@ -26,7 +28,7 @@ def line_rows(docs: DataFrame) -> DataFrame:
     """A row for each line that isn't blank; ``line`` is 128 bits that stand for its text."""
     rows = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row_key"), F.xxhash64("source").alias("site"),
                        F.posexplode(text_lines(F.col("text"))).alias("pos", "content"))
-    trimmed = F.trim("content")
+    trimmed = F.btrim("content", F.lit(BLANKS))
     return rows.filter(trimmed != "").select(
         "doc_id", "row_key", "site", "pos", F.struct(F.xxhash64(trimmed).alias("a"), F.xxhash64(F.lit(1), trimmed).alias("b")).alias("line"))
 
@@ -55,8 +57,8 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Remove lines found on ``min_sites`` or more distinct sources, but for their first occurrence.
 
     The first occurrence is that in the smallest doc_id, so nothing disappears from the
-    corpus, and one of many mirrored pages stays whole. Lines are compared without blanks
-    at their ends; blank lines stay.
+    corpus, and one of many mirrored pages stays whole. Lines are compared without white
+    space at their ends; lines of white space alone stay, so paragraphs stay apart.
 
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns ``doc_id``,
     ``text`` (null stays null), ``n_lines`` before and ``n_removed``, a row per input row. A

@@ -152,3 +152,27 @@ def test_copies_of_a_vector_count_as_links_without_being_paired(spark, monkeypat
                                       simhash.without_near_duplicates, line_dedup.drop_shared_lines])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(documents(spark, [], source=[])).count() == 0
+
+
+def test_shared_lines_equal_a_plain_count(spark):
+    rng = random.Random(3)
+    lines = [f"line {i}" for i in range(12)] + ["", " ", "\t", "\u3000"]
+    # made-up texts, half of them with Windows line ends
+    rows = [(i, rng.choice(["\n", "\r\n"]).join(rng.choices(lines, k=rng.randrange(9))), f"s{rng.randrange(7)}") for i in range(60)]
+    rows += [(60, None, "s1"), (61, "", None), (62, "line 0 \r\n\r\nonly here\n" * 3000, None)]
+    sites, seen = {}, set()
+    for _, text, source in rows:
+        for line in (text or "").split("\n"):
+            sites.setdefault(line.strip(), set()).add(source)
+    wanted = {}
+    for doc_id, text, _ in rows:
+        kept = []
+        for line in (text or "").split("\n"):
+            name = line.strip()
+            if not name or len(sites[name]) < 5 or name not in seen:
+                kept.append(line)
+            seen.add(name)
+        wanted[doc_id] = None if text is None else "\n".join(kept)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_shared_lines(docs).collect()} == wanted
+    assert line_dedup.drop_shared_lines(docs.limit(0)).count() == 0
