@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import time
@@ -151,9 +152,44 @@ def test_mixture_reaches_its_weights(spark):
 
 
 def test_poisson_steps_rise_to_one():
-    for rate in (0.0, 0.3, 4.0, 900.0):
-        steps = np.array(mixing.poisson_steps(rate))
-        assert steps[-1] == pytest.approx(1) and abs((1 - steps).sum() - rate) < 1e-6 * (rate + 1)
+    for rate in (0.0, 0.3, 4.0, 900.0, 1e6):
+        least, steps = mixing.poisson_steps(rate)
+        assert steps[-1] == pytest.approx(1) and abs(least + (1 - steps).sum() - rate) < 1e-6 * (rate + 1)
+
+
+def test_copies_equal_a_plain_count_and_high_rates_are_kept(spark):
+    rows = [(i, f"word {i}", "many") for i in range(300)] + [(900, "x" * 40, "tiny"), (901, None, "tiny"), (902, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, {"many": 0.5, "tiny": 0.5}, epochs=60)
+    counts = {r["doc_id"]: (r["n"], r["copies"], r["least"], r["most"]) for r in mixed.groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.count_distinct("copy").alias("copies"), F.min("copy").alias("least"), F.max("copy").alias("most")).collect()}
+    assert all(n == copies == most and least == 1 for n, copies, least, most in counts.values())
+    rates = {r["source"]: r["rate"] for r in mixing.repetition_rates(docs, {"many": 0.5, "tiny": 0.5}, 60, 1).collect()}
+    assert rates["tiny"] > mixing.COPIES_IN_A_TASK  # so several tasks copy one document
+    points = docs.select("doc_id", "source", (F.pmod(F.xxhash64(F.lit(0), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))).alias("point"))
+    for doc_id, source, point in points.filter("source is not null").collect():
+        total, k, log = 0.0, -1, -rates[source]
+        while total <= point:
+            k += 1
+            log += math.log(rates[source] / k) if k else 0
+            total += math.exp(log)
+        assert abs(counts.get(doc_id, (0,))[0] - k) <= (source == "tiny")  # rounding may move a count among thousands
+
+
+def test_mixing_no_rows(spark):
+    assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, text string, source string, copy int")).count() == 0
+
+
+def test_captures_of_archives_that_others_wrote(spark):
+    def record(name, kind, *concurrent):
+        return (name, kind, None, list(concurrent), None, None, bytearray(name.encode()), len(name), None)
+
+    rows = [record("r1", "response", "q1"), record("q1", "request"), record("m1", "metadata", "q1"), record("m2", "metadata", "r1"), record("m2", "metadata", "r1"),
+            record("r2", "response"), record("q2", "request", "r2", "m3"), record("m3", "metadata"), record("m4", "metadata", "q2"),
+            record("r3", "revisit"), record("info", "warcinfo"), record("stray", "metadata", "gone")]
+    found = warc.captures(spark.createDataFrame(rows, warc.RECORD_SCHEMA)).collect()
+    held = sorted((r["response"]["record_id"], [q["record_id"] for q in r["requests"]], [m["fields"] for m in r["metadata"]]) for r in found)
+    assert held == [("r1", ["q1"], ["m1", "m2"]), ("r2", ["q2"], ["m3", "m4"]), ("r3", [], [])]
 
 
 def test_archives_give_back_every_page(spark, scratch):
@@ -167,8 +203,8 @@ def test_archives_give_back_every_page(spark, scratch):
         assert found[i]["payload_bytes"] == len(data)
         assert found[i]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert (found[i]["record_type"], found[i]["refers_to"]) == (("response", None) if first == i else ("revisit", first))
-    capture = warc.captures(warc.read_warc(spark, f"{scratch}/warc")).filter("metadata.fields like 'page-id: 9%'").first()
-    assert bytes(capture["response"]["payload"]).decode() == pages[9] and capture["request"]["http_head"].startswith("GET /")
+    capture = warc.captures(warc.read_warc(spark, f"{scratch}/warc")).filter("metadata[0].fields like 'page-id: 9%'").first()
+    assert bytes(capture["response"]["payload"]).decode() == pages[9] and capture["requests"][0]["http_head"].startswith("GET /")
 
 
 def test_archives_keep_a_record_for_every_row(spark, scratch):
