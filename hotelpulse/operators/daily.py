@@ -81,10 +81,11 @@ def coldest_city_days(observations: DataFrame, k: int = 10) -> DataFrame:
 def approx_hotel_count_check(observations: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """Estimated against exact daily hotel counts, flagging estimates out of tolerance.
 
-    Both counts come from one aggregation over the same scan.
+    Both counts come from the same scan. Repeated hotels are dropped before the groups are
+    counted, so that there is one sketch for a group and not one for each of its hotels.
     """
-    both = observations.groupBy(*DAY_KEYS).agg(
-        F.count_distinct("id").alias("exact_count"),
+    both = observations.select(*DAY_KEYS, "id").distinct().groupBy(*DAY_KEYS).agg(
+        F.count("id").alias("exact_count"),
         F.approx_count_distinct("id", rsd).alias("estimate"),
     )
     return both.select(

@@ -60,3 +60,10 @@ def test_partitioned_writes_are_rebalanced_by_day(spark, tables):
     obs = read_archive(spark, f"{tables}/hotel_weather.parquet")
     plan = _plan(spark, rebalanced_by_day(dedup_observations(obs)))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan and "hashpartitioning(year" in plan
+
+
+def test_hotel_estimates_keep_a_sketch_per_group_not_per_hotel(spark, tables):
+    plan = _plan(spark, batch.approx_hotel_count_check(spark, tables))
+    steps = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions \[\d+\]: \[(.*)\]", plan)
+    sketched = [keys for keys, functions in steps if "approx_count_distinct" in functions]
+    assert sketched and not any(re.search(r"\bid#", keys) for keys in sketched)
