@@ -96,7 +96,8 @@ def replay(
             )
         if copied and delay_seconds > 0:
             time.sleep(delay_seconds)
-        append_landing(select_day(archive, *day), landing)
+        # few files of even size, into however many the archive's day is split
+        append_landing(select_day(archive, *day).hint("rebalance"), landing)
         cycle = len(copied) + 1
         copied.append((cycle, day))
         if on_cycle is not None:

@@ -171,3 +171,12 @@ def test_nan_makes_mean_and_max_nan_but_not_min(spark):
     assert math.isnan(paris["average_temperature"]) and math.isnan(paris["max_temperature"])
     assert paris["min_temperature"] == 10.0
     assert math.isnan(rows["Nowhere"]["min_temperature"])
+
+
+def test_a_day_lands_as_one_file_however_the_archive_is_split(spark, scratch):
+    flat, landing = f"{scratch}/flat", f"{scratch}/landing"
+    for _ in range(6):
+        edge_observations(spark).coalesce(1).write.mode("append").parquet(flat)
+    assert len(replay(spark, flat, landing, 0)) == 3
+    files = spark.read.format("binaryFile").load(landing).count()
+    assert files == 3 and read_landing(spark, landing).count() == 60
