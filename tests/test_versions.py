@@ -88,3 +88,22 @@ def test_versions_side_by_side(spark, scratch):
         table.replace(days(spark, batch), [f"2024-07-{batch:02d}"], batch, label=f"drop {min(batch, 2)}")
     found = content(table.history(spark, "drop"))
     assert found == sorted([("drop 1", "2024-07-01", 1)] + [("drop 2", f"2024-07-{d:02d}", 1) for d in (1, 2, 3)])
+
+
+def test_late_rows_join_a_days_state_without_rewriting_it(spark, scratch):
+    rows, days_of, most = edge_observations(spark), agg.daily_results(scratch), 0
+    days_of(rows, 0)
+    first = days_of.state.manifest(spark)
+    late = rows.limit(1)
+    for batch in range(1, 10):
+        days_of(late, batch)
+        folders = days_of.state.manifest(spark)["2024-01-01"].split()
+        assert batch > 1 or first["2024-01-01"] in folders
+        most = max(most, len(folders))
+    assert most == 8  # then they are merged
+    everything = rows
+    for _ in range(9):
+        everything = everything.unionByName(late)
+    expected = agg.group_results(agg.hotel_groups(everything, ["wthr_date", "city"]), ["wthr_date", "city"])
+    exact = ["wthr_date", "city", "hotels_count", "rows", "max_temperature", "min_temperature"]
+    assert sorted(map(repr, days_of.read(spark).select(exact).collect())) == sorted(map(repr, expected.select(exact).collect()))
