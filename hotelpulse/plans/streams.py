@@ -165,8 +165,18 @@ def stream_daily_results(spark: SparkSession, landing: str, work: str, partition
 
 def stream_hotel_coverage(spark: SparkSession, landing: str, work: str, partitions: int | None = None) -> DataFrame:
     """Running per-hotel coverage, to see hotels that stop reporting."""
-    result = agg.running_hotel_coverage(read_landing_stream(spark, landing))
-    return _publish(spark, result.state, work, result.finish, partitions)
+    days, publisher = agg.hotel_days(f"{work}/days"), SnapshotPublisher(f"{work}/snapshots")
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        days(rows, batch_id)
+        seen = days.state.read(rows.sparkSession)
+        if seen is None:  # no row has an id yet
+            seen = agg.count_hotel_days(rows)
+        # dealt by hotel first, so that both groupings follow without another shuffle
+        publisher(agg.coverage_of_days(agg.merge_hotel_days(seen.repartition("id"))), batch_id)
+
+    _run_groups(spark, publish, landing, work, partitions)
+    return latest_snapshot(spark, f"{work}/snapshots")
 
 
 def stream_city_name_variants(spark: SparkSession, landing: str, work: str,

@@ -66,7 +66,12 @@ def group_results(hotels: DataFrame, keys: list[str]) -> DataFrame:
 
     ``keys`` may be coarser than those of ``hotels``.
     """
-    return merged_groups(hotels, keys).groupBy(*keys).agg(
+    return merged_results(merged_groups(hotels, keys), keys)
+
+
+def merged_results(hotels: DataFrame, keys: list[str]) -> DataFrame:
+    """The same from :func:`merged_groups` with the same ``keys``."""
+    return hotels.groupBy(*keys).agg(
         F.count("id").alias("hotels_count"), F.sum("rows").alias("rows"),
         F.try_divide(F.sum("t_sum"), F.sum("t_count")).alias("average_temperature"),
         F.max("t_max").alias("max_temperature"), F.min("t_min").alias("min_temperature"),
@@ -135,13 +140,13 @@ def running_rollup(stream: DataFrame, exact: bool = True, rsd: float = DEFAULT_R
 def daily_results(root: str, keep: int | None = 3) -> RunningGroups:
     """Exact hotels, rows and temperature measures per (wthr_date, city), for the days with new rows."""
     return RunningGroups(root, lambda rows: hotel_groups(rows, DAY_KEYS), lambda hotels: merged_groups(hotels, DAY_KEYS),
-                         lambda hotels: group_results(hotels, DAY_KEYS), day_part(), keep)
+                         lambda hotels: merged_results(hotels, DAY_KEYS), day_part(), keep)
 
 
 def city_results(root: str) -> RunningGroups:
     """The same per city over all days; its state has a row per hotel, however many days there are."""
     return RunningGroups(root, lambda rows: hotel_groups(rows, CITY_KEYS), lambda hotels: merged_groups(hotels, CITY_KEYS),
-                         lambda hotels: group_results(hotels, CITY_KEYS))
+                         lambda hotels: merged_results(hotels, CITY_KEYS))
 
 
 def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
@@ -152,16 +157,33 @@ def running_late_rows_by_drop(stream: DataFrame) -> DataFrame:
 
 
 def running_hotel_coverage(stream: DataFrame) -> Running:
-    """Per hotel id: rows, distinct days reported, first and last yyyy-MM-dd day."""
-    def coverage(hotel_days: DataFrame) -> DataFrame:
-        iso_day = F.when(is_iso_date("wthr_date"), F.col("wthr_date"))
-        return hotel_days.groupBy("id").agg(
-            F.sum("rows").alias("rows"), F.count("wthr_date").alias("days"),
-            F.min(iso_day).alias("first_date"), F.max(iso_day).alias("last_date"),
-        )
-
-    days = stream.filter(F.col("id").isNotNull()).groupBy("id", "wthr_date").agg(F.count(F.lit(1)).alias("rows"))
-    return Running(days, coverage)
+    """Per hotel id: rows, distinct days reported, first and last yyyy-MM-dd day.
+
+    Every hotel-day is in the state store; :func:`hotel_days` keeps them in files instead.
+    """
+    return Running(count_hotel_days(stream), coverage_of_days)
+
+
+def count_hotel_days(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("id").isNotNull()).groupBy("id", "wthr_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def merge_hotel_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("id", "wthr_date").agg(F.sum("rows").alias("rows"))
+
+
+def coverage_of_days(days: DataFrame) -> DataFrame:
+    """Coverage per hotel from one row for each hotel-day."""
+    iso_day = F.when(is_iso_date("wthr_date"), F.col("wthr_date"))
+    return days.groupBy("id").agg(
+        F.sum("rows").alias("rows"), F.count("wthr_date").alias("days"),
+        F.min(iso_day).alias("first_date"), F.max(iso_day).alias("last_date"),
+    )
+
+
+def hotel_days(root: str) -> RunningGroups:
+    """Rows per hotel and day, of which a micro-batch touches only the days it has rows of."""
+    return RunningGroups(root, count_hotel_days, merge_hotel_days, part=day_part())
 
 
 def running_monthly_retention(stream: DataFrame) -> Running:

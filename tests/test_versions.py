@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hotelpulse.plans.streams import stream_daily_results
+from hotelpulse.operators.hotels import hotel_coverage
+from hotelpulse.plans.streams import stream_daily_results, stream_hotel_coverage
 from hotelpulse.sources import fs
 from hotelpulse.sources.landing import append_landing
 from hotelpulse.streaming import aggregates as agg
@@ -107,3 +108,19 @@ def test_late_rows_join_a_days_state_without_rewriting_it(spark, scratch):
     expected = agg.group_results(agg.hotel_groups(everything, ["wthr_date", "city"]), ["wthr_date", "city"])
     exact = ["wthr_date", "city", "hotels_count", "rows", "max_temperature", "min_temperature"]
     assert sorted(map(repr, days_of.read(spark).select(exact).collect())) == sorted(map(repr, expected.select(exact).collect()))
+
+
+def test_hotel_coverage_keeps_its_hotel_days_in_files_by_day(spark, scratch):
+    landing = f"{scratch}/landing"
+    for drop in (1, 2, 3):
+        append_landing(edge_observations(spark, (drop,)), landing)
+        found = stream_hotel_coverage(spark, landing, scratch)
+    assert not fs.exists(spark, f"{scratch}/checkpoint/state")
+    assert set(VersionedTable(f"{scratch}/days/state").manifest(spark)) == {"2024-01-01", "2024-01-02"}
+    expected = hotel_coverage(edge_observations(spark)).select(found.columns)
+    assert content(found) == content(expected)
+
+
+def test_hotel_coverage_without_any_hotel_is_empty(spark, scratch):
+    append_landing(edge_observations(spark).withColumn("id", F.lit(None).cast("string")), f"{scratch}/landing")
+    assert stream_hotel_coverage(spark, f"{scratch}/landing", scratch).isEmpty()
