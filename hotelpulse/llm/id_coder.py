@@ -1,15 +1,13 @@
 """Compression of token ids by context mixing and range coding.
 
-Two contexts predict the next id: the last one, and the last two. Each remembers the id that
-followed it before. Without a context, ids are ranked by how often they have occurred. An id is
-coded as an event: it is what the longer context says, or what the shorter one says, or else
-how high it ranks, or, if it is new to the block, how large it is. Adaptive distributions of these events, one kept for all ids, one by how sure the
-shorter context is and one by how sure the longer one is, are mixed by how well each has
-done and drive a range coder. What an event leaves open of a rank or a new id is coded evenly.
-
-Every block of ids starts afresh and carries a checksum, so blocks can be decoded alone.
-Numpy works on many blocks at once, an id of each at a time. All arithmetic is on
-integers, so any machine decodes what another one wrote.
+Three predictions of the next id are mixed: the id that followed the last two ids before, the
+one that followed the last id, and how frequent each id is. How much each counts depends on
+how sure the first two are and on how well they did when they were as sure as that. An id is
+coded by the longest context that foretold it, or else by its frequency, or plainly if it is new.
+
+Numpy works on many blocks at once, an id of each at a time. Blocks coded together share what
+they learn, so they are decoded together too. Each has a checksum of its own. All results are
+whole numbers that any machine computes alike, so any machine decodes what another one wrote.
 """
 
 from __future__ import annotations
@@ -19,190 +17,181 @@ from zlib import crc32
 
 import numpy as np
 
-BLOCK_IDS = 4096
-LANES = 512
-MAGIC = b"IDRC"
+BLOCK_IDS = 1024
+LANES = 4096
+MAGIC = b"IDRD"
 HEADER = struct.Struct("<4sII")  # magic, ids, CRC-32 of the ids
 
-SLOTS = 4096  # predictions kept per block and context
-SURE = 3  # a prediction that was right so many times in a row is as sure as can be
-RANKS = 4096  # ids ranked by frequency, from 1 on; as many are counted
-LONG, SHORT, RANKED, NEW = 0, 1, 2, 14  # events: right predictions, ranks of 1 to 12 binary digits, new ids of up to 8 to 16
-EVENTS = np.arange(23)
-#: The least rank or new id of each event, and how many binary digits it leaves open.
-LEAST = np.array([0, 0, *(1 << i for i in range(12)), 0, *(1 << i for i in range(8, 16))])
-OPEN_BITS = np.array([0, 0, *range(12), 8, *range(8, 16)])
-WHOLE = 1 << 14  # a distribution's total
-SCALE = 15  # bits of the coder's total
-LOW_BITS = np.uint64((1 << 48) - 1)
-#: What a distribution should have said, had it known the event: cumulated, by event.
-TARGETS = np.where(EVENTS[:, None] <= EVENTS, WHOLE, 0).astype(np.int16)
-#: The event of each rank and of each new id.
-RANK_EVENT = np.array([RANKED - 1 + i.bit_length() for i in range(RANKS)])
-NEW_EVENT = np.array([NEW + max(i.bit_length() - 8, 0) for i in range(1 << 16)])
+IDS = 1 << 16  # ids are smaller; as a symbol, it stands for any id that is new
+SLOTS = 1 << 18  # predictions kept for the last two ids
+SURE = 7  # a prediction that was right so many times more than wrong is as sure as can be
+SCALE, FREQUENCY_SCALE = 26, 18  # bits of the totals of the mixed chances, and of the ids' frequencies
+EAGER_IDS = 1 << 18  # after so many ids, contexts learn from every fourth one of a block
+LEAST_SPAN = np.uint64(1 << 31)
+WORD = np.uint64((1 << 32) - 1)
+U1, U31, U32 = np.uint64(1), np.uint64(31), np.uint64(32)
 
 
 class Mixture:
-    """The predictions and distributions of all blocks that are coded side by side."""
-
-    def __init__(self, lanes: int):
-        self.lanes = np.arange(lanes)
-        self.slots = np.arange(2 * lanes).reshape(2, lanes) * SLOTS  # where those of each context and lane begin
-        self.said = np.full(2 * lanes * SLOTS, -1, np.int32)  # by the longer, the shorter context
-        self.sure = np.zeros(2 * lanes * SLOTS, np.int8)
-        even = ((EVENTS + 1) * WHOLE // len(EVENTS)).astype(np.int16)
-        self.known = np.tile(even, (lanes * (1 + 2 * (SURE + 1)), 1))
-        self.first = self.lanes * (1 + 2 * (SURE + 1))
-        self.weights = np.full((2, lanes), 1365, np.int32)  # of 4096; the third has the rest
-        self.last = np.zeros((2, lanes), np.int64)
-        self.by_id, self.by_rank = self.lanes << 16, self.lanes * RANKS  # where each lane's numbers begin in the tables below
-        self.rank = np.zeros(lanes << 16, np.uint16)  # by id; 0 if it hasn't occurred
-        self.ranked = np.zeros(lanes * RANKS, np.uint16)  # ids by rank
-        self.times = np.zeros(lanes * RANKS, np.uint16)  # how often they occurred, by rank
-        self.more = np.zeros(lanes * RANKS, np.uint16)  # how many ids occurred more than so many times
-        self.counted = 0
-
-    def predict(self) -> np.ndarray:
-        """The cumulated chances of the next events in each lane, in parts of 2 to the power SCALE."""
-        last, before = self.last
-        self.at = np.stack([(last * 40503 + before * 30011 + 7) >> 3, last * 40503 >> 2]) % SLOTS + self.slots
-        self.ids, self.trust = self.said.take(self.at), self.sure.take(self.at)
-        self.rows = np.stack([self.first, self.first + 1 + self.trust[0], self.first + 2 + SURE + self.trust[1]])
-        self.now = self.known.take(self.rows, 0)
-        zero, one = self.weights
-        self.mix = np.stack([zero, one, 4096 - zero - one])
-        parts = np.multiply(self.now, self.mix[:, :, None], dtype=np.int32)
-        mixed = (parts[0] + parts[1] + parts[2]) >> 12
-        return 2 * mixed - (mixed * len(EVENTS) >> 14) + EVENTS.astype(np.int32) + 1
-
-    def event_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each lane's event, and what it leaves open."""
-        rank = self.rank.take(self.by_id + ids).astype(np.int64)
-        event = np.where(rank > 0, RANK_EVENT[rank], NEW_EVENT[ids])
-        event = np.where(ids == self.ids[0], LONG, np.where(ids == self.ids[1], SHORT, event))
-        return event, np.where(event < RANKED, 0, np.where(rank > 0, rank, ids) - LEAST[event])
-
-    def id_of(self, event: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        value = LEAST[event] + rest
-        unforeseen = np.where(event < NEW, self.ranked.take(self.by_rank + value % RANKS), value)
-        return np.where(event == LONG, self.ids[0], np.where(event == SHORT, self.ids[1], unforeseen))
-
-    def count(self, ids: np.ndarray) -> None:
-        """Let every lane's id change places with the first that occurred as often, then count it."""
-        if self.counted == RANKS - 1:  # there may be no rank left
-            return
-        self.counted += 1
-        own = self.by_id + ids
-        rank = self.rank.take(own)
-        seen = rank > 0
-        times = np.where(seen, self.times.take(self.by_rank + rank), 0)
-        level = self.by_rank + times
-        place = self.more.take(level) + 1
-        at = self.by_rank + place
-        other = np.where(seen, self.ranked.take(at), ids)
-        rank = np.where(seen, rank, place)
-        self.ranked[self.by_rank + rank], self.rank[self.by_id + other] = other, rank
-        self.ranked[at], self.rank[own] = ids, place
-        self.times[at] = times + 1
-        self.more[level] = place
-
-    def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
-        """Tell every lane which event and id it was."""
-        chance = self.now[:, self.lanes, event] - np.where(event > 0, self.now[:, self.lanes, event - 1], 0)
-        deserved = (chance[:2].astype(np.int32) << 12) // (chance.sum(axis=0, dtype=np.int32) + 1)
-        self.weights += (deserved - self.mix[:2]) >> 5
-        self.known[self.rows] = self.now + ((TARGETS.take(event, 0) - self.now) >> 5)
-        right = self.ids == ids
-        self.said[self.at] = np.where(right | (self.trust > 1), self.ids, ids)
-        self.sure[self.at] = np.where(right, np.minimum(self.trust + 1, SURE), self.trust >> 1)
-        self.last = np.stack([ids, self.last[0]])
-        self.count(ids)
+    """What all blocks that are coded side by side have learned so far."""
+
+    def __init__(self, lanes: int, inverse: bool):
+        self.longer, self.shorter = np.zeros(SLOTS, np.int32), np.zeros(IDS, np.int32)  # predicted id, and how sure in the last three bits
+        self.last = self.before = np.zeros(lanes, np.int64)
+        self.results = np.ones((SURE + 1) ** 2 * 3, np.int64)  # by how sure both are: the longer one, the shorter one, or none was right
+        self.times, self.inverse, self.steps, self.due = np.zeros(IDS, np.int64), inverse, 0, 0
+        self.weigh(np.zeros(0, np.int64))
+
+    def weigh(self, ids: np.ndarray) -> None:
+        """Count ``ids``, and set all chances by what has been counted."""
+        self.times += np.bincount(ids.ravel(), minlength=IDS)
+        known = self.times > 0
+        total, free = max(int(self.times.sum()), 1), (1 << FREQUENCY_SCALE) - int(known.sum()) - 1
+        share = np.append(known + self.times * (free - free // (total + 1)) // total, 0)
+        share[IDS] = (1 << FREQUENCY_SCALE) - share.sum()
+        self.upto = np.append(0, np.cumsum(share))
+        self.symbols = np.where(known, np.arange(IDS), IDS)
+        if self.inverse:
+            self.at_share = np.repeat(np.arange(IDS + 1).astype(np.uint16), share)  # the symbol for new ids becomes 0 ...
+            self.new_from = int(self.upto[IDS])  # ... from here on
+        results = self.results.reshape(-1, 3)
+        parts = ((1 << SCALE) - (2 << FREQUENCY_SCALE)) * results[:, :2] // results.sum(axis=1, keepdims=True)
+        self.first, self.second = parts[:, 0].copy(), parts.sum(axis=1)
+        self.due = self.steps + 1 + self.steps // 2
+
+    def predict(self) -> None:
+        """Let both contexts say which id comes next in each lane, and how much that counts."""
+        self.at = (self.last * 40503 + self.before * 30011 >> 2) & SLOTS - 1
+        self.long, self.short = self.longer.take(self.at), self.shorter.take(self.last)
+        self.trust = (self.long & SURE) << 3 | self.short & SURE
+        self.long_id, self.short_id = self.long >> 3, self.short >> 3
+        self.long_end, self.short_end = self.first.take(self.trust), self.second.take(self.trust)
+        self.rest = (1 << SCALE) - self.short_end
+
+    def part_of(self, symbols: np.ndarray, long: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each lane's part of the total begins, and its size."""
+        begin = self.short_end + (self.upto.take(symbols) * self.rest >> FREQUENCY_SCALE)
+        end = self.short_end + (self.upto.take(symbols + 1) * self.rest >> FREQUENCY_SCALE)
+        begin = np.where(long, 0, np.where(short, self.long_end, begin))
+        return begin, np.where(long, self.long_end, np.where(short, self.short_end, end)) - begin
+
+    def learn(self, ids: np.ndarray, long: np.ndarray, short: np.ndarray) -> None:
+        """Tell every lane which id it was, and which contexts foretold it."""
+        if self.steps % 4 == 0 or self.steps * len(ids) < EAGER_IDS:
+            self.correct(ids, long, short)
+        self.before, self.last = self.last, ids
+        self.steps += 1
+
+    def correct(self, ids: np.ndarray, long: np.ndarray, short: np.ndarray) -> None:
+        self.results += np.bincount(self.trust * 3 + np.where(long, 0, 2 - short), minlength=len(self.results))
+        fresh = (ids << 3).astype(np.int32)
+        for table, at, said, right in ((self.longer, self.at, self.long, long), (self.shorter, self.last, self.short, self.short_id == ids)):
+            sure = said & SURE
+            table[at] = np.where(right, said + (sure < SURE), np.where(sure > 0, said - 1, fresh))
+
+
+def turned(table: np.ndarray) -> np.ndarray:
+    """The transposed table, written out a few rows at a time, which spares the processor's caches."""
+    out = np.empty(table.shape[::-1], table.dtype)
+    for i in range(0, len(table), 64):
+        out[:, i:i + 64] = table[i:i + 64].T
+    return out
 
 
 def encode_lanes(ids: np.ndarray) -> list[bytes]:
-    """Code the rows of ``ids`` (ids below 65536), each for itself."""
+    """Code the rows of ``ids`` (ids below 65536) side by side."""
     lanes, length = ids.shape
-    model, rows = Mixture(lanes), np.arange(lanes)
-    low, span = np.zeros(lanes, np.uint64), np.full(lanes, LOW_BITS, np.uint64)
-    out, end = np.zeros((lanes, length * 2 + 8), np.uint32), np.zeros(lanes, np.int64)
-
-    def emit(at: np.ndarray) -> None:
-        out[at, end[at]] = low[at] >> np.uint64(32)
-        end[at] += 1
-        low[at] = low[at] << np.uint64(16) & LOW_BITS
-
-    def narrow(part: np.ndarray, below: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """Go on with the ``size`` parts of the span that follow ``below`` parts."""
-        low[:] += part * below.astype(np.uint64)
-        left = part * size.astype(np.uint64)
-        over = np.flatnonzero(low >> np.uint64(48))
-        low[over] &= LOW_BITS
-        back = end[over] - 1
-        while len(over):  # carry into what is written already
-            out[over, back] += 1
-            full = out[over, back] > 0xFFFF
-            out[over[full], back[full]] = 0
-            over, back = over[full], back[full] - 1
-        short = np.flatnonzero(left < np.uint64(1 << 32))
-        emit(short)
-        left[short] <<= np.uint64(16)
-        return left
-
-    for column in np.ascontiguousarray(ids.T):
-        upto = model.predict()
-        event, rest = model.event_of(column)
-        below = np.where(event > 0, upto[rows, event - 1], 0)
-        span = narrow(span >> np.uint64(SCALE), below, upto[rows, event] - below)
-        span = narrow(span >> OPEN_BITS[event].astype(np.uint64), rest, np.ones(lanes))
-        model.learn(event, column)
-    for _ in range(3):
-        emit(rows)
-    return [o[:e].astype("<u2").tobytes() for o, e in zip(out, end)]
+    model, counted = Mixture(lanes, inverse=False), 0
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, 1 << 63, np.uint64)
+    # 32 bits each, and what is carried into the word before; an id takes 42 bits at most
+    out = np.zeros((length * 42 // 32 + 4, lanes), np.uint64)
+    flat, end = out.reshape(-1), np.arange(lanes)
+
+    def narrow(rows: slice | np.ndarray, begin: np.ndarray, size: np.ndarray | int, bits: int) -> None:
+        """Go on with ``size`` parts of the span from ``begin`` on, out of 2 to the power ``bits``."""
+        part = span[rows] >> np.uint64(bits)
+        value, left, at = low[rows] + part * begin.astype(np.uint64), part * np.asarray(size).astype(np.uint64), end[rows]
+        short = left < LEAST_SPAN
+        flat[at] = value >> U31  # counts only if the end moves on
+        end[rows] = at + short * lanes
+        low[rows] = np.where(short, (value << U32) & ~(U1 << np.uint64(63)), value)
+        span[rows] = left << (short * U32)
+
+    for step, column in enumerate(turned(ids)):
+        column = column.astype(np.int64)
+        if step == model.due:
+            model.weigh(ids[:, counted:step])
+            counted = step
+        model.predict()
+        long, short = model.long_id == column, model.short_id == column
+        symbols = model.symbols.take(column)
+        narrow(slice(None), *model.part_of(symbols, long, short), SCALE)
+        new = np.flatnonzero((symbols == IDS) & ~(long | short))
+        if len(new):
+            narrow(new, column[new], 1, 16)
+        model.learn(column, long, short)
+    flat[end], flat[end + lanes] = low >> U31, (low << U1) & WORD
+    ends = end // lanes + 2
+    out = out[:ends.max()]
+    for row in range(len(out) - 1, 0, -1):
+        out[row - 1] += out[row] >> U32
+    words = turned(out.astype("<u4"))
+    return [w[:e].tobytes() for w, e in zip(words, ends)]
 
 
 def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
     """The rows that ``encode_lanes`` coded, ``length`` ids each."""
     lanes = len(coded)
-    model, rows = Mixture(lanes), np.arange(lanes)
-    words = np.zeros((lanes, max(map(len, coded)) // 2 + 4), np.uint64)
+    model, counted = Mixture(lanes, inverse=True), 0
+    words = np.zeros((lanes, max(map(len, coded)) // 4 + 3), np.uint64)
     for row, data in zip(words, coded):
-        row[:len(data) // 2] = np.frombuffer(data, "<u2")
-    code, at = words[:, 0] << np.uint64(32) | words[:, 1] << np.uint64(16) | words[:, 2], np.full(lanes, 3)
-    span, ids = np.full(lanes, LOW_BITS, np.uint64), np.zeros((length, lanes), np.int64)
-
-    def narrow(part: np.ndarray, below: np.ndarray, size: np.ndarray) -> np.ndarray:
-        code[:] -= part * below.astype(np.uint64)
-        left = part * size.astype(np.uint64)
-        short = np.flatnonzero(left < np.uint64(1 << 32))
-        code[short] = code[short] << np.uint64(16) | words[short, np.minimum(at[short], words.shape[1] - 1)]
-        at[short] += 1
-        left[short] <<= np.uint64(16)
-        return left
-
-    for column in ids:
-        upto = model.predict()
+        row[:len(data) // 4] = np.frombuffer(data, "<u4", len(data) // 4)
+    # the code has 63 bits, so each word that it takes up begins with the last bit of one and goes on with the next
+    code, words = words[:, 0] >> U1, words.T
+    flat = ((words[:-1] << U31 | words[1:] >> U1) & WORD).reshape(-1)
+    code, at, last = code << U32 | flat[:lanes], np.arange(lanes, 2 * lanes), len(flat) - 1
+    span, ids = np.full(lanes, 1 << 63, np.uint64), np.zeros((length, lanes), np.uint16)
+
+    def narrow(rows: slice | np.ndarray, part: np.ndarray, begin: np.ndarray, size: np.ndarray | int) -> None:
+        value, left, place = code[rows] - part * begin.astype(np.uint64), part * np.asarray(size).astype(np.uint64), at[rows]
+        short = left < LEAST_SPAN
+        bits = short * U32
+        code[rows] = value << bits | flat.take(place, mode="clip") * short
+        at[rows] = np.minimum(place + short * lanes, last)
+        span[rows] = left << bits
+
+    for step in range(length):
+        if step == model.due:
+            model.weigh(ids[counted:step])
+            counted = step
+        model.predict()
         part = span >> np.uint64(SCALE)
-        point = np.minimum(code // part, np.uint64((1 << SCALE) - 1)).astype(np.int32)
-        event = (upto <= point[:, None]).sum(axis=1)
-        below = np.where(event > 0, upto[rows, event - 1], 0)
-        span = narrow(part, below, upto[rows, event] - below)
-        open_bits = OPEN_BITS[event]
-        part = span >> open_bits.astype(np.uint64)
-        rest = np.minimum(code // part, (1 << open_bits).astype(np.uint64) - np.uint64(1))
-        span = narrow(part, rest, np.ones(lanes))
-        column[:] = model.id_of(event, rest.astype(np.int64))
-        model.learn(event, column)
+        point = np.minimum((code // part).astype(np.int64), (1 << SCALE) - 1)
+        long, short = point < model.long_end, point < model.short_end
+        # the last share that begins at or before the point; the quotient is exact enough for its whole part
+        share = ((((np.maximum(point - model.short_end, 0) + 1) << FREQUENCY_SCALE) - 1) / model.rest).astype(np.int64)
+        new = np.flatnonzero((share >= model.new_from) & ~short)
+        symbols = model.at_share.take(share).astype(np.int64)
+        symbols[new] = IDS
+        narrow(slice(None), part, *model.part_of(symbols, long, short))
+        column = np.where(long, model.long_id, np.where(short, model.short_id, symbols))
+        if len(new):
+            part = span[new] >> np.uint64(16)
+            column[new] = np.minimum(code[new] // part, np.uint64(IDS - 1))
+            narrow(new, part, column[new], 1)
+        model.learn(column, long, short & ~long | (model.short_id == column))
+        ids[step] = column
     return ids.T
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of ids as bytes that ``decode_blocks`` reads without the others."""
-    if any(len(b) and b.max() > 0xFFFF for b in blocks):
+    """Each block of ids as bytes, which ``decode_blocks`` reads when it gets all of them in the same order."""
+    if any(len(b) and b.max() >= IDS for b in blocks):
         raise ValueError("ids must be below 65536")
     coded = []
     for i in range(0, len(blocks), LANES):
         group = blocks[i:i + LANES]
-        ids = np.zeros((len(group), max(map(len, group))), np.int64)
+        ids = np.zeros((len(group), max(map(len, group))), np.uint16)
         for row, block in zip(ids, group):
             row[:len(block)] = block
         sums = [crc32(b.astype("<u4").tobytes()) for b in group]
@@ -212,7 +201,7 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
 
 
 def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
-    """The ids of each block; fails if a block is damaged."""
+    """The ids of all blocks that were encoded together; fails if one is damaged or missing."""
     blocks = []
     for i in range(0, len(coded), LANES):
         group = coded[i:i + LANES]

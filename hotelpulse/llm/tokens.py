@@ -115,7 +115,7 @@ class Encoder:
                 self.words.clear()
             # runs of spaces have tokens of their own
             words = [part] if "  " in part or "\0" in part else part.replace(" ", "\0 ").split("\0")
-            ids.append(b"".join([self.words[w] for w in words]))
+            ids.append(b"".join(map(self.words.__getitem__, words)))
         return b"".join(ids)
 
 

@@ -74,6 +74,18 @@ def test_blocks_with_more_ids_than_ranks_come_back():
     assert decode_blocks(encode_blocks([block, block[:7]]))[0].tolist() == block.tolist()
 
 
+def test_blocks_learn_from_each_other():
+    text = np.random.default_rng(0).integers(0, 60_000, 300)
+    alone, together = encode_blocks([text])[0], encode_blocks([np.roll(text, 5 * i) for i in range(40)])
+    assert sum(map(len, together)) < 40 * len(alone) / 3
+
+
+def test_many_blocks_of_mixed_lengths_come_back():
+    rng = np.random.default_rng(1)
+    blocks = [np.minimum(rng.zipf(1.3, n), 65535) for n in rng.integers(0, 90, 5000)]
+    assert all(np.array_equal(a, b) for a, b in zip(decode_blocks(encode_blocks(blocks)), blocks, strict=True))
+
+
 def test_a_damaged_id_block_is_noticed():
     coded = bytearray(encode_blocks([np.arange(500)])[0])
     coded[40] ^= 1
