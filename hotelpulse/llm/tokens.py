@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
+SEEN_SLOTS = 1 << 22
 CACHED_CHARS = 200
 SLICE_CHARS = 1 << 20
 
@@ -67,11 +68,15 @@ def cut(word: str) -> list[str]:
 
 
 class Words(dict):
-    """Words and their ids as little-endian 32-bit integers, encoded when first asked for."""
+    """Words and their ids as little-endian 32-bit integers, encoded when first asked for.
+
+    Only words that come again are kept, since many never do and each Python worker of an
+    executor has such a memory, idle ones too.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.letters = Letters(tokenizer)
+        self.letters, self.seen = Letters(tokenizer), bytearray(SEEN_SLOTS)
         self.space = model_input(tokenizer, " a")[0][0].removesuffix("a")
 
     def __missing__(self, word: str) -> bytes:
@@ -87,9 +92,11 @@ class Words(dict):
         return self.remember(word, array("I", ids).tobytes())
 
     def remember(self, word: str, encoded: bytes) -> bytes:
-        """Keep the ids of a word, unless it is so long that it will hardly come again."""
-        if len(word) <= CACHED_CHARS:
+        """Keep the ids of a word that came before, unless it is very long."""
+        slot = hash(word) % SEEN_SLOTS  # words that share one may be kept too early
+        if self.seen[slot] and len(word) <= CACHED_CHARS:
             self[word] = encoded
+        self.seen[slot] = 1
         return encoded
 
 
@@ -112,7 +119,7 @@ class Encoder:
         ids = []
         for part in slices(text):
             if len(self.words) > CACHED_WORDS:
-                self.words.clear()
+                self.words.clear()  # those seen so far are kept again as soon as they come
             # runs of spaces have tokens of their own
             words = [part] if "  " in part or "\0" in part else part.replace(" ", "\0 ").split("\0")
             ids.append(b"".join(map(self.words.__getitem__, words)))
@@ -121,5 +128,5 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The encoder of this Python worker, kept between tasks."""
+    """The encoder of this Python worker, kept between tasks until one needs the memory for other words."""
     return Encoder(path)

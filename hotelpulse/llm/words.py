@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from hotelpulse.llm.tokens import slices
+from hotelpulse.llm.tokens import encoder, slices
 
 CACHED_WORDS = 500_000
 CACHED_CHARS = 200
@@ -15,10 +15,12 @@ CACHED_CHARS = 200
 class WordTable(dict):
     """Maps each word to its row in a table of the numbers that ``describe`` gives for it.
 
-    ``split`` cuts a text into words. Long words hardly come again, so they aren't kept.
+    ``split`` cuts a text into words. Long words hardly come again, so they aren't kept. A new
+    table takes the room of the tokenizers' words that earlier tasks left in this Python worker.
     """
 
     def __init__(self, describe: Callable[[str], Sequence[float]], width: int, split: Callable[[str], list[str]] = str.split):
+        encoder.cache_clear()
         self.describe, self.split, self.used, self.rows = describe, split, 0, np.zeros((1024, width), np.float32)
 
     def __missing__(self, word: str) -> int:

@@ -48,6 +48,21 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(cut, "<u4").tolist() == expected.ids
 
 
+def test_only_words_that_come_again_are_kept():
+    words = encoder(tokenizer_path(BYTE)).words
+    words.clear()
+    words.seen = bytearray(len(words.seen))
+    first = words[" zebras"]
+    assert " zebras" not in words
+    assert words[" zebras"] == first and " zebras" in words
+
+
+def test_word_tables_take_the_room_of_tokenizers():
+    encoder(tokenizer_path(BYTE)).encode("some words")
+    WordTable(lambda word: [len(word)], 1)
+    assert encoder.cache_info().currsize == 0
+
+
 @pytest.mark.parametrize("name", [WORD, BYTE])
 def test_long_lists_of_lines_give_the_tokenizers_ids(name):
     lines = "\n".join(f"word{i}" if i % 3 else str(i) for i in range(5000))
