@@ -27,6 +27,7 @@ SLOTS = 1 << 18  # predictions kept for the last two ids
 SURE = 7  # a prediction that was right so many times more than wrong is as sure as can be
 SCALE, FREQUENCY_SCALE = 26, 18  # bits of the totals of the mixed chances, and of the ids' frequencies
 EAGER_IDS = 1 << 18  # after so many ids, contexts learn from every fourth one of a block
+SHARE_BEGIN = (1 << 32) - 1
 LEAST_SPAN = np.uint64(1 << 31)
 WORD = np.uint64((1 << 32) - 1)
 U1, U31, U32 = np.uint64(1), np.uint64(31), np.uint64(32)
@@ -49,11 +50,12 @@ class Mixture:
         total, free = max(int(self.times.sum()), 1), (1 << FREQUENCY_SCALE) - int(known.sum()) - 1
         share = np.append(known + self.times * (free - free // (total + 1)) // total, 0)
         share[IDS] = (1 << FREQUENCY_SCALE) - share.sum()
-        self.upto = np.append(0, np.cumsum(share))
-        self.symbols = np.where(known, np.arange(IDS), IDS)
+        upto = np.cumsum(share)
+        self.new_from = int(upto[IDS - 1])  # the share of all new ids is the last one
+        self.shares = upto - share | upto << 32  # where each id's begins and ends, in one number that is looked up at once
+        self.shares[:IDS][~known] = self.shares[IDS]
         if self.inverse:
-            self.at_share = np.repeat(np.arange(IDS + 1).astype(np.uint16), share)  # the symbol for new ids becomes 0 ...
-            self.new_from = int(self.upto[IDS])  # ... from here on
+            self.at_share = np.repeat(np.arange(IDS + 1).astype(np.uint16), share)  # the symbol for new ids becomes 0
         results = self.results.reshape(-1, 3)
         parts = ((1 << SCALE) - (2 << FREQUENCY_SCALE)) * results[:, :2] // results.sum(axis=1, keepdims=True)
         self.first, self.second = parts[:, 0].copy(), parts.sum(axis=1)
@@ -68,10 +70,10 @@ class Mixture:
         self.long_end, self.short_end = self.first.take(self.trust), self.second.take(self.trust)
         self.rest = (1 << SCALE) - self.short_end
 
-    def part_of(self, symbols: np.ndarray, long: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def part_of(self, shares: np.ndarray, long: np.ndarray, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's part of the total begins, and its size."""
-        begin = self.short_end + (self.upto.take(symbols) * self.rest >> FREQUENCY_SCALE)
-        end = self.short_end + (self.upto.take(symbols + 1) * self.rest >> FREQUENCY_SCALE)
+        begin = self.short_end + ((shares & SHARE_BEGIN) * self.rest >> FREQUENCY_SCALE)
+        end = self.short_end + ((shares >> 32) * self.rest >> FREQUENCY_SCALE)
         begin = np.where(long, 0, np.where(short, self.long_end, begin))
         return begin, np.where(long, self.long_end, np.where(short, self.short_end, end)) - begin
 
@@ -110,7 +112,7 @@ def encode_lanes(ids: np.ndarray) -> list[bytes]:
     def narrow(rows: slice | np.ndarray, begin: np.ndarray, size: np.ndarray | int, bits: int) -> None:
         """Go on with ``size`` parts of the span from ``begin`` on, out of 2 to the power ``bits``."""
         part = span[rows] >> np.uint64(bits)
-        value, left, at = low[rows] + part * begin.astype(np.uint64), part * np.asarray(size).astype(np.uint64), end[rows]
+        value, left, at = low[rows] + part * begin.view(np.uint64), part * np.asarray(size).view(np.uint64), end[rows]
         short = left < LEAST_SPAN
         flat[at] = value >> U31  # counts only if the end moves on
         end[rows] = at + short * lanes
@@ -124,9 +126,9 @@ def encode_lanes(ids: np.ndarray) -> list[bytes]:
             counted = step
         model.predict()
         long, short = model.long_id == column, model.short_id == column
-        symbols = model.symbols.take(column)
-        narrow(slice(None), *model.part_of(symbols, long, short), SCALE)
-        new = np.flatnonzero((symbols == IDS) & ~(long | short))
+        shares = model.shares.take(column)
+        narrow(slice(None), *model.part_of(shares, long, short), SCALE)
+        new = np.flatnonzero((shares & SHARE_BEGIN == model.new_from) & ~(long | short))
         if len(new):
             narrow(new, column[new], 1, 16)
         model.learn(column, long, short)
@@ -153,7 +155,7 @@ def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
     span, ids = np.full(lanes, 1 << 63, np.uint64), np.zeros((length, lanes), np.uint16)
 
     def narrow(rows: slice | np.ndarray, part: np.ndarray, begin: np.ndarray, size: np.ndarray | int) -> None:
-        value, left, place = code[rows] - part * begin.astype(np.uint64), part * np.asarray(size).astype(np.uint64), at[rows]
+        value, left, place = code[rows] - part * begin.view(np.uint64), part * np.asarray(size).view(np.uint64), at[rows]
         short = left < LEAST_SPAN
         bits = short * U32
         code[rows] = value << bits | flat.take(place, mode="clip") * short
@@ -173,7 +175,7 @@ def decode_lanes(coded: list[bytes], length: int) -> np.ndarray:
         new = np.flatnonzero((share >= model.new_from) & ~short)
         symbols = model.at_share.take(share).astype(np.int64)
         symbols[new] = IDS
-        narrow(slice(None), part, *model.part_of(symbols, long, short))
+        narrow(slice(None), part, *model.part_of(model.shares.take(symbols), long, short))
         column = np.where(long, model.long_id, np.where(short, model.short_id, symbols))
         if len(new):
             part = span[new] >> np.uint64(16)

@@ -29,7 +29,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID)
     """Write the ids of ``docs`` (``doc_id``, ``text``), each with an end id, by ascending doc_id."""
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        ids_of, end = encoder(tokenizer).encode_all, end_id.to_bytes(4, "little")
         part, run, held, doc_ids, lengths = TaskContext.get().partitionId(), 0, bytearray(), [], []
 
         def row(size: int) -> pd.DataFrame:
@@ -39,8 +39,8 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID)
 
         full = 4 * BLOCK_IDS * LANES
         for rows in batches:
-            for doc_id, text in zip(rows["doc_id"].astype("Int64"), rows["text"]):
-                ids = ids_of(text or "") + end
+            for doc_id, ids in zip(rows["doc_id"].astype("Int64"), ids_of(text or "" for text in rows["text"])):
+                ids += end
                 held += ids
                 while len(held) > full:  # the document ends in a later row
                     yield row(full)

@@ -7,15 +7,24 @@ whole text as long as the tokenizer never joins characters across the cuts made
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from unicodedata import is_normalized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 CACHED_WORDS = 250_000
 SEEN_SLOTS = 1 << 22
 CACHED_CHARS = 200
 SLICE_CHARS = 1 << 20
+GROUP_CHARS = 1 << 23  # of texts that are encoded together
+#: A space that no token spans together with what is before it, and one that may not be such.
+WORD_SPACE, OTHER_SPACE = re.compile(r"(?<!\s) | (?=\S)"), re.compile(r" (?!\S)")
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -81,7 +90,7 @@ class Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.removeprefix(" ")
-        if letters.isalpha() and letters.lower().isalpha() and is_normalized("NFC", letters):
+        if letters.isalpha() and (letters.isascii() or letters.lower().isalpha() and is_normalized("NFC", letters)):
             # one word of letters: straight to the model, which is most of the work saved
             seen = letters.translate(self.letters)
             ids = [t.id for t in self.model.tokenize(seen if letters is word else self.space + seen)]
@@ -100,6 +109,27 @@ class Words(dict):
         return encoded
 
 
+def word_cuts(text: str) -> str:
+    """The text with a NUL before each space where a word begins."""
+    return WORD_SPACE.sub("\0 ", text) if OTHER_SPACE.search(text) else text.replace(" ", "\0 ")
+
+
+def inner_cuts(words: pa.Array) -> pa.Array:
+    """Words with a NUL where no token can span: after letters before a mark, and around line breaks."""
+    words = pc.replace_substring_regex(words, f"([{LETTER}])([!-/:-@\\[-`{{-~])", "\\1\0\\2")
+    return pc.replace_substring_regex(words, f"([!-~{LETTER}])\n([0-9{LETTER}])", "\\1\0\n\0\\2")
+
+
+def joined_ids(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of texts whose parts have a NUL between them; ``ids_of`` gets each different part once."""
+    lists = pc.split_pattern(texts, "\0")
+    parts = lists.flatten().dictionary_encode()
+    ids = ids_of(parts.dictionary).take(parts.indices)
+    _, ends, data = ids.buffers()
+    ends = np.frombuffer(ends, np.int32)[lists.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data])
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, remembering the ids of words.
 
@@ -125,6 +155,32 @@ class Encoder:
             ids.append(b"".join(map(self.words.__getitem__, words)))
         return b"".join(ids)
 
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """What ``encode`` gives for each text, with less work: texts are taken together, and each word once."""
+        parts, ends, chars, begun = [], [], 0, []
+        for text in texts:
+            for part in slices(text):
+                if chars + len(part) > GROUP_CHARS:
+                    *done, begun = self.encode_group(parts, [*ends, len(parts)], begun)
+                    yield from map(b"".join, done)
+                    parts, ends, chars = [], [], 0
+                parts.append(part)
+                chars += len(part)
+            ends.append(len(parts))
+        yield from map(b"".join, self.encode_group(parts, ends, begun))
+
+    def encode_group(self, parts: list[str], ends: list[int], begun: list[bytes]) -> list[list[bytes]]:
+        """The ids of the parts up to each end; the first text has ``begun`` before."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        cut = pa.array(["" if "\0" in p else word_cuts(p) for p in parts], pa.string())
+        found = joined_ids(cut, lambda words: joined_ids(inner_cuts(words), self.ids_of)).to_pylist()
+        found = [self.encode(p) if "\0" in p else ids for p, ids in zip(parts, found)]
+        return [(begun if i == 0 else []) + found[start:end] for i, (start, end) in enumerate(zip([0, *ends], ends))]
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self.words.__getitem__, words.to_pylist()), pa.binary())
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

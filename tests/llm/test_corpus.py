@@ -9,6 +9,7 @@ import os
 import random
 import time
 from collections import Counter
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -17,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hotelpulse.llm import id_files, language, mixing, packing, toxicity, warc
+from hotelpulse.llm import id_files, language, mixing, packing, tokens, toxicity, warc
 from hotelpulse.llm.boosting import isotonic
 from hotelpulse.llm.id_coder import decode_blocks, encode_blocks
 from hotelpulse.llm.tokens import encoder, slices, tokenizer_path
@@ -27,12 +28,17 @@ WORD, BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 PIECES = ["a", "É", "'s", " ", "  ", "\n", "\t", " \n", " ", "́", "ab.", "12", ",", "!?", "\x1f", "<|endoftext|>", "日本", "Σ", "İ", "\0"]
 
 
-def reference_ids(name, text):
+@cache
+def plain_tokenizer(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer
+
+
+def reference_ids(name, text):
+    return plain_tokenizer(name).encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", [WORD, BYTE])
@@ -48,6 +54,27 @@ def test_remembered_words_give_the_tokenizers_ids(name):
         assert np.frombuffer(cut, "<u4").tolist() == expected.ids
 
 
+@pytest.mark.parametrize("name", [WORD, BYTE])
+@pytest.mark.parametrize("chars", [7, 100, 1 << 23])
+def test_texts_taken_together_give_the_tokenizers_ids(name, chars, monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_CHARS", chars)
+    monkeypatch.setattr(tokens.slices, "__defaults__", (chars,))
+    rng = random.Random(1)
+    texts = ["".join(rng.choices([*PIECES, "it", "é.", "\nNo", "B,"], k=rng.randint(0, 30))) for _ in range(2000)]
+    found = list(encoder(tokenizer_path(name)).encode_all(texts))
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [reference_ids(name, t) for t in texts]
+
+
+def test_texts_taken_together_have_each_word_encoded_once(monkeypatch):
+    asked, missing = [], tokens.Words.__missing__
+    monkeypatch.setattr(tokens.Words, "__missing__", lambda words, word: asked.append(word) or missing(words, word))
+    words = encoder(tokenizer_path(BYTE))
+    words.words.clear()
+    texts = ["red apples, red pears.\nRed plums", "green pears, red apples."] * 20
+    assert len(list(words.encode_all(texts))) == 40
+    assert sorted(asked) == sorted({"red", " red", " apples", ",", " pears", ".", "\n", "Red", " plums", "green"})
+
+
 def test_only_words_that_come_again_are_kept():
     words = encoder(tokenizer_path(BYTE)).words
     words.clear()
